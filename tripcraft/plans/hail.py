@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tripcraft.operators import duration, profiles, volume
 from tripcraft.operators.cube import trip_cube
 from tripcraft.operators.enrich import enrich_trips
+from tripcraft.plans.jobs import ALL_REPORTS, DURATION_REPORTS, PROFILE_REPORTS, VOLUME_REPORTS, run_hail_reports
+from tripcraft.session import scratch_path
 from tripcraft.sources import read_hail_trips, table_path
 
 
@@ -64,3 +66,21 @@ duration_monthly = _cube_report(duration.duration_monthly)
 duration_yearly = _cube_report(duration.duration_yearly)
 duration_monthly_yoy = _cube_report(duration.duration_monthly_yoy)
 duration_monthly_range = _cube_report(duration.duration_monthly_range)
+
+
+def _run(reports, name, show_shape=False):
+    def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+        return run_hail_reports(spark, table_path(sf_dir, "hail_trips"), scratch_path(spark, name),
+                                reports, show_shape=show_shape)
+    run.__name__ = name
+    return run
+
+
+hail_profiling_run = _run(PROFILE_REPORTS, "hail_profiling_run", show_shape=True)
+hail_profiling_run.__doc__ = "Profiling job: dataset shape and nine count profiles as CSV."
+hail_volume_run = _run(VOLUME_REPORTS, "hail_volume_run")
+hail_volume_run.__doc__ = "Volume job: six volume reports as CSV."
+hail_duration_run = _run(DURATION_REPORTS, "hail_duration_run")
+hail_duration_run.__doc__ = "Duration job: four duration reports as CSV."
+hail_all_reports_run = _run(ALL_REPORTS, "hail_all_reports_run", show_shape=True)
+hail_all_reports_run.__doc__ = "All nineteen reports from one scan of the trips."
