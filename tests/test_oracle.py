@@ -3,7 +3,19 @@
 import pytest
 
 from tests.oracle import assert_same_rows, duckdb_rows
-from tripcraft.operators import bike_clean, bike_counts, cube, duration, enrich, profiles, volume
+from tripcraft.operators import (
+    bike_clean,
+    bike_counts,
+    compare,
+    cube,
+    duration,
+    enrich,
+    profiles,
+    quality,
+    trip_mix,
+    volume,
+    zones,
+)
 from tripcraft.plans import bike, hail
 
 CASES = {
@@ -47,6 +59,17 @@ CASES = {
     "bike_by_hour": (bike.bike_by_hour, bike_counts.BIKE_BY_HOUR_SQL),
     "bike_duration_monthly": (bike.bike_duration_monthly, bike_counts.BIKE_DURATION_MONTHLY_SQL),
     "bike_top_start_stations": (bike.bike_top_start_stations, bike_counts.BIKE_TOP_START_STATIONS_SQL),
+    "bike_hail_monthly_compare": (bike.bike_hail_monthly_compare, compare.BIKE_HAIL_MONTHLY_COMPARE_SQL),
+    "hail_month_coverage": (hail.hail_month_coverage, quality.HAIL_MONTH_COVERAGE_SQL),
+    "hail_file_validation": (hail.hail_file_validation, quality.HAIL_FILE_VALIDATION_SQL),
+    "hail_late_rows": (hail.hail_late_rows, quality.HAIL_LATE_ROWS_SQL),
+    "hail_trips_dedup": (hail.hail_trips_dedup, quality.HAIL_TRIPS_DEDUP_SQL),
+    "fee_monthly_company": (hail.fee_monthly_company, trip_mix.FEE_MONTHLY_COMPANY_SQL),
+    "shared_ride_rate_monthly": (hail.shared_ride_rate_monthly, trip_mix.SHARED_RIDE_RATE_MONTHLY_SQL),
+    "borough_monthly_volume": (hail.borough_monthly_volume, zones.BOROUGH_MONTHLY_VOLUME_SQL),
+    "airport_trip_share": (hail.airport_trip_share, zones.AIRPORT_TRIP_SHARE_SQL),
+    "top_od_pairs_monthly": (hail.top_od_pairs_monthly, zones.TOP_OD_PAIRS_MONTHLY_SQL),
+    "base_monthly_volume": (hail.base_monthly_volume, zones.BASE_MONTHLY_VOLUME_SQL),
 }
 
 

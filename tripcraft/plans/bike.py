@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripcraft.operators import bike_counts
+from tripcraft.operators import bike_counts, compare
 from tripcraft.operators.bike_clean import classify_bike_lines, clean_bike_trips, kept_lines, rejected_bike_lines
 from tripcraft.plans.jobs import run_bike_clean, run_bike_counts
 from tripcraft.session import scratch_path
-from tripcraft.sources import read_bike_clean_text, read_bike_lines, table_path
+from tripcraft.sources import read_bike_clean_text, read_bike_lines, read_hail_trips, table_path
 
 
 def bike_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -57,3 +57,9 @@ def bike_count_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = scratch_path(spark, "bike_jobs")
     run_bike_clean(spark, bike_lines(spark, sf_dir), f"{root}/clean")
     return run_bike_counts(spark, f"{root}/clean/clean_text", f"{root}/counts")
+
+
+def bike_hail_monthly_compare(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly ride-hailing and bike-share trips side by side, with the bike share."""
+    hail = read_hail_trips(spark, table_path(sf_dir, "hail_trips"))
+    return compare.bike_hail_monthly_compare(spark, hail, bike_clean_trips(spark, sf_dir))

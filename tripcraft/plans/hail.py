@@ -8,13 +8,15 @@ into the trip cube and roll up from it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripcraft.operators import duration, profiles, volume
+from tripcraft.operators import duration, profiles, quality, sketches, trip_mix, volume, zones
 from tripcraft.operators.cube import trip_cube
-from tripcraft.operators.enrich import enrich_trips
+from tripcraft.operators.enrich import add_trip_columns, drop_consumed, drop_unused, enrich_trips
 from tripcraft.plans.jobs import ALL_REPORTS, DURATION_REPORTS, PROFILE_REPORTS, VOLUME_REPORTS, run_hail_reports
 from tripcraft.session import scratch_path
-from tripcraft.sources import read_hail_trips, table_path
+from tripcraft.sinks import preview, write_trips_parquet
+from tripcraft.sources import read_hail_bases, read_hail_trips, read_taxi_zones, table_path
 
 
 def hail_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,3 +86,86 @@ hail_duration_run = _run(DURATION_REPORTS, "hail_duration_run")
 hail_duration_run.__doc__ = "Duration job: four duration reports as CSV."
 hail_all_reports_run = _run(ALL_REPORTS, "hail_all_reports_run", show_shape=True)
 hail_all_reports_run.__doc__ = "All nineteen reports from one scan of the trips."
+
+
+def _zones(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_taxi_zones(spark, table_path(sf_dir, "taxi_zones"))
+
+
+def hail_month_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows per monthly file from 2019-02 to 2022-06; months without a file flagged."""
+    return quality.month_coverage(spark, hail_raw(spark, sf_dir))
+
+
+def hail_file_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows and dirty-row counts per landed file."""
+    return quality.file_validation(hail_raw(spark, sf_dir))
+
+
+def hail_late_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Trips that landed in another month's file, by landing and pickup month."""
+    return quality.late_rows(hail_raw(spark, sf_dir))
+
+
+def hail_trips_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One copy of every distinct trip row."""
+    return quality.dedup_trips(hail_raw(spark, sf_dir))
+
+
+def hail_trips_partitioned_write(spark: SparkSession, sf_dir: str, max_rows: int = 5000) -> DataFrame:
+    """Write enriched trips partitioned by year and month, capped per file, and count them back."""
+    path = scratch_path(spark, "hail_trips_by_month")
+    write_trips_parquet(hail_trip_enrichment(spark, sf_dir), path, max_rows=max_rows)
+    stored = spark.read.parquet(path)
+    return stored.groupBy(F.col("year").cast("int").alias("year"),
+                          F.col("month").cast("int").alias("month")).agg(F.count(F.lit(1)).alias("trips"))
+
+
+def hail_trip_preview(spark: SparkSession, sf_dir: str, n: int = 5) -> DataFrame:
+    """Print the first trips after each preparation step; return the enriched preview."""
+    raw = hail_raw(spark, sf_dir)
+    preview(raw, n, label="raw trips")
+    trimmed = drop_unused(raw)
+    preview(trimmed, n, label="unused columns dropped")
+    derived = add_trip_columns(trimmed)
+    preview(derived, n, label="derived columns added")
+    enriched = drop_consumed(derived)
+    preview(enriched, n, label="enriched trips")
+    return enriched.limit(n)
+
+
+def fee_monthly_company(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return trip_mix.fee_monthly_company(hail_raw(spark, sf_dir))
+
+
+def shared_ride_rate_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return trip_mix.shared_ride_rate_monthly(hail_raw(spark, sf_dir))
+
+
+def borough_monthly_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return zones.borough_monthly_volume(hail_raw(spark, sf_dir), _zones(spark, sf_dir))
+
+
+def airport_trip_share(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return zones.airport_trip_share(hail_raw(spark, sf_dir), _zones(spark, sf_dir))
+
+
+def top_od_pairs_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return zones.top_od_pairs_monthly(hail_raw(spark, sf_dir))
+
+
+def base_monthly_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
+    bases = read_hail_bases(spark, table_path(sf_dir, "hail_bases"))
+    return zones.base_monthly_volume(hail_raw(spark, sf_dir), bases)
+
+
+def hail_duration_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sketches.duration_quantiles(hail_trip_enrichment(spark, sf_dir))
+
+
+def hail_distinct_od_pairs_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sketches.distinct_od_pairs(hail_raw(spark, sf_dir))
+
+
+def hail_trip_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sketches.trip_sample(hail_raw(spark, sf_dir))
