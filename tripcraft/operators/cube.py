@@ -10,11 +10,12 @@ reports then aggregate the cube again, which is cheap.
 Measures kept per group:
 
 * ``rows`` -- every trip;
+* ``hour_rows`` -- trips with a pickup time;
 * ``minute_trips`` -- trips with a duration (both ends present);
 * ``minutes_sum`` / ``minutes_min`` / ``minutes_max`` over those durations.
 
-A count of trips with a pickup hour is ``rows`` summed over groups whose
-``hour`` is not null; a mean duration is ``minutes_sum / minute_trips``.
+A mean duration is ``minutes_sum / minute_trips``. A single report can build
+the cube over just the keys it reads, so the scan reads only those columns.
 """
 
 from __future__ import annotations
@@ -25,12 +26,14 @@ from pyspark.sql import functions as F
 from tripcraft.operators.enrich import ENRICHED_TRIPS_SQL
 
 CUBE_KEYS = ("year", "month", "weekday", "hour", "company", "shared_request_flag")
+CUBE_COLUMNS = CUBE_KEYS + ("rows", "minute_trips", "minutes_sum", "minutes_min", "minutes_max")
 
 
-def trip_cube(trips: DataFrame) -> DataFrame:
-    """Enriched trips -> one row per (year, month, weekday, hour, company, shared flag)."""
-    return trips.groupBy(*CUBE_KEYS).agg(
+def trip_cube(trips: DataFrame, keys=CUBE_KEYS) -> DataFrame:
+    """Enriched trips -> one row per combination of ``keys`` (all six by default)."""
+    return trips.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
+        F.count("hour").alias("hour_rows"),
         F.count("trip_minutes").alias("minute_trips"),
         F.sum("trip_minutes").alias("minutes_sum"),
         F.min("trip_minutes").alias("minutes_min"),
@@ -45,7 +48,7 @@ def all_rows() -> Column:
 
 def rows_with_hour() -> Column:
     """Trips in a rolled-up group that have a pickup time."""
-    return F.sum(F.when(F.col("hour").isNotNull(), F.col("rows")).otherwise(F.lit(0)))
+    return F.sum("hour_rows")
 
 
 def rows_with_minutes() -> Column:

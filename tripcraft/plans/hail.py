@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcraft.operators import duration, profiles, quality, sketches, trip_mix, volume, zones
-from tripcraft.operators.cube import trip_cube
+from tripcraft.operators.cube import CUBE_COLUMNS, trip_cube
 from tripcraft.operators.enrich import add_trip_columns, drop_consumed, drop_unused, enrich_trips
 from tripcraft.plans.jobs import ALL_REPORTS, DURATION_REPORTS, PROFILE_REPORTS, VOLUME_REPORTS, run_hail_reports
 from tripcraft.session import scratch_path
@@ -28,46 +28,48 @@ def hail_trip_enrichment(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def hail_trip_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return trip_cube(hail_trip_enrichment(spark, sf_dir))
+    """The full trip cube over year, month, weekday, hour, company and shared flag."""
+    return trip_cube(hail_trip_enrichment(spark, sf_dir)).select(*CUBE_COLUMNS)
 
 
-def _cube_report(report):
+def _cube_report(report, *keys):
+    """A query running ``report`` over a cube of only the keys it reads."""
     def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-        return report(hail_trip_cube(spark, sf_dir))
+        return report(trip_cube(hail_trip_enrichment(spark, sf_dir), keys))
     run.__name__ = report.__name__
     run.__doc__ = report.__doc__
     return run
 
 
 hail_dataset_shape = _cube_report(profiles.dataset_shape)
-trips_by_year_company = _cube_report(profiles.trips_by_year_company)
-trips_by_year = _cube_report(profiles.trips_by_year)
-trips_by_month = _cube_report(profiles.trips_by_month)
-trips_by_hour = _cube_report(profiles.trips_by_hour)
-trips_by_hour_band = _cube_report(profiles.trips_by_hour_band)
-trips_by_year_month = _cube_report(profiles.trips_by_year_month)
-trips_by_shared_flag = _cube_report(profiles.trips_by_shared_flag)
-trips_by_weekday = _cube_report(profiles.trips_by_weekday)
-trips_by_year_weekday = _cube_report(profiles.trips_by_year_weekday)
-
-volume_monthly_company = _cube_report(volume.volume_monthly_company)
-volume_yearly_company = _cube_report(volume.volume_yearly_company)
-volume_monthly = _cube_report(volume.volume_monthly)
-volume_yearly = _cube_report(volume.volume_yearly)
-volume_weekday = _cube_report(volume.volume_weekday)
-volume_hour_band = _cube_report(volume.volume_hour_band)
-volume_yearly_company_daily_avg = _cube_report(volume.volume_yearly_company_daily_avg)
-volume_hour_band_daily_avg = _cube_report(volume.volume_hour_band_daily_avg)
-volume_weekday_monthly = _cube_report(volume.volume_weekday_monthly)
-volume_weekday_yoy = _cube_report(volume.volume_weekday_yoy)
-volume_yearly_calendar_days = _cube_report(volume.volume_yearly_calendar_days)
-
-duration_monthly_company = _cube_report(duration.duration_monthly_company)
-duration_yearly_company = _cube_report(duration.duration_yearly_company)
-duration_monthly = _cube_report(duration.duration_monthly)
-duration_yearly = _cube_report(duration.duration_yearly)
-duration_monthly_yoy = _cube_report(duration.duration_monthly_yoy)
-duration_monthly_range = _cube_report(duration.duration_monthly_range)
+trips_by_year_company = _cube_report(profiles.trips_by_year_company, "year", "company")
+trips_by_year = _cube_report(profiles.trips_by_year, "year")
+trips_by_month = _cube_report(profiles.trips_by_month, "month")
+trips_by_hour = _cube_report(profiles.trips_by_hour, "hour")
+trips_by_hour_band = _cube_report(profiles.trips_by_hour_band, "hour")
+trips_by_year_month = _cube_report(profiles.trips_by_year_month, "year", "month")
+trips_by_shared_flag = _cube_report(profiles.trips_by_shared_flag, "year", "month", "shared_request_flag")
+trips_by_weekday = _cube_report(profiles.trips_by_weekday, "weekday")
+trips_by_year_weekday = _cube_report(profiles.trips_by_year_weekday, "year", "weekday")
+
+volume_monthly_company = _cube_report(volume.volume_monthly_company, "year", "month", "company")
+volume_yearly_company = _cube_report(volume.volume_yearly_company, "year", "company")
+volume_monthly = _cube_report(volume.volume_monthly, "year", "month")
+volume_yearly = _cube_report(volume.volume_yearly, "year")
+volume_weekday = _cube_report(volume.volume_weekday, "year", "weekday")
+volume_hour_band = _cube_report(volume.volume_hour_band, "year", "hour")
+volume_yearly_company_daily_avg = _cube_report(volume.volume_yearly_company_daily_avg, "year", "company")
+volume_hour_band_daily_avg = _cube_report(volume.volume_hour_band_daily_avg, "year", "hour")
+volume_weekday_monthly = _cube_report(volume.volume_weekday_monthly, "year", "month", "weekday")
+volume_weekday_yoy = _cube_report(volume.volume_weekday_yoy, "year", "weekday")
+volume_yearly_calendar_days = _cube_report(volume.volume_yearly_calendar_days, "year")
+
+duration_monthly_company = _cube_report(duration.duration_monthly_company, "year", "month", "company")
+duration_yearly_company = _cube_report(duration.duration_yearly_company, "year", "company")
+duration_monthly = _cube_report(duration.duration_monthly, "year", "month")
+duration_yearly = _cube_report(duration.duration_yearly, "year")
+duration_monthly_yoy = _cube_report(duration.duration_monthly_yoy, "year", "month")
+duration_monthly_range = _cube_report(duration.duration_monthly_range, "year", "month")
 
 
 def _run(reports, name, show_shape=False):
