@@ -20,6 +20,21 @@ def epoch_seconds(ts: Column) -> Column:
     return (ts - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).cast("long")
 
 
+def wallclock_as_instant(ts: Column) -> Column:
+    """A zone-less time as the instant with the same reading in UTC (whole seconds).
+
+    Event-time watermarks need instants; this mapping is the same under any
+    session time zone.
+    """
+    return F.timestamp_seconds(epoch_seconds(ts))
+
+
+def instant_as_wallclock(ts: Column) -> Column:
+    """Inverse of :func:`wallclock_as_instant` for whole-second instants."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(ts))
+
+
 def trip_minutes(start: Column, end: Column) -> Column:
     """Trip length in minutes: both ends cut to whole seconds, difference floored.
 

@@ -135,3 +135,10 @@ SELECT landed_month, pickup_month, count(*) AS trips,
 FROM t WHERE landed_month <> pickup_month GROUP BY 1, 2"""
 HAIL_TRIPS_DEDUP_SQL = "SELECT DISTINCT * FROM hail_trips"
 
+
+
+def fee_by_landed_file(trips: DataFrame) -> DataFrame:
+    """Rows, non-null airport fees and their sum per landed file."""
+    return trips.groupBy("landed_file").agg(
+        F.count(F.lit(1)).alias("trips"), F.count("airport_fee").alias("fee_values"),
+        F.sum("airport_fee").alias("fee_sum"))

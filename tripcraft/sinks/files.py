@@ -127,11 +127,15 @@ class OutputFolder:
             raise OSError(f"could not publish {staged} as {target}")
         return True
 
-    def finish(self) -> None:
-        """Mark the job complete and drop this run's empty attempt folder."""
+    def drop_attempt(self) -> None:
+        """Remove this run's attempt folder if it is empty (everything was published)."""
         attempt = self._jvm.org.apache.hadoop.fs.Path(self._attempt)
         fs = self._fs(attempt)
         if fs.exists(attempt) and len(fs.listStatus(attempt)) == 0:
             fs.delete(attempt, False)
+
+    def finish(self) -> None:
+        """Mark the job complete and drop this run's empty attempt folder."""
+        self.drop_attempt()
         marker = self._path(self.MARKER)
         self._fs(marker).create(marker, True).close()
