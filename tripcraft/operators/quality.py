@@ -83,13 +83,19 @@ def schema_mismatches(spark: SparkSession, files: list[str],
                       expected: T.StructType) -> DataFrame:
     """Files whose own schema lacks an expected column or stores it with another type.
 
-    Reads only each file's footer. A column stored as an all-null column of
-    no type is reported as 'untyped' but reads fine with the explicit schema.
+    Reads only each file's footer. A column written by Spark as an all-null
+    column of no type is reported as 'untyped'; other writers' untyped columns
+    infer as some type and are reported as a type difference. Both read as
+    null under the explicit schema.
     """
     wanted = {f.name: f.dataType for f in expected.fields}
     rows = []
     for path in files:
-        found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+        try:
+            found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+        except Exception as error:
+            rows.append((path, None, f"unreadable: {type(error).__name__}"))
+            continue
         for name, dtype in wanted.items():
             if name not in found:
                 rows.append((path, name, "missing"))
@@ -142,3 +148,36 @@ def fee_by_landed_file(trips: DataFrame) -> DataFrame:
     return trips.groupBy("landed_file").agg(
         F.count(F.lit(1)).alias("trips"), F.count("airport_fee").alias("fee_values"),
         F.sum("airport_fee").alias("fee_sum"))
+
+
+def data_files(spark: SparkSession, folder: str, suffix: str = ".parquet") -> list[str]:
+    """Data files under ``folder`` (recursively), skipping hidden and metadata entries."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, pending = [], [root]
+    while pending:
+        for status in fs.listStatus(pending.pop()):
+            name = status.getPath().getName()
+            if name.startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                pending.append(status.getPath())
+            elif name.endswith(suffix):
+                found.append(status.getPath().toString())
+    return sorted(found)
+
+
+def landed_file_problems(spark: SparkSession, folder: str,
+                         expected: T.StructType | None = None) -> DataFrame:
+    """Check every trip file under ``folder`` against the explicit trip schema.
+
+    Columns carried by the folder layout (``name=value`` directories) are not
+    expected inside the files.
+    """
+    from tripcraft.schemas import HAIL_TRIPS_SCHEMA
+    files = data_files(spark, folder)
+    layout = {part.split("=", 1)[0] for f in files for part in f.split("/") if "=" in part}
+    schema = expected or HAIL_TRIPS_SCHEMA
+    wanted = T.StructType([f for f in schema.fields if f.name not in layout])
+    return schema_mismatches(spark, files, wanted)
