@@ -158,3 +158,17 @@ def test_report_scan_is_pruned(spark, data_root):
     read_schema = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "pickup_datetime" in read_schema and "dropoff_datetime" in read_schema
     assert "tips" not in read_schema and "hvfhs_license_num" not in read_schema
+
+
+def test_bike_building_blocks(spark):
+    from tripcraft.functions.text import split_fields
+    from tripcraft.operators.bike_clean import bike_layout, bike_line_guard, bike_unify_layouts
+    # Made-up lines: 13 fields, 15 fields with a quoted comma (16), a comma-free line, an empty line.
+    df = spark.createDataFrame([(LINES[0][0],), (LINES[2][0],), ("nocomma",), ("",)], "value string")
+    got = df.select(bike_layout(split_fields(F.col("value"))).alias("layout"),
+                    bike_line_guard(F.col("value")).alias("guard")).collect()
+    assert [r.layout for r in got] == [13, 15, None, None]
+    assert [r.guard for r in got] == [True, True, False, False]
+    a = spark.createDataFrame([(1, 2.0)], "x int, y double")
+    b = spark.createDataFrame([(2.0, 1)], "y double, x int")
+    assert bike_unify_layouts(a, b).count() == 2

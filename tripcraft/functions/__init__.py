@@ -5,6 +5,7 @@ from tripcraft.functions.calendar import (
     epoch_seconds,
     month_text,
     parse_wallclock,
+    seconds_between,
     trip_minutes,
 )
 from tripcraft.functions.change import (
@@ -14,6 +15,7 @@ from tripcraft.functions.change import (
     WEEKS_BY_YEAR,
     by_year,
     pct_change,
+    previous,
 )
 from tripcraft.functions.labels import (
     COMPANY_BY_LICENCE,
@@ -26,5 +28,6 @@ from tripcraft.functions.labels import (
 __all__ = [
     "COMPANY_BY_LICENCE", "DAYS_BY_YEAR", "DAYS_IN_MONTH", "FEE_COLUMNS", "MONTHS_BY_YEAR",
     "WEEKS_BY_YEAR", "by_year", "calendar_columns", "company_label", "epoch_seconds",
-    "hour_band", "month_text", "parse_wallclock", "pct_change", "total_fee", "trip_minutes",
+    "hour_band", "month_text", "parse_wallclock", "pct_change", "previous", "seconds_between", "total_fee",
+    "trip_minutes",
 ]

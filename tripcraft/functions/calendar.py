@@ -43,6 +43,11 @@ def trip_minutes(start: Column, end: Column) -> Column:
     return F.floor((epoch_seconds(end) - epoch_seconds(start)) / 60)
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole wall-clock seconds from ``start`` to ``end`` (fractions cut off first)."""
+    return epoch_seconds(end) - epoch_seconds(start)
+
+
 def calendar_columns(ts: Column) -> dict[str, Column]:
     """Calendar keys of a wall-clock time; weekday runs 1 (Sunday) to 7 (Saturday)."""
     day = ts.cast("date")

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcraft.functions import parse_wallclock
+from tripcraft.functions.text import split_fields
 
 FIELD_COUNT = "field_count"
 HEADER = "header"
@@ -39,10 +40,35 @@ LAYOUT_15 = (1, 2, 5, 6, 9, 10)
 COORDINATES = ("start_lat", "start_lng", "end_lat", "end_lng")
 
 
-def split_fields(value: Column) -> Column:
-    """Comma split of a line without its final carriage return and trailing empty fields."""
-    line = F.regexp_replace(value, r"\r\z", "")
-    return F.split(F.regexp_replace(line, r",+\z", ""), ",")
+def bike_layout(fields: Column) -> Column:
+    """13 or 15 for the two known layouts, null for any other field count."""
+    n = F.size(fields)
+    return F.when(n.isin(13, 15), n)
+
+
+def bike_is_header(fields: Column) -> Column:
+    """A header line: field 0 contains 'duration' (15 fields) or 'ride' (13), case-sensitive."""
+    n, first = F.size(fields), F.get(fields, 0)
+    return ((n == 15) & first.contains("duration")) | ((n == 13) & first.contains("ride"))
+
+
+def bike_positive_duration(started_at: Column, ended_at: Column) -> Column:
+    """The trip lasts at least one whole second."""
+    return ended_at > started_at
+
+
+def bike_line_guard(line: Column) -> Column:
+    """Lines of cleaned text with at least two comma-separated fields."""
+    return F.size(split_fields(line)) > 1
+
+
+def bike_unify_layouts(rows13: DataFrame, rows15: DataFrame) -> DataFrame:
+    """Trips parsed separately from each layout as one table, duplicates kept.
+
+    ``classify_bike_lines`` reaches the same result in a single pass over the
+    lines; this is for callers that parse the layouts apart.
+    """
+    return rows13.unionByName(rows15)
 
 
 def classify_bike_lines(lines: DataFrame) -> DataFrame:
@@ -75,15 +101,12 @@ def classify_bike_lines(lines: DataFrame) -> DataFrame:
         parse_wallclock(start_text).alias("started_at"),
         parse_wallclock(end_cut).alias("ended_at"),
         *[c.try_cast("double").alias(k) for k, c in coords.items()],
-        n.alias("n_fields"))
-    first = F.get(F.col("fields"), 0)
-    header = ((F.col("n_fields") == 15) & first.contains("duration")) | (
-        (F.col("n_fields") == 13) & first.contains("ride"))
-    reason = (F.when(~F.col("n_fields").isin(13, 15), F.lit(FIELD_COUNT))
-              .when(header, F.lit(HEADER))
+        bike_layout(f).alias("layout"))
+    reason = (F.when(F.col("layout").isNull(), F.lit(FIELD_COUNT))
+              .when(bike_is_header(F.col("fields")), F.lit(HEADER))
               .when(F.col("started_at").isNull() | F.col("ended_at").isNull(), F.lit(BAD_TIMESTAMP))
-              .when(F.col("ended_at") <= F.col("started_at"), F.lit(NON_POSITIVE)))
-    return staged.withColumn("reason", reason).drop("n_fields")
+              .when(~bike_positive_duration(F.col("started_at"), F.col("ended_at")), F.lit(NON_POSITIVE)))
+    return staged.withColumn("reason", reason).drop("layout")
 
 
 def _fail_on_reject() -> Column:

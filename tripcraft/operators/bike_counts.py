@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcraft.functions import epoch_seconds, month_text
+from tripcraft.functions import month_text, seconds_between
 from tripcraft.operators.bike_clean import BIKE_CLASSIFIED_SQL
 
 # Key name -> (1-based start, length) of the key in 'yyyy-MM-dd HH:mm:ss'.
@@ -54,7 +54,7 @@ def bike_by_hour(trips: DataFrame) -> DataFrame:
 
 def bike_duration_monthly(trips: DataFrame) -> DataFrame:
     """Trips, mean and longest duration in seconds per start month."""
-    seconds = epoch_seconds(F.col("ended_at")) - epoch_seconds(F.col("started_at"))
+    seconds = seconds_between(F.col("started_at"), F.col("ended_at"))
     return (trips.select(F.substring(start_text(trips), 1, 7).alias("year_month"),
                          seconds.alias("seconds"))
             .groupBy("year_month").agg(F.count(F.lit(1)).alias("trips"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripcraft.functions.text import split_fields
 from tripcraft.schemas import BIKE_LINES_SCHEMA
 
 CLEAN_TEXT_COLUMNS = ("started_at", "ended_at", "start_lat", "start_lng", "end_lat", "end_lng")
@@ -31,9 +32,8 @@ def read_bike_clean_text(spark: SparkSession, path: str) -> DataFrame:
     dropped, lines with fewer than two fields are skipped, and fields missing
     at the end of a line read as empty strings.
     """
-    line = F.regexp_replace(F.col("value"), r"\t$", "")
-    fields = F.split(F.regexp_replace(line, ",+$", ""), ",")
-    parts = spark.read.text(path).select(fields.alias("f"))
+    line = F.regexp_replace(F.col("value"), r"\t\z", "")
+    parts = spark.read.text(path).select(F.explode(F.array(split_fields(line))).alias("f"))
     return (parts.where(F.size("f") > 1)
             .select(*[F.coalesce(F.get(F.col("f"), i), F.lit("")).alias(name)
                       for i, name in enumerate(CLEAN_TEXT_COLUMNS)]))
