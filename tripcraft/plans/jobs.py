@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tripcraft.operators import duration, profiles, volume
 from tripcraft.operators.bike_clean import COORDINATES, classify_bike_lines, clean_text, kept_lines
-from tripcraft.operators.bike_counts import bike_count_by
 from tripcraft.operators.cube import trip_cube
 from tripcraft.operators.enrich import enrich_trips
 from tripcraft.session import scratch_path
@@ -108,7 +107,9 @@ def run_hail_reports(spark: SparkSession, trips_path: str, out_root: str,
     cube = materialized_cube(spark, trips)
     if show_shape:
         print_dataset_shape(trips, cube)
-    frames = {name: report(cube) for name, report in reports.items()}
+    # Reports are a few hundred rows at most; caching them lets the row counts
+    # reuse what the writes computed.
+    frames = {name: report(cube).cache() for name, report in reports.items()}
     publish_all(folder, {name: (lambda path, rep, df=df: write_report_csv(df, path, rep))
                          for name, df in frames.items()})
     folder.finish()
@@ -156,11 +157,20 @@ def run_bike_clean(spark: SparkSession, lines: DataFrame, out_root: str, replace
 
 
 def bike_count_reports(clean: DataFrame) -> dict[str, DataFrame]:
-    """The five counts over cleaned text read back (six strings per trip)."""
+    """The five counts over cleaned text read back (six strings per trip).
+
+    The text is scanned once into trips per (year-month, hour) key, at most
+    months x 24 rows, and every count rolls up from that summary.
+    """
     start = F.col("started_at")
-    counts = {"total": clean.agg(F.lit(TOTAL_LABEL).alias("key"), F.count(F.lit(1)).alias("trips"))}
-    for key in ("year", "month", "year_month", "hour"):
-        counts[key] = bike_count_by(clean, key, text=start)
+    summary = (clean.groupBy(F.substring(start, 1, 7).alias("ym"), F.substring(start, 12, 2).alias("hh"))
+               .agg(F.count(F.lit(1)).alias("n")).cache())
+    keys = {"year": F.substring("ym", 1, 4), "month": F.substring("ym", 6, 2), "year_month": F.col("ym"),
+            "hour": F.col("hh")}
+    counts = {"total": summary.agg(F.lit(TOTAL_LABEL).alias("key"),
+                                   F.coalesce(F.sum("n"), F.lit(0)).alias("trips"))}
+    for name, key in keys.items():
+        counts[name] = summary.groupBy(key.alias(name)).agg(F.sum("n").alias("trips")).orderBy(name)
     return counts
 
 
