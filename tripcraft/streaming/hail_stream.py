@@ -128,12 +128,18 @@ def dedup_ingest_stream(spark: SparkSession, landing: str, table: str, checkpoin
     def handle(batch: DataFrame, batch_id: int) -> None:
         pickup = F.col("pickup_datetime")
         fresh = (batch.distinct()
-                 .withColumn("pickup_year", F.year(pickup)).withColumn("pickup_month", F.month(pickup)))
+                 .withColumn("pickup_year", F.year(pickup)).withColumn("pickup_month", F.month(pickup))
+                 .cache())
         jvm = spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(table)
-        exists = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-        if exists:
-            stored = spark.read.parquet(table)
+        if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            # Only the stored partitions of the batch's pickup months can hold an
+            # equal row. The months of one batch are a handful, so they are listed
+            # and used as a partition filter on the stored table.
+            months = fresh.select("pickup_year", "pickup_month").distinct().collect()
+            same_month = [F.col("pickup_year").eqNullSafe(F.lit(y)) & F.col("pickup_month").eqNullSafe(F.lit(m))
+                          for y, m in months]
+            stored = spark.read.parquet(table).where(reduce(lambda a, b: a | b, same_month, F.lit(False)))
             keys = HAIL_COLUMNS + ["pickup_year", "pickup_month"]
             fresh = fresh.join(stored, _same_row(fresh, stored, keys), "left_anti")
         fresh.write.mode("append").partitionBy("pickup_year", "pickup_month").parquet(table)
