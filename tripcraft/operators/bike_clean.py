@@ -146,7 +146,7 @@ def bike_line_counts(classified: DataFrame) -> DataFrame:
     return classified.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("lines"))
 
 
-# Reference SQL (DuckDB, over the bike_lines view): every line with its reason.
+# The same results as DuckDB SQL for the tests (over the bike_lines view): every line with its reason.
 BIKE_CLASSIFIED_SQL = r"""
 WITH s AS (
   SELECT value, source_file,

@@ -90,7 +90,7 @@ def bike_monthly_trips(trips: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("bike_trips")))
 
 
-# Reference SQL (DuckDB, over the bike_lines view).
+# The same results as DuckDB SQL for the tests (over the bike_lines view).
 _K = f"WITH c AS ({BIKE_CLASSIFIED_SQL}), k AS (SELECT * FROM c WHERE reason IS NULL)"
 BIKE_TOTAL_SQL = f"{_K} SELECT count(*) AS trips FROM k"
 BIKE_BY_YEAR_SQL = f"{_K} SELECT substr(start_text, 1, 4) AS year, count(*) AS trips FROM k GROUP BY 1"

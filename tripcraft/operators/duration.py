@@ -60,7 +60,7 @@ def duration_monthly_range(cube: DataFrame) -> DataFrame:
         mean_minutes().alias("avg_minutes"), F.max("minutes_max").alias("max_minutes"))
 
 
-# Reference SQL (DuckDB, over the raw hail_trips view).
+# The same results as DuckDB SQL for the tests (over the raw hail_trips view).
 _T = f"WITH trips AS ({ENRICHED_TRIPS_SQL})"
 _STATS = ("count(trip_minutes) AS trips, avg(trip_minutes) AS avg_minutes, "
           "round(max(trip_minutes) / 60.0) AS max_hours")

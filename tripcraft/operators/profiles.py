@@ -59,7 +59,7 @@ def trips_by_year_weekday(cube: DataFrame) -> DataFrame:
     return cube.groupBy("year", "weekday").agg(rows_with_hour().alias("trips"))
 
 
-# Reference SQL (DuckDB, over the raw hail_trips view) for each profile.
+# The same results as DuckDB SQL for the tests (over the raw hail_trips view) for each profile.
 _T = f"WITH trips AS ({ENRICHED_TRIPS_SQL})"
 HAIL_DATASET_SHAPE_SQL = f"{_T} SELECT count(*) AS n_rows, 16 AS n_columns FROM trips"
 TRIPS_BY_YEAR_COMPANY_SQL = f"{_T} SELECT year, company, count(hour) AS trips FROM trips GROUP BY ALL"

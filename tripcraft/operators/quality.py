@@ -106,7 +106,7 @@ def schema_mismatches(spark: SparkSession, files: list[str],
     return spark.createDataFrame(rows, "file string, column string, problem string")
 
 
-# Reference SQL (DuckDB, over the raw hail_trips view).
+# The same results as DuckDB SQL for the tests (over the raw hail_trips view).
 _LANDED = "nullif(regexp_extract(landed_file, 'rideshare_trips_([0-9]{4}-[0-9]{2})\\.parquet', 1), '')"
 HAIL_MONTH_COVERAGE_SQL = f"""
 WITH m AS (SELECT strftime(d, '%Y-%m') AS month

@@ -153,7 +153,7 @@ def volume_yearly_calendar_days(cube: DataFrame, first_day: str = "2019-02-01",
             .orderBy(*keys))
 
 
-# Reference SQL (DuckDB, over the raw hail_trips view).
+# The same results as DuckDB SQL for the tests (over the raw hail_trips view).
 _T = f"WITH trips AS ({ENRICHED_TRIPS_SQL})"
 
 

@@ -71,7 +71,7 @@ def base_monthly_volume(trips: DataFrame, bases: DataFrame) -> DataFrame:
         "year", "month", "dispatching_base_num", "base_name", "hvfhs_license_num", "trips")
 
 
-# Reference SQL (DuckDB, over the raw views).
+# The same results as DuckDB SQL for the tests (over the raw views).
 _P = "CAST(year(pickup_datetime) AS INTEGER) AS year, CAST(month(pickup_datetime) AS INTEGER) AS month"
 BOROUGH_MONTHLY_VOLUME_SQL = f"""
 SELECT {_P}, z.borough, count(*) AS trips
