@@ -70,6 +70,8 @@ CASES = {
     "airport_trip_share": (hail.airport_trip_share, zones.AIRPORT_TRIP_SHARE_SQL),
     "top_od_pairs_monthly": (hail.top_od_pairs_monthly, zones.TOP_OD_PAIRS_MONTHLY_SQL),
     "base_monthly_volume": (hail.base_monthly_volume, zones.BASE_MONTHLY_VOLUME_SQL),
+    "hail_wait_time_monthly": (hail.hail_wait_time_monthly, trip_mix.HAIL_WAIT_TIME_MONTHLY_SQL),
+    "bike_rider_type_monthly": (bike.bike_rider_type_monthly, bike_counts.BIKE_RIDER_TYPE_MONTHLY_SQL),
 }
 
 

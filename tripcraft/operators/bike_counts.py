@@ -62,10 +62,15 @@ def bike_duration_monthly(trips: DataFrame) -> DataFrame:
                                        F.max("seconds").alias("max_seconds")))
 
 
+def unquoted(field: Column) -> Column:
+    """A text field without one pair of surrounding double quotes; empty gives null."""
+    text = F.regexp_replace(field, r'^"(.*)"\z', "$1")
+    return F.when(text != "", text)
+
+
 def station_name(field: Column) -> Column:
-    """A station field without one pair of surrounding double quotes; empty gives null."""
-    unquoted = F.regexp_replace(field, r'^"(.*)"\z', "$1")
-    return F.when(unquoted != "", unquoted)
+    """A station name as compared by the station reports."""
+    return unquoted(field)
 
 
 def bike_top_start_stations(kept: DataFrame, top: int = 10) -> DataFrame:
@@ -109,3 +114,31 @@ g AS (SELECT year, station_name, count(*) AS trips FROM n WHERE station_name <>
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY year ORDER BY trips DESC, station_name) AS INTEGER)
                AS rank FROM g)
 SELECT year, rank, station_name, trips FROM r WHERE rank <= 10"""
+
+
+# Older files name rider types Subscriber and Customer; newer files use member and casual.
+RIDER_TYPES = {"Subscriber": "member", "Customer": "casual"}
+
+
+def rider_type(fields: Column) -> Column:
+    """Rider type of a kept line on the newer scale: field 12 of either layout, unquoted."""
+    raw = unquoted(F.get(fields, 12))
+    mapped = None
+    for old, new in RIDER_TYPES.items():
+        mapped = F.when(raw == old, new) if mapped is None else mapped.when(raw == old, new)
+    return mapped.otherwise(raw)
+
+
+def bike_rider_type_monthly(kept: DataFrame) -> DataFrame:
+    """Trips per start month ('yyyy-MM') and rider type; an empty type is null."""
+    return (kept.groupBy(F.substring(F.col("start_text"), 1, 7).alias("year_month"),
+                         rider_type(F.col("fields")).alias("rider_type"))
+            .agg(F.count(F.lit(1)).alias("trips")))
+
+
+BIKE_RIDER_TYPE_MONTHLY_SQL = rf"""{_K}, r AS (
+  SELECT substr(start_text, 1, 7) AS year_month,
+         nullif(regexp_replace(f[13], '^"(.*)"$', '\1'), '') AS raw FROM k)
+SELECT year_month, CASE raw WHEN 'Subscriber' THEN 'member' WHEN 'Customer' THEN 'casual' ELSE raw END
+         AS rider_type, count(*) AS trips
+FROM r GROUP BY 1, 2"""

@@ -1,10 +1,11 @@
-"""Money and ride-sharing reports per month."""
+"""Money, ride-sharing and waiting-time reports per month."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripcraft.functions import company_label, seconds_between
 from tripcraft.operators.enrich import add_trip_columns
 
 
@@ -46,3 +47,33 @@ SELECT CAST(year(pickup_datetime) AS INTEGER) AS year, CAST(month(pickup_datetim
        count(shared_request_flag) AS trips, count(*) FILTER (WHERE shared_request_flag = 'Y') AS shared,
        count(*) FILTER (WHERE shared_request_flag = 'Y') / nullif(count(shared_request_flag), 0) AS shared_rate
 FROM hail_trips GROUP BY ALL"""
+
+
+def wait_time_monthly(raw: DataFrame) -> DataFrame:
+    """How long passengers wait, per company and pickup month.
+
+    ``wait`` is request to pickup, ``board`` is the driver's arrival to pickup,
+    both in whole wall-clock seconds over rows that have both times; negative
+    values from broken clocks stay in, so the means expose them.
+    """
+    pickup = F.col("pickup_datetime")
+    wait = seconds_between(F.col("request_datetime"), pickup)
+    board = seconds_between(F.col("on_scene_datetime"), pickup)
+    return (raw.groupBy(F.year(pickup).alias("year"), F.month(pickup).alias("month"),
+                        company_label(F.col("hvfhs_license_num")).alias("company"))
+            .agg(F.count(F.lit(1)).alias("trips"), F.count(wait).alias("wait_trips"),
+                 F.avg(wait).alias("avg_wait_seconds"), F.max(wait).alias("max_wait_seconds"),
+                 F.count(board).alias("arrival_trips"), F.avg(board).alias("avg_board_seconds")))
+
+
+HAIL_WAIT_TIME_MONTHLY_SQL = """
+WITH t AS (
+  SELECT CAST(year(pickup_datetime) AS INTEGER) AS year, CAST(month(pickup_datetime) AS INTEGER) AS month,
+    CASE WHEN hvfhs_license_num = 'HV0003' THEN 'Uber' WHEN hvfhs_license_num = 'HV0005' THEN 'Lyft'
+         ELSE 'Others' END AS company,
+    epoch_us(pickup_datetime) // 1000000 - epoch_us(request_datetime) // 1000000 AS wait,
+    epoch_us(pickup_datetime) // 1000000 - epoch_us(on_scene_datetime) // 1000000 AS board
+  FROM hail_trips)
+SELECT year, month, company, count(*) AS trips, count(wait) AS wait_trips, avg(wait) AS avg_wait_seconds,
+       max(wait) AS max_wait_seconds, count(board) AS arrival_trips, avg(board) AS avg_board_seconds
+FROM t GROUP BY ALL"""

@@ -63,3 +63,8 @@ def bike_hail_monthly_compare(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly ride-hailing and bike-share trips side by side, with the bike share."""
     hail = read_hail_trips(spark, table_path(sf_dir, "hail_trips"))
     return compare.bike_hail_monthly_compare(spark, hail, bike_clean_trips(spark, sf_dir))
+
+
+def bike_rider_type_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Kept trips per start month and rider type (member or casual)."""
+    return bike_counts.bike_rider_type_monthly(kept_lines(classify_bike_lines(bike_lines(spark, sf_dir))))

@@ -171,3 +171,8 @@ def hail_distinct_od_pairs_approx(spark: SparkSession, sf_dir: str) -> DataFrame
 
 def hail_trip_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sketches.trip_sample(hail_raw(spark, sf_dir))
+
+
+def hail_wait_time_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Request-to-pickup and arrival-to-pickup seconds per company and month."""
+    return trip_mix.wait_time_monthly(hail_raw(spark, sf_dir))
