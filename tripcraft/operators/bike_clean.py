@@ -95,13 +95,18 @@ def classify_bike_lines(lines: DataFrame) -> DataFrame:
     end_cut = F.when(is13, F.substring(F.get(f, 3), 1, 19)).otherwise(end_text)
     coords = {name: pick(a, b) for name, a, b in zip(
         COORDINATES, LAYOUT_13[2:], LAYOUT_15[2:])}
-    staged = parsed.select(
+    texts = parsed.select(
         "value", "source_file", "fields", start_text.alias("start_text"),
-        end_text.alias("end_text"), *[c.alias(f"{k}_text") for k, c in coords.items()],
-        parse_wallclock(start_text).alias("started_at"),
-        parse_wallclock(end_cut).alias("ended_at"),
-        *[c.try_cast("double").alias(k) for k, c in coords.items()],
-        bike_layout(f).alias("layout"))
+        end_text.alias("end_text"), end_cut.alias("end_cut"),
+        *[c.alias(f"{k}_text") for k, c in coords.items()], bike_layout(f).alias("layout"))
+    # Parse each time once per line; the one-element explode keeps the parsed
+    # values from being re-derived inside the filters that test them.
+    times = F.struct(parse_wallclock(F.col("start_text")).alias("started_at"),
+                     parse_wallclock(F.col("end_cut")).alias("ended_at"))
+    staged = texts.select("*", F.explode(F.array(times)).alias("t")).select(
+        "value", "source_file", "fields", "start_text", "end_text",
+        *[f"{k}_text" for k in COORDINATES], "t.started_at", "t.ended_at",
+        *[F.col(f"{k}_text").try_cast("double").alias(k) for k in COORDINATES], "layout")
     reason = (F.when(F.col("layout").isNull(), F.lit(FIELD_COUNT))
               .when(bike_is_header(F.col("fields")), F.lit(HEADER))
               .when(F.col("started_at").isNull() | F.col("ended_at").isNull(), F.lit(BAD_TIMESTAMP))
