@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _mode(replace: bool) -> str:
@@ -42,7 +43,11 @@ def write_bike_clean_text(text: DataFrame, path: str, replace: bool = False,
     keep one sorted file per range, which avoids the single writing task.
     """
     column = text.columns[0]
-    ordered = text.select(text[column].alias("value")).orderBy("value")
+    # The row id breaks ties so the range partitioner can split a long run of
+    # equal lines over several tasks; equal lines are identical, so the written
+    # order is the same.
+    ordered = (text.select(text[column].alias("value"), F.monotonically_increasing_id().alias("_tie"))
+               .orderBy("value", "_tie").select("value"))
     if single_file:
         ordered = ordered.coalesce(1)
     ordered.write.mode(_mode(replace)).text(path)
