@@ -1,9 +1,11 @@
 """Fare anomalies: trips whose fare is unusual for their distance, duration, zones and time.
 
 A linear model of log fare on log distance, log duration, hour and weekday
-gives an expected fare; the residuals are then scaled per pickup zone with
-a robust spread (median absolute deviation from approximate quantile
-sketches), and trips beyond ``threshold`` robust z-units are flagged.
+gives an expected fare. The residuals are then centred and scaled per pickup
+zone with robust statistics from one pass of quantile sketches: the median,
+and the interquartile range over 1.349 (a normal standard deviation). Trips
+beyond ``threshold`` robust z-units, and refunds (negative fares), are
+flagged.
 """
 
 from __future__ import annotations
@@ -11,16 +13,15 @@ from __future__ import annotations
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml import Pipeline
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcraft.models.features import trip_features
-from tripcraft.operators.lookups import join_lookup
 
 # Robust z-score beyond which a fare is flagged.
 THRESHOLD = 4.0
-# Scale of the median absolute deviation that matches a normal standard deviation.
-MAD_SCALE = 1.4826
+# Interquartile range of a normal distribution in standard deviations.
+IQR_PER_SIGMA = 1.349
 
 
 def fare_anomalies(raw: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -41,16 +42,16 @@ def fare_anomalies(raw: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
                         outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", regParam=0.01)])
     scored = pipeline.fit(rows).transform(rows).withColumn("resid", F.col("label") - F.col("prediction"))
-    spread = scored.groupBy("PULocationID").agg(
-        F.percentile_approx("resid", 0.5, 1000).alias("center"))
-    scored = join_lookup(scored, spread, "PULocationID")
-    deviation = F.abs(F.col("resid") - F.col("center"))
-    mad = scored.groupBy("PULocationID").agg(F.percentile_approx(deviation, 0.5, 1000).alias("mad"))
-    # Zones with few trips can have a tiny spread; half the overall spread is the floor.
-    overall = scored.agg((F.percentile_approx(deviation, 0.5, 1000) / 2).alias("mad_floor"))
-    scored = join_lookup(scored, mad, "PULocationID").crossJoin(overall).withColumn(
+    quartiles = F.percentile_approx("resid", [0.25, 0.5, 0.75], 1000)
+    spread = (scored.groupBy("PULocationID").agg(quartiles.alias("q"))
+              .select("PULocationID", F.get("q", 1).alias("center"),
+                      ((F.get("q", 2) - F.get("q", 0)) / IQR_PER_SIGMA).alias("sigma")))
+    # Zones with few trips can have a tiny spread; half the median zone spread is
+    # the floor (a window over the per-zone table, one row per zone).
+    spread = spread.withColumn("sigma_floor", F.percentile_approx("sigma", 0.5, 1000).over(Window.partitionBy()) / 2)
+    scored = scored.join(spread, "PULocationID", "left").withColumn(
         "score", (F.col("resid") - F.col("center"))
-        / (F.lit(MAD_SCALE) * F.greatest(F.col("mad"), F.col("mad_floor"), F.lit(1e-6))))
+        / F.greatest(F.col("sigma"), F.col("sigma_floor"), F.lit(1e-6)))
     return (scored.where((F.abs(F.col("score")) > threshold) | (F.col("base_passenger_fare") < 0))
             .select("pickup_datetime", "PULocationID", "DOLocationID", "trip_miles", "trip_minutes",
                     "base_passenger_fare", F.expm1("prediction").alias("expected_fare"), "score"))

@@ -70,12 +70,12 @@ def _power_iteration(spark, nodes, edges, n, damping, tolerance, max_iterations)
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     for step in range(max_iterations):
         dangling = ranks.join(sources, "location_id", "left_anti").agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d"))
+            F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         flow = (links.join(ranks.withColumnRenamed("location_id", "src"), "src")
                 .groupBy(F.col("dst").alias("location_id")).agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
-        fresh = (nodes.join(flow, "location_id", "left").crossJoin(dangling)
+        fresh = (nodes.join(flow, "location_id", "left")
                  .select("location_id", (F.lit((1 - damping) / n) + damping * (
-                     F.coalesce("c", F.lit(0.0)) + F.col("d") / n)).alias("rank"))).checkpoint()
+                     F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"))).checkpoint()
         change = fresh.join(ranks.withColumnRenamed("rank", "old"), "location_id").agg(
             F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks = fresh

@@ -1,9 +1,14 @@
 """Joins against small lookup tables with a checked size.
 
-A lookup is broadcast only after counting it and finding it under a bound;
-otherwise the join is left to a shuffle join. Callers aggregate the trips
-by the join key first wherever they can, so the join input is bounded by
-the number of keys and calendar periods, not by the number of trips.
+A stored lookup is broadcast only after counting it and finding it under a
+bound; otherwise the join is left to a shuffle join. Callers aggregate the
+trips by the join key first wherever they can, so the join input is bounded
+by the number of keys and calendar periods, not by the number of trips.
+
+Lookups derived in the same plan (per-zone or per-hour aggregates) are
+joined plainly: adaptive execution measures their size once their stage has
+run and broadcasts them only when they are small, which checks the size
+without computing them twice.
 """
 
 from __future__ import annotations
