@@ -1,7 +1,7 @@
 """Command line: run one of the batch jobs.
 
     spark-submit -m tripcraft reports --trips hdfs:///trips --out hdfs:///reports/run1
-    python -m tripcraft bike-clean --lines /data/bike/*.csv --csv --out /data/bike_clean
+    python -m tripcraft bike-clean --lines '/data/bike/*.csv' --csv --out /data/bike_clean [--single-file]
     python -m tripcraft bike-counts --clean-text /data/bike_clean/clean_text --out /data/bike_counts
     python -m tripcraft partitioned-write --trips /data/trips --out /data/trips_by_month --max-rows 500000
     python -m tripcraft coverage --trips /data/trips --first 2019-02 --last 2022-06
@@ -42,6 +42,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="output folder")
     parser.add_argument("--replace", action="store_true", help="replace a finished output folder")
     parser.add_argument("--strict", action="store_true", help="fail on the first rejected bike line")
+    parser.add_argument("--single-file", action="store_true",
+                        help="write the sorted clean bike text as one file (one writing task)")
     parser.add_argument("--max-rows", type=int, default=5000, help="rows per written trip file")
     parser.add_argument("--first", default="2019-02")
     parser.add_argument("--last", default="2022-06")
@@ -52,7 +54,8 @@ def main(argv: list[str] | None = None) -> None:
                          show_shape=args.job in ("profiling", "reports")).show(truncate=False)
     elif args.job == "bike-clean":
         lines = read_bike_lines(spark, args.lines, parquet=not args.csv)
-        run_bike_clean(spark, lines, args.out, replace=args.replace, strict=args.strict).show()
+        run_bike_clean(spark, lines, args.out, replace=args.replace, strict=args.strict,
+                       single_file=args.single_file).show()
     elif args.job == "bike-counts":
         run_bike_counts(spark, args.clean_text, args.out, replace=args.replace).show()
     elif args.job == "partitioned-write":

@@ -30,11 +30,12 @@ def zone_edges(trips: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _solve_dense(nodes: list[int], edges: pd.DataFrame, damping: float) -> pd.DataFrame:
-    index = {node: i for i, node in enumerate(nodes)}
-    n = len(nodes)
+    order = np.asarray(nodes, dtype=np.int64)
+    n = len(order)
     weights = np.zeros((n, n))
-    for src, dst, w in edges[["src", "dst", "w"]].itertuples(index=False):
-        weights[index[src], index[dst]] += w
+    src = np.searchsorted(order, edges["src"].to_numpy(dtype=np.int64))
+    dst = np.searchsorted(order, edges["dst"].to_numpy(dtype=np.int64))
+    np.add.at(weights, (src, dst), edges["w"].to_numpy(dtype=float))
     out = weights.sum(axis=1)
     dangling = out == 0
     transition = np.divide(weights, out[:, None], out=np.zeros_like(weights), where=~dangling[:, None])
