@@ -24,12 +24,14 @@ def by_year(year: Column, table: Mapping[int, int | float]) -> Column:
     return expr
 
 
-def previous(value: str, order_by: Sequence[str | Column], partition_by: Sequence[str] = ()) -> Column:
+def previous(value: str | Column, order_by: Sequence[str | Column],
+             partition_by: Sequence[str] = ()) -> Column:
     """Value of the previous row in ``order_by`` order; null on the first row."""
-    return F.lag(F.col(value)).over(Window.partitionBy(*partition_by).orderBy(*order_by))
+    value = F.col(value) if isinstance(value, str) else value
+    return F.lag(value).over(Window.partitionBy(*partition_by).orderBy(*order_by))
 
 
-def pct_change(value: str, order_by: Sequence[str | Column],
+def pct_change(value: str | Column, order_by: Sequence[str | Column],
                partition_by: Sequence[str] = ()) -> Column:
     """Percent change of ``value`` on the previous row in ``order_by`` order.
 
@@ -39,6 +41,7 @@ def pct_change(value: str, order_by: Sequence[str | Column],
     skipped over, not filled. Without ``partition_by`` this is a single
     window over an already aggregated, small report.
     """
+    value = F.col(value) if isinstance(value, str) else value
     prev = previous(value, order_by, partition_by)
-    diff = F.coalesce(F.col(value) - prev, F.lit(0))
+    diff = F.coalesce(value - prev, F.lit(0))
     return F.try_divide(diff, prev) * 100

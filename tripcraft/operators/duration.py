@@ -24,33 +24,34 @@ def _stats(cube: DataFrame, *keys: str) -> DataFrame:
                                    longest_hours().alias("max_hours"))
 
 
+def _asc(*names: str) -> list[F.Column]:
+    return [F.col(n).asc_nulls_first() for n in names]
+
+
 def duration_monthly_company(cube: DataFrame) -> DataFrame:
-    return _stats(cube, "year", "month", "company").orderBy(
-        _year_desc(), F.col("month").asc_nulls_first(), F.col("company").asc_nulls_first())
+    return _stats(cube, "year", "month", "company").orderBy(_year_desc(), *_asc("month", "company"))
 
 
 def duration_yearly_company(cube: DataFrame) -> DataFrame:
-    return _stats(cube, "year", "company").orderBy(_year_desc(), F.col("company").asc_nulls_first())
+    return _stats(cube, "year", "company").orderBy(_year_desc(), *_asc("company"))
 
 
 def duration_monthly(cube: DataFrame) -> DataFrame:
-    keys = [F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first()]
-    return (_stats(cube, "year", "month").withColumn("mom_pct", pct_change("avg_minutes", keys))
+    keys = _asc("year", "month")
+    return (_stats(cube, "year", "month").select("*", pct_change("avg_minutes", keys).alias("mom_pct"))
             .orderBy(*keys))
 
 
 def duration_yearly(cube: DataFrame) -> DataFrame:
-    keys = [F.col("year").asc_nulls_first()]
-    return (_stats(cube, "year").withColumn("yoy_pct", pct_change("avg_minutes", keys))
-            .orderBy(*keys))
+    keys = _asc("year")
+    return _stats(cube, "year").select("*", pct_change("avg_minutes", keys).alias("yoy_pct")).orderBy(*keys)
 
 
 def duration_monthly_yoy(cube: DataFrame) -> DataFrame:
     """Mean minutes per month against the same month of the previous year present."""
-    keys = [F.col("year").asc_nulls_first()]
     return (cube.groupBy("year", "month")
             .agg(rows_with_minutes().alias("trips"), mean_minutes().alias("avg_minutes"))
-            .withColumn("yoy_pct", pct_change("avg_minutes", keys, partition_by=["month"])))
+            .select("*", pct_change("avg_minutes", _asc("year"), partition_by=["month"]).alias("yoy_pct")))
 
 
 def duration_monthly_range(cube: DataFrame) -> DataFrame:

@@ -42,20 +42,30 @@ def drop_consumed(df: DataFrame, names: Sequence[str] = CONSUMED_COLUMNS) -> Dat
 
 def add_trip_columns(df: DataFrame) -> DataFrame:
     """Add the derived columns while keeping every raw column."""
+    return df.withColumns(trip_columns())
+
+
+def trip_columns() -> dict[str, F.Column]:
+    """The derived columns of an enriched trip, by name, in output order."""
     pickup = F.col("pickup_datetime")
     derived = {"trip_minutes": trip_minutes(pickup, F.col("dropoff_datetime"))}
     derived.update(calendar_columns(pickup))
     derived["company"] = company_label(F.col("hvfhs_license_num"))
     derived["total_fee"] = total_fee()
-    df = df.withColumns(derived)
-    return df.withColumn("hour_band", hour_band(F.col("hour")))
+    derived["hour_band"] = hour_band(F.hour(pickup))
+    return derived
 
 
 def enrich_trips(raw: DataFrame, unused: Sequence[str] = UNUSED_COLUMNS,
                  consumed: Sequence[str] = CONSUMED_COLUMNS) -> DataFrame:
-    """Raw trips -> enriched trips (16 columns for the standard trip schema)."""
-    return raw.transform(drop_unused, unused).transform(add_trip_columns).transform(
-        drop_consumed, consumed)
+    """Raw trips -> enriched trips (16 columns for the standard trip schema).
+
+    The same result as dropping the unused columns, adding the derived ones and
+    dropping the consumed ones, built as one projection.
+    """
+    dropped = set(unused) | set(consumed)
+    kept = [c for c in raw.columns if c not in dropped]
+    return raw.select(*kept, *[expr.alias(name) for name, expr in trip_columns().items()])
 
 
 # Enriched trips in DuckDB over a view named hail_trips; the test oracle of the

@@ -39,8 +39,7 @@ def trips_by_hour(cube: DataFrame) -> DataFrame:
 
 
 def trips_by_hour_band(cube: DataFrame) -> DataFrame:
-    return (cube.withColumn("hour_band", hour_band(F.col("hour")))
-            .groupBy("hour_band").agg(all_rows().alias("trips")))
+    return cube.groupBy(hour_band(F.col("hour")).alias("hour_band")).agg(all_rows().alias("trips"))
 
 
 def trips_by_year_month(cube: DataFrame) -> DataFrame:

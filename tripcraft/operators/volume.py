@@ -28,41 +28,48 @@ def _year_desc() -> F.Column:
     return F.col("year").desc_nulls_last()
 
 
-def _floor_div(n: str, divisor) -> F.Column:
-    return F.floor(F.col(n) / divisor)
+def _floor_div(n: F.Column, divisor) -> F.Column:
+    return F.floor(n / divisor)
+
+
+def _trips(cube: DataFrame, *keys: str) -> DataFrame:
+    return cube.groupBy(*keys).agg(rows_with_minutes().alias("trips"))
+
+
+def _asc(*names: str) -> list[F.Column]:
+    return [F.col(n).asc_nulls_first() for n in names]
 
 
 def volume_monthly_company(cube: DataFrame, days_in_month: int = DAYS_IN_MONTH) -> DataFrame:
     """Monthly trips and floored daily average per company; newest year first."""
-    return (cube.groupBy("year", "month", "company").agg(rows_with_minutes().alias("trips"))
-            .withColumn("daily_avg", _floor_div("trips", days_in_month))
-            .orderBy(_year_desc(), F.col("month").asc_nulls_first(), F.col("company").asc_nulls_first()))
+    return (_trips(cube, "year", "month", "company")
+            .select("*", _floor_div(F.col("trips"), days_in_month).alias("daily_avg"))
+            .orderBy(_year_desc(), *_asc("month", "company")))
 
 
 def volume_yearly_company(cube: DataFrame) -> DataFrame:
     """Yearly trips per company; newest year first."""
-    return (cube.groupBy("year", "company").agg(rows_with_minutes().alias("trips"))
-            .orderBy(_year_desc(), F.col("company").asc_nulls_first()))
+    return _trips(cube, "year", "company").orderBy(_year_desc(), *_asc("company"))
 
 
 def volume_monthly(cube: DataFrame, days_in_month: int = DAYS_IN_MONTH) -> DataFrame:
     """Monthly trips, floored daily average and its change on the previous month present."""
-    keys = [F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first()]
-    return (cube.groupBy("year", "month").agg(rows_with_minutes().alias("trips"))
-            .withColumn("daily_avg", _floor_div("trips", days_in_month))
-            .withColumn("mom_pct", pct_change("daily_avg", keys))
+    keys = _asc("year", "month")
+    daily = _floor_div(F.col("trips"), days_in_month)
+    return (_trips(cube, "year", "month")
+            .select("*", daily.alias("daily_avg"), pct_change(daily, keys).alias("mom_pct"))
             .orderBy(*keys))
 
 
 def volume_yearly(cube: DataFrame, months: Mapping[int, int] = MONTHS_BY_YEAR,
                   days: Mapping[int, int] = DAYS_BY_YEAR) -> DataFrame:
     """Yearly trips with floored monthly and daily averages and their yearly changes."""
-    keys = [F.col("year").asc_nulls_first()]
-    return (cube.groupBy("year").agg(rows_with_minutes().alias("trips"))
-            .withColumn("monthly_avg", _floor_div("trips", by_year(F.col("year"), months)))
-            .withColumn("monthly_yoy_pct", pct_change("monthly_avg", keys))
-            .withColumn("daily_avg", _floor_div("trips", by_year(F.col("year"), days)))
-            .withColumn("daily_yoy_pct", pct_change("daily_avg", keys))
+    keys = _asc("year")
+    monthly = _floor_div(F.col("trips"), by_year(F.col("year"), months))
+    daily = _floor_div(F.col("trips"), by_year(F.col("year"), days))
+    return (_trips(cube, "year")
+            .select("*", monthly.alias("monthly_avg"), pct_change(monthly, keys).alias("monthly_yoy_pct"),
+                    daily.alias("daily_avg"), pct_change(daily, keys).alias("daily_yoy_pct"))
             .orderBy(*keys))
 
 
@@ -72,35 +79,34 @@ def volume_weekday(cube: DataFrame, weeks: Mapping[int, int] = WEEKS_BY_YEAR) ->
     The change compares each weekday with the weekday before it (Sunday with
     the previous year's last weekday), as the original report does.
     """
-    keys = [F.col("year").asc_nulls_first(), F.col("weekday").asc_nulls_first()]
-    return (cube.groupBy("year", "weekday").agg(rows_with_minutes().alias("trips"))
-            .withColumn("daily_avg", _floor_div("trips", by_year(F.col("year"), weeks)))
-            .withColumn("prev_weekday_pct", pct_change("daily_avg", keys))
+    keys = _asc("year", "weekday")
+    daily = _floor_div(F.col("trips"), by_year(F.col("year"), weeks))
+    return (_trips(cube, "year", "weekday")
+            .select("*", daily.alias("daily_avg"), pct_change(daily, keys).alias("prev_weekday_pct"))
             .orderBy(*keys))
 
 
 def volume_hour_band(cube: DataFrame, hours_per_band: int = 3) -> DataFrame:
     """The year's trips in each three-hour band divided by three (not per day)."""
-    return (cube.withColumn("hour_band", hour_band(F.col("hour")))
-            .groupBy("year", "hour_band")
+    return (cube.groupBy("year", hour_band(F.col("hour")).alias("hour_band"))
             .agg((rows_with_minutes() / hours_per_band).alias("hourly_avg"))
-            .orderBy(_year_desc(), F.col("hour_band").asc_nulls_first()))
+            .orderBy(_year_desc(), *_asc("hour_band")))
 
 
 def volume_yearly_company_daily_avg(cube: DataFrame,
                                     days: Mapping[int, int] = DAYS_BY_YEAR) -> DataFrame:
     """Floored daily average trips per company and year."""
-    return (cube.groupBy("year", "company").agg(rows_with_minutes().alias("trips"))
-            .withColumn("daily_avg", _floor_div("trips", by_year(F.col("year"), days)))
-            .orderBy(_year_desc(), F.col("company").asc_nulls_first()))
+    daily = _floor_div(F.col("trips"), by_year(F.col("year"), days))
+    return (_trips(cube, "year", "company").select("*", daily.alias("daily_avg"))
+            .orderBy(_year_desc(), *_asc("company")))
 
 
 def volume_hour_band_daily_avg(cube: DataFrame, days: Mapping[int, int] = DAYS_BY_YEAR) -> DataFrame:
     """Trips per day in each three-hour band and year, unrounded."""
-    return (cube.withColumn("hour_band", hour_band(F.col("hour")))
-            .groupBy("year", "hour_band").agg(rows_with_minutes().alias("trips"))
-            .withColumn("daily_avg", F.col("trips") / by_year(F.col("year"), days))
-            .orderBy(_year_desc(), F.col("hour_band").asc_nulls_first()))
+    return (cube.groupBy("year", hour_band(F.col("hour")).alias("hour_band"))
+            .agg(rows_with_minutes().alias("trips"))
+            .select("*", (F.col("trips") / by_year(F.col("year"), days)).alias("daily_avg"))
+            .orderBy(_year_desc(), *_asc("hour_band")))
 
 
 def weekday_occurrences(year: F.Column, month: F.Column, weekday: F.Column) -> F.Column:
@@ -114,19 +120,19 @@ def weekday_occurrences(year: F.Column, month: F.Column, weekday: F.Column) -> F
 def volume_weekday_monthly(cube: DataFrame) -> DataFrame:
     """Average trips per occurrence of each weekday in each month, and its change on the
     same weekday's previous month present."""
-    keys = [F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first()]
-    return (cube.groupBy("year", "month", "weekday").agg(rows_with_minutes().alias("trips"))
-            .withColumn("daily_avg", F.col("trips") / weekday_occurrences(
-                F.col("year"), F.col("month"), F.col("weekday")))
-            .withColumn("mom_pct", pct_change("daily_avg", keys, partition_by=["weekday"])))
+    keys = _asc("year", "month")
+    daily = F.col("trips") / weekday_occurrences(F.col("year"), F.col("month"), F.col("weekday"))
+    return (_trips(cube, "year", "month", "weekday")
+            .select("*", daily.alias("daily_avg"),
+                    pct_change(daily, keys, partition_by=["weekday"]).alias("mom_pct")))
 
 
 def volume_weekday_yoy(cube: DataFrame, weeks: Mapping[int, int] = WEEKS_BY_YEAR) -> DataFrame:
     """Average trips per weekday occurrence per year against the same weekday a year before."""
-    keys = [F.col("year").asc_nulls_first()]
-    return (cube.groupBy("year", "weekday").agg(rows_with_minutes().alias("trips"))
-            .withColumn("daily_avg", _floor_div("trips", by_year(F.col("year"), weeks)))
-            .withColumn("yoy_pct", pct_change("daily_avg", keys, partition_by=["weekday"])))
+    daily = _floor_div(F.col("trips"), by_year(F.col("year"), weeks))
+    return (_trips(cube, "year", "weekday")
+            .select("*", daily.alias("daily_avg"),
+                    pct_change(daily, _asc("year"), partition_by=["weekday"]).alias("yoy_pct")))
 
 
 def covered_calendar(year: F.Column, first_day: str, last_day: str) -> tuple[F.Column, F.Column]:
@@ -142,14 +148,14 @@ def covered_calendar(year: F.Column, first_day: str, last_day: str) -> tuple[F.C
 def volume_yearly_calendar_days(cube: DataFrame, first_day: str = "2019-02-01",
                                 last_day: str = "2022-06-30") -> DataFrame:
     """Yearly trips with monthly and daily averages over the true calendar coverage."""
-    keys = [F.col("year").asc_nulls_first()]
+    keys = _asc("year")
     months, days = covered_calendar(F.col("year"), first_day, last_day)
-    return (cube.groupBy("year").agg(rows_with_minutes().alias("trips"))
-            .withColumn("months", months).withColumn("days", days)
-            .withColumn("monthly_avg", _floor_div("trips", F.col("months")))
-            .withColumn("monthly_yoy_pct", pct_change("monthly_avg", keys))
-            .withColumn("daily_avg", _floor_div("trips", F.col("days")))
-            .withColumn("daily_yoy_pct", pct_change("daily_avg", keys))
+    monthly = _floor_div(F.col("trips"), months)
+    daily = _floor_div(F.col("trips"), days)
+    return (_trips(cube, "year")
+            .select("*", months.alias("months"), days.alias("days"),
+                    monthly.alias("monthly_avg"), pct_change(monthly, keys).alias("monthly_yoy_pct"),
+                    daily.alias("daily_avg"), pct_change(daily, keys).alias("daily_yoy_pct"))
             .orderBy(*keys))
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,11 +81,17 @@ def publish_all(folder: OutputFolder, parts: Mapping[str, Callable[[str, bool],
             future.result()
 
 
-def row_counts(spark: SparkSession, reports: Mapping[str, DataFrame]) -> DataFrame:
-    """One (report, rows) row per report, computed lazily in a single job."""
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
-             for name, df in reports.items()]
-    return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], RUN_SCHEMA)
+def written_rows(spark: SparkSession, root: str, names: list[str], header: bool) -> DataFrame:
+    """Rows in each published part ``root/<name>``, read back from the written files.
+
+    One job over the small written files: lines per part, less the header line.
+    """
+    lines = (spark.read.text([f"{root}/{name}" for name in names])
+             .select(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2).alias("report")))
+    counted = lines.groupBy("report").agg((F.count(F.lit(1)) - (1 if header else 0)).alias("rows"))
+    order = spark.createDataFrame([(name, i) for i, name in enumerate(names)], "report string, i int")
+    return (order.join(counted, "report", "left").orderBy("i")
+            .select("report", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
 
 
 def print_dataset_shape(trips: DataFrame, cube: DataFrame) -> None:
@@ -107,13 +112,11 @@ def run_hail_reports(spark: SparkSession, trips_path: str, out_root: str,
     cube = materialized_cube(spark, trips)
     if show_shape:
         print_dataset_shape(trips, cube)
-    # Reports are a few hundred rows at most; caching them lets the row counts
-    # reuse what the writes computed.
-    frames = {name: report(cube).cache() for name, report in reports.items()}
+    frames = {name: report(cube) for name, report in reports.items()}
     publish_all(folder, {name: (lambda path, rep, df=df: write_report_csv(df, path, rep))
                          for name, df in frames.items()})
     folder.finish()
-    return row_counts(spark, frames)
+    return written_rows(spark, folder.root, list(frames), header=True)
 
 
 # Label of the single line of the total count.
@@ -182,4 +185,4 @@ def run_bike_counts(spark: SparkSession, clean_text_path: str, out_root: str,
     publish_all(folder, {name: (lambda path, rep, df=df: write_counts_tsv(df, path, rep))
                          for name, df in frames.items()})
     folder.finish()
-    return row_counts(spark, frames)
+    return written_rows(spark, folder.root, list(frames), header=False)
