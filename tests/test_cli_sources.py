@@ -34,6 +34,8 @@ def test_command_line_jobs(spark, data_root, scratch_dir, capsys):
     assert os.path.exists(f"{scratch_dir}/volume/_SUCCESS")
     main(["coverage", "--trips", trips])
     assert "is_missing" in capsys.readouterr().out
+    main(["validate", "--trips", trips])
+    assert "negative_fare" in capsys.readouterr().out
     main(["partitioned-write", "--trips", trips, "--out", f"{scratch_dir}/by_month", "--max-rows", "50"])
     stored = spark.read.parquet(f"{scratch_dir}/by_month")
     assert stored.count() == spark.read.parquet(trips).count()

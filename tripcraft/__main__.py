@@ -5,6 +5,7 @@
     python -m tripcraft bike-counts --clean-text /data/bike_clean/clean_text --out /data/bike_counts
     python -m tripcraft partitioned-write --trips /data/trips --out /data/trips_by_month --max-rows 500000
     python -m tripcraft coverage --trips /data/trips --first 2019-02 --last 2022-06
+    python -m tripcraft validate --trips /data/trips
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import argparse
 
 from tripcraft.operators.enrich import enrich_trips
-from tripcraft.operators.quality import month_coverage
+from tripcraft.operators.quality import file_validation, landed_file_problems, month_coverage
 from tripcraft.plans.jobs import (
     ALL_REPORTS,
     DURATION_REPORTS,
@@ -34,7 +35,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tripcraft", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=[*REPORT_SETS, "bike-clean", "bike-counts", "partitioned-write",
-                                        "coverage"])
+                                        "coverage", "validate"])
     parser.add_argument("--trips", help="file or folder of monthly trip Parquet files")
     parser.add_argument("--lines", help="bike-share lines: a Parquet table, or CSV files with --csv")
     parser.add_argument("--csv", action="store_true", help="read --lines as raw CSV text files")
@@ -61,6 +62,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "partitioned-write":
         write_trips_parquet(enrich_trips(read_hail_trips(spark, args.trips)), args.out,
                             max_rows=args.max_rows, replace=args.replace)
+    elif args.job == "validate":
+        landed_file_problems(spark, args.trips).show(1000, truncate=False)
+        file_validation(read_hail_trips(spark, args.trips)).orderBy("landed_file").show(1000, truncate=False)
     else:
         month_coverage(spark, read_hail_trips(spark, args.trips), args.first, args.last).show(500)
 

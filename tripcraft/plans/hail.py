@@ -100,7 +100,9 @@ def hail_month_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def hail_file_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rows and dirty-row counts per landed file."""
+    """Rows and dirty-row counts per landed file; files not matching the trip schema are printed."""
+    problems = quality.landed_file_problems(spark, table_path(sf_dir, "hail_trips"))
+    preview(problems, 100, label="trip files that differ from the trip schema")
     return quality.file_validation(hail_raw(spark, sf_dir))
 
 
