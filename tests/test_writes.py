@@ -88,3 +88,15 @@ def test_report_run_writes_nineteen_reports(spark, data_root, scratch_dir):
     keys = [tuple(line.split(",")[:2]) for line in open(part).read().splitlines()[1:]]
     parsed = [(int(y) if y else -1, int(m) if m else -1) for y, m in keys]
     assert parsed == sorted(parsed)
+
+
+def test_reports_read_the_cube_not_the_trips(spark, data_root):
+    from tripcraft.operators.enrich import enrich_trips
+    from tripcraft.plans.jobs import ALL_REPORTS, materialized_cube
+    from tripcraft.sources import read_hail_trips
+    trips_path = f"{data_root}/sf0.001/hail_trips.parquet"
+    cube = materialized_cube(spark, enrich_trips(read_hail_trips(spark, trips_path)))
+    for name, report in ALL_REPORTS.items():
+        plan = report(cube)._jdf.queryExecution().executedPlan().toString()
+        assert "hail_trips.parquet" not in plan, name
+        assert "InMemoryTableScan" in plan or "trip_cube" in plan, name
