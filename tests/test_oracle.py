@@ -72,6 +72,12 @@ CASES = {
     "base_monthly_volume": (hail.base_monthly_volume, zones.BASE_MONTHLY_VOLUME_SQL),
     "hail_wait_time_monthly": (hail.hail_wait_time_monthly, trip_mix.HAIL_WAIT_TIME_MONTHLY_SQL),
     "bike_rider_type_monthly": (bike.bike_rider_type_monthly, bike_counts.BIKE_RIDER_TYPE_MONTHLY_SQL),
+    "hail_profiling_run": (hail.hail_profiling_run, hail.HAIL_PROFILING_RUN_SQL),
+    "hail_volume_run": (hail.hail_volume_run, hail.HAIL_VOLUME_RUN_SQL),
+    "hail_duration_run": (hail.hail_duration_run, hail.HAIL_DURATION_RUN_SQL),
+    "hail_all_reports_run": (hail.hail_all_reports_run, hail.HAIL_ALL_REPORTS_RUN_SQL),
+    "hail_trips_partitioned_write": (hail.hail_trips_partitioned_write, hail.HAIL_TRIPS_PARTITIONED_WRITE_SQL),
+    "bike_count_run": (bike.bike_count_run, bike.BIKE_COUNT_RUN_SQL),
 }
 
 

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripcraft.operators import bike_counts, compare
-from tripcraft.operators.bike_clean import classify_bike_lines, clean_bike_trips, kept_lines, rejected_bike_lines
+from tripcraft.operators.bike_clean import (
+    BIKE_CLASSIFIED_SQL,
+    classify_bike_lines,
+    clean_bike_trips,
+    kept_lines,
+    rejected_bike_lines,
+)
 from tripcraft.plans.jobs import run_bike_clean, run_bike_counts
 from tripcraft.session import scratch_path
 from tripcraft.sources import read_bike_clean_text, read_bike_lines, read_hail_trips, table_path
@@ -68,3 +74,12 @@ def bike_hail_monthly_compare(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bike_rider_type_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Kept trips per start month and rider type (member or casual)."""
     return bike_counts.bike_rider_type_monthly(kept_lines(classify_bike_lines(bike_lines(spark, sf_dir))))
+
+
+# The same results as DuckDB SQL for the tests (over the bike_lines view): each count's rows.
+BIKE_COUNT_RUN_SQL = f"""WITH c AS ({BIKE_CLASSIFIED_SQL}), k AS (SELECT * FROM c WHERE reason IS NULL)
+SELECT 'total' AS report, CAST(1 AS BIGINT) AS rows
+UNION ALL SELECT 'year', count(DISTINCT substr(start_text, 1, 4)) FROM k
+UNION ALL SELECT 'month', count(DISTINCT substr(start_text, 6, 2)) FROM k
+UNION ALL SELECT 'year_month', count(DISTINCT substr(start_text, 1, 7)) FROM k
+UNION ALL SELECT 'hour', count(DISTINCT substr(start_text, 12, 2)) FROM k"""

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from tripcraft.operators import duration, profiles, quality, sketches, trip_mix, volume, zones
 from tripcraft.operators.cube import CUBE_COLUMNS, trip_cube
-from tripcraft.operators.enrich import add_trip_columns, drop_consumed, drop_unused, enrich_trips
+from tripcraft.operators.enrich import (
+    ENRICHED_TRIPS_SQL,
+    add_trip_columns,
+    drop_consumed,
+    drop_unused,
+    enrich_trips,
+)
 from tripcraft.plans.jobs import ALL_REPORTS, DURATION_REPORTS, PROFILE_REPORTS, VOLUME_REPORTS, run_hail_reports
 from tripcraft.session import scratch_path
 from tripcraft.sinks import preview, write_trips_parquet
@@ -178,3 +184,32 @@ def hail_trip_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
 def hail_wait_time_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Request-to-pickup and arrival-to-pickup seconds per company and month."""
     return trip_mix.wait_time_monthly(hail_raw(spark, sf_dir))
+
+
+# Grouping keys of each written report; a report has one row per key combination.
+REPORT_KEYS = {
+    "count_company_yearly": "year, company", "count_yearly": "year", "count_monthly": "month",
+    "count_hourly": "hour", "count_hour_range": "hour_band", "yy_mm_growth": "year, month",
+    "count_shared": "year, month, shared_request_flag", "count_weekly": "weekday",
+    "count_yy_weekly": "year, weekday",
+    "yy_mm_cmp_records": "year, month, company", "yy_cmp_records": "year, company",
+    "yy_mm_records": "year, month", "yy_records": "year", "yy_ww_records": "year, weekday",
+    "yy_hh_records": "year, hour_band",
+    "yy_mm_cmp_duration": "year, month, company", "yy_cmp_duration": "year, company",
+    "yy_mm_duration": "year, month", "yy_duration": "year",
+}
+
+
+def _report_rows_sql(names) -> str:
+    parts = [f"SELECT '{name}' AS report, (SELECT count(*) FROM (SELECT DISTINCT {REPORT_KEYS[name]} "
+             f"FROM trips)) AS rows" for name in names]
+    return f"WITH trips AS ({ENRICHED_TRIPS_SQL})\n" + "\nUNION ALL\n".join(parts)
+
+
+# The same results as DuckDB SQL for the tests (over the raw hail_trips view).
+HAIL_PROFILING_RUN_SQL = _report_rows_sql(PROFILE_REPORTS)
+HAIL_VOLUME_RUN_SQL = _report_rows_sql(VOLUME_REPORTS)
+HAIL_DURATION_RUN_SQL = _report_rows_sql(DURATION_REPORTS)
+HAIL_ALL_REPORTS_RUN_SQL = _report_rows_sql(ALL_REPORTS)
+HAIL_TRIPS_PARTITIONED_WRITE_SQL = (f"WITH trips AS ({ENRICHED_TRIPS_SQL}) "
+                                    "SELECT year, month, count(*) AS trips FROM trips GROUP BY ALL")
