@@ -28,37 +28,36 @@ def month_coverage(spark: SparkSession, trips: DataFrame, first: str = "2019-02"
             .withColumn("is_missing", F.col("trips") == 0))
 
 
-def _n(cond) -> F.Column:
-    return F.count(F.when(cond, F.lit(1)))
-
-
 def file_validation(trips: DataFrame, first_day: str = "2019-02-01",
                     end_day: str = "2022-07-01") -> DataFrame:
     """Per landed file: rows and counts of each kind of dirty row.
 
-    Two aggregations: conditional counts per file (partially aggregated on
-    each task), and exact repeats found by grouping on every column, where
-    only groups seen more than once survive to the per-file sum.
+    One scan and one shuffle: rows are grouped on every column (which exact
+    repeat counting needs anyway, and which collapses repeats on each task
+    before the shuffle), and every per-file count is then a sum over the
+    distinct rows weighted by their copies. The second aggregation runs over
+    distinct rows keyed by file only.
     """
+    copies = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("copies"))
     pickup = F.col("pickup_datetime")
     minutes = trip_minutes(pickup, F.col("dropoff_datetime"))
     pickup_month = month_text(F.year(pickup), F.month(pickup))
     lo = F.lit(f"{first_day} 00:00:00").cast("timestamp_ntz")
     hi = F.lit(f"{end_day} 00:00:00").cast("timestamp_ntz")
-    counts = trips.groupBy("landed_file").agg(
-        F.count(F.lit(1)).alias("rows"),
-        _n(pickup.isNull()).alias("null_pickup"),
-        _n(F.col("dropoff_datetime").isNull()).alias("null_dropoff"),
-        _n(minutes <= 0).alias("non_positive"),
-        _n(pickup.isNotNull() & ~pickup_month.eqNullSafe(landed_month(F.col("landed_file"))))
+
+    def weighted(cond) -> F.Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("copies"))), F.lit(0)).cast("long")
+
+    return copies.groupBy("landed_file").agg(
+        F.sum("copies").alias("rows"),
+        weighted(pickup.isNull()).alias("null_pickup"),
+        weighted(F.col("dropoff_datetime").isNull()).alias("null_dropoff"),
+        weighted(minutes <= 0).alias("non_positive"),
+        weighted(pickup.isNotNull() & ~pickup_month.eqNullSafe(landed_month(F.col("landed_file"))))
         .alias("late"),
-        _n((pickup < lo) | (pickup >= hi)).alias("out_of_range"),
-        _n(F.col("base_passenger_fare") < 0).alias("negative_fare"))
-    repeats = (trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("copies"))
-               .where(F.col("copies") > 1)
-               .groupBy("landed_file").agg(F.sum(F.col("copies") - 1).alias("repeated")))
-    return (counts.join(repeats, counts["landed_file"].eqNullSafe(repeats["landed_file"]), "left")
-            .select(counts["*"], F.coalesce(repeats["repeated"], F.lit(0)).cast("long").alias("repeated")))
+        weighted((pickup < lo) | (pickup >= hi)).alias("out_of_range"),
+        weighted(F.col("base_passenger_fare") < 0).alias("negative_fare"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("repeated"))
 
 
 def late_rows(trips: DataFrame) -> DataFrame:
