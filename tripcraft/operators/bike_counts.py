@@ -1,9 +1,8 @@
 """Counts and reports over cleaned bike-share trips.
 
 The five counts key trips by text cut from the start time written as
-'yyyy-MM-dd HH:mm:ss' and are ordered by that key, as the original jobs
-emit them from a single reducer. Here each is a partial aggregation with a
-tiny sorted result.
+'yyyy-MM-dd HH:mm:ss' and are ordered by that key. Each is a partial
+aggregation with a tiny sorted result.
 """
 
 from __future__ import annotations

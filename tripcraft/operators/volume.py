@@ -76,8 +76,9 @@ def volume_yearly(cube: DataFrame, months: Mapping[int, int] = MONTHS_BY_YEAR,
 def volume_weekday(cube: DataFrame, weeks: Mapping[int, int] = WEEKS_BY_YEAR) -> DataFrame:
     """Trips per year and weekday, average per weekday occurrence, change on the previous row.
 
-    The change compares each weekday with the weekday before it (Sunday with
-    the previous year's last weekday), as the original report does.
+    The change compares each weekday with the row before it in year-weekday
+    order, so Sunday compares with the previous year's last weekday present;
+    ``volume_weekday_yoy`` compares the same weekday across years instead.
     """
     keys = _asc("year", "weekday")
     daily = _floor_div(F.col("trips"), by_year(F.col("year"), weeks))
