@@ -72,6 +72,7 @@ CASES = {
     "base_monthly_volume": (hail.base_monthly_volume, zones.BASE_MONTHLY_VOLUME_SQL),
     "hail_wait_time_monthly": (hail.hail_wait_time_monthly, trip_mix.HAIL_WAIT_TIME_MONTHLY_SQL),
     "bike_rider_type_monthly": (bike.bike_rider_type_monthly, bike_counts.BIKE_RIDER_TYPE_MONTHLY_SQL),
+    "hail_speed_by_hour": (hail.hail_speed_by_hour, zones.HAIL_SPEED_BY_HOUR_SQL),
     "hail_profiling_run": (hail.hail_profiling_run, hail.HAIL_PROFILING_RUN_SQL),
     "hail_volume_run": (hail.hail_volume_run, hail.HAIL_VOLUME_RUN_SQL),
     "hail_duration_run": (hail.hail_duration_run, hail.HAIL_DURATION_RUN_SQL),

@@ -181,6 +181,11 @@ def hail_trip_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sketches.trip_sample(hail_raw(spark, sf_dir))
 
 
+def hail_speed_by_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mean and flow speed in miles per hour per pickup hour and pickup borough."""
+    return zones.speed_by_hour(hail_raw(spark, sf_dir), _zones(spark, sf_dir))
+
+
 def hail_wait_time_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Request-to-pickup and arrival-to-pickup seconds per company and month."""
     return trip_mix.wait_time_monthly(hail_raw(spark, sf_dir))
