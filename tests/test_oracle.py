@@ -73,6 +73,7 @@ CASES = {
     "hail_wait_time_monthly": (hail.hail_wait_time_monthly, trip_mix.HAIL_WAIT_TIME_MONTHLY_SQL),
     "bike_rider_type_monthly": (bike.bike_rider_type_monthly, bike_counts.BIKE_RIDER_TYPE_MONTHLY_SQL),
     "hail_speed_by_hour": (hail.hail_speed_by_hour, zones.HAIL_SPEED_BY_HOUR_SQL),
+    "bike_station_flows": (bike.bike_station_flows, bike_counts.BIKE_STATION_FLOWS_SQL),
     "hail_profiling_run": (hail.hail_profiling_run, hail.HAIL_PROFILING_RUN_SQL),
     "hail_volume_run": (hail.hail_volume_run, hail.HAIL_VOLUME_RUN_SQL),
     "hail_duration_run": (hail.hail_duration_run, hail.HAIL_DURATION_RUN_SQL),

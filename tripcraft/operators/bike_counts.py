@@ -141,3 +141,34 @@ BIKE_RIDER_TYPE_MONTHLY_SQL = rf"""{_K}, r AS (
 SELECT year_month, CASE raw WHEN 'Subscriber' THEN 'member' WHEN 'Customer' THEN 'casual' ELSE raw END
          AS rider_type, count(*) AS trips
 FROM r GROUP BY 1, 2"""
+
+
+def bike_station_flows(kept: DataFrame, top: int = 10) -> DataFrame:
+    """Each start month's busiest (start station, end station) pairs, ranked.
+
+    Start station is field 4 in both layouts, end station field 6 (13 fields)
+    or 8 (15 fields), each without surrounding quotes; pairs with an empty name
+    are left out. Ties are broken by the names in code-point order.
+    """
+    fields = F.col("fields")
+    end_field = F.when(F.size(fields) == 13, F.get(fields, 6)).otherwise(F.get(fields, 8))
+    pairs = (kept.select(F.substring("start_text", 1, 7).alias("year_month"),
+                         unquoted(F.get(fields, 4)).alias("start_station"),
+                         unquoted(end_field).alias("end_station"))
+             .where(F.col("start_station").isNotNull() & F.col("end_station").isNotNull())
+             .groupBy("year_month", "start_station", "end_station").agg(F.count(F.lit(1)).alias("trips")))
+    window = Window.partitionBy("year_month").orderBy(F.col("trips").desc(), "start_station", "end_station")
+    return (pairs.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= top)
+            .select("year_month", F.col("rank").cast("int"), "start_station", "end_station", "trips"))
+
+
+BIKE_STATION_FLOWS_SQL = rf"""{_K}, p AS (
+  SELECT substr(start_text, 1, 7) AS year_month,
+         nullif(regexp_replace(f[5], '^"(.*)"$', '\1'), '') AS start_station,
+         nullif(regexp_replace(CASE WHEN len(f) = 13 THEN f[7] ELSE f[9] END, '^"(.*)"$', '\1'), '') AS end_station
+  FROM k),
+g AS (SELECT year_month, start_station, end_station, count(*) AS trips FROM p
+      WHERE start_station IS NOT NULL AND end_station IS NOT NULL GROUP BY 1, 2, 3),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY year_month ORDER BY trips DESC, start_station, end_station)
+               AS INTEGER) AS rank FROM g)
+SELECT year_month, rank, start_station, end_station, trips FROM r WHERE rank <= 10"""

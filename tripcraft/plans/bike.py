@@ -71,6 +71,11 @@ def bike_hail_monthly_compare(spark: SparkSession, sf_dir: str) -> DataFrame:
     return compare.bike_hail_monthly_compare(spark, hail, bike_clean_trips(spark, sf_dir))
 
 
+def bike_station_flows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each start month's ten busiest start-to-end station pairs."""
+    return bike_counts.bike_station_flows(kept_lines(classify_bike_lines(bike_lines(spark, sf_dir))))
+
+
 def bike_rider_type_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Kept trips per start month and rider type (member or casual)."""
     return bike_counts.bike_rider_type_monthly(kept_lines(classify_bike_lines(bike_lines(spark, sf_dir))))
