@@ -78,3 +78,8 @@ def test_count_job_files_match_queries(spark, folder, scratch_dir):
         assert written == [(r[0], str(r[1])) for r in query(spark, folder).collect()]
     (part,) = glob.glob(f"{scratch_dir}/counts/total/part-*")
     assert open(part).read() == f"Total number of records: \t{by_outcome['kept']}\n"
+
+
+def test_strict_cleaning_job_fails_on_a_rejected_line(spark, folder, scratch_dir):
+    with pytest.raises(Exception, match="rejected bike line"):
+        run_bike_clean(spark, bike.bike_lines(spark, folder), f"{scratch_dir}/strict", strict=True)
