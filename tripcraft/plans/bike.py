@@ -18,6 +18,7 @@ from tripcraft.sources import read_bike_clean_text, read_bike_lines, read_hail_t
 
 
 def bike_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The raw bike-share lines with their source file."""
     return read_bike_lines(spark, table_path(sf_dir, "bike_lines"))
 
 
@@ -48,6 +49,7 @@ bike_duration_monthly = _counted(bike_counts.bike_duration_monthly)
 
 
 def bike_top_start_stations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each start year's ten busiest start stations."""
     return bike_counts.bike_top_start_stations(kept_lines(classify_bike_lines(bike_lines(spark, sf_dir))))
 
 

@@ -26,10 +26,12 @@ from tripcraft.sources import read_hail_bases, read_hail_trips, read_taxi_zones,
 
 
 def hail_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The raw trips, read with the explicit trip schema."""
     return read_hail_trips(spark, table_path(sf_dir, "hail_trips"))
 
 
 def hail_trip_enrichment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One enriched row per trip."""
     return enrich_trips(hail_raw(spark, sf_dir))
 
 
@@ -97,6 +99,7 @@ hail_all_reports_run.__doc__ = "All nineteen reports from one scan of the trips.
 
 
 def _zones(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The taxi zone lookup."""
     return read_taxi_zones(spark, table_path(sf_dir, "taxi_zones"))
 
 
@@ -145,39 +148,48 @@ def hail_trip_preview(spark: SparkSession, sf_dir: str, n: int = 5) -> DataFrame
 
 
 def fee_monthly_company(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fees, mean fee, tips and tipped share per company and month."""
     return trip_mix.fee_monthly_company(hail_raw(spark, sf_dir))
 
 
 def shared_ride_rate_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Share of trips asking for a shared ride, per month."""
     return trip_mix.shared_ride_rate_monthly(hail_raw(spark, sf_dir))
 
 
 def borough_monthly_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Trips per pickup borough and month."""
     return zones.borough_monthly_volume(hail_raw(spark, sf_dir), _zones(spark, sf_dir))
 
 
 def airport_trip_share(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Trips touching an airport zone and their share, per month."""
     return zones.airport_trip_share(hail_raw(spark, sf_dir), _zones(spark, sf_dir))
 
 
 def top_od_pairs_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each month's ten most travelled zone pairs."""
     return zones.top_od_pairs_monthly(hail_raw(spark, sf_dir))
 
 
 def base_monthly_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Trips per dispatching base and month, with the base's name and licence."""
     bases = read_hail_bases(spark, table_path(sf_dir, "hail_bases"))
     return zones.base_monthly_volume(hail_raw(spark, sf_dir), bases)
 
 
 def hail_duration_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile trip minutes per month."""
     return sketches.duration_quantiles(hail_trip_enrichment(spark, sf_dir))
 
 
 def hail_distinct_od_pairs_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Approximate distinct zone pairs per month, with exact trip counts."""
     return sketches.distinct_od_pairs(hail_raw(spark, sf_dir))
 
 
 def hail_trip_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A one-percent Bernoulli sample of the raw trips."""
     return sketches.trip_sample(hail_raw(spark, sf_dir))
 
 
