@@ -20,8 +20,31 @@ def read_trip_stream(spark: SparkSession, landing: str, files_per_batch: int = 1
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+# State partitions of the stateful jobs: their state is one row per month and
+# company, or per hour window, so a handful of partitions is plenty.
+STATE_PARTITIONS = 8
+
+
+def _run(writer, checkpoint: str, spark: SparkSession | None = None, state_partitions: int | None = None) -> None:
+    """Run a query until every landed file is processed.
+
+    A stateful query keeps the shuffle partition count of its first start for
+    its whole life (it is stored in the checkpoint). ``state_partitions`` sets
+    that count for this query only: the session setting is changed while the
+    query starts, when the stream takes its own copy of the session, and then
+    restored.
+    """
+    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    if spark is None or state_partitions is None:
+        query = writer.start()
+    else:
+        key = "spark.sql.shuffle.partitions"
+        before = spark.conf.get(key)
+        spark.conf.set(key, str(state_partitions))
+        try:
+            query = writer.start()
+        finally:
+            spark.conf.set(key, before)
     query.awaitTermination()
 
 
@@ -69,7 +92,7 @@ def latest_published(spark: SparkSession, out: str) -> DataFrame:
 
 
 def monthly_counts_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                          files_per_batch: int = 1) -> None:
+                          files_per_batch: int = 1, state_partitions: int = STATE_PARTITIONS) -> None:
     """Running trips and trips-with-duration per (year, month, company).
 
     Late rows update their pickup month whenever they arrive; nothing is
@@ -78,11 +101,12 @@ def monthly_counts_stream(spark: SparkSession, landing: str, out: str, checkpoin
     enriched = enrich_trips(read_trip_stream(spark, landing, files_per_batch))
     counts = enriched.groupBy("year", "month", "company").agg(
         F.count(F.lit(1)).alias("trips"), F.count("trip_minutes").alias("minute_trips"))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_publish_batches(spark, out)), checkpoint)
+    _run(counts.writeStream.outputMode("complete").foreachBatch(_publish_batches(spark, out)), checkpoint,
+         spark, state_partitions)
 
 
 def hourly_windows_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                          files_per_batch: int = 1) -> None:
+                          files_per_batch: int = 1, state_partitions: int = STATE_PARTITIONS) -> None:
     """Trips per company in one-hour pickup windows, late rows included."""
     trips = read_trip_stream(spark, landing, files_per_batch).where(F.col("pickup_datetime").isNotNull())
     counts = (trips.groupBy(F.window("pickup_datetime", "1 hour").alias("w"),
@@ -90,11 +114,13 @@ def hourly_windows_stream(spark: SparkSession, landing: str, out: str, checkpoin
               .agg(F.count(F.lit(1)).alias("trips"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "company", "trips"))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_publish_batches(spark, out)), checkpoint)
+    _run(counts.writeStream.outputMode("complete").foreachBatch(_publish_batches(spark, out)), checkpoint,
+         spark, state_partitions)
 
 
 def watermark_counts_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                            delay: str = "6 hours", files_per_batch: int = 1) -> None:
+                            delay: str = "6 hours", files_per_batch: int = 1,
+                            state_partitions: int = STATE_PARTITIONS) -> None:
     """Hourly trip counts that drop rows arriving more than ``delay`` behind the newest pickup.
 
     A window is written once the watermark passes its end; state is kept
@@ -108,7 +134,8 @@ def watermark_counts_stream(spark: SparkSession, landing: str, table: str, check
               .agg(F.count(F.lit(1)).alias("trips"))
               .select(instant_as_wallclock(F.col("w.start")).alias("window_start"),
                       instant_as_wallclock(F.col("w.end")).alias("window_end"), "trips"))
-    _run(counts.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint)
+    _run(counts.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint,
+         spark, state_partitions)
 
 
 def _same_row(left: DataFrame, right: DataFrame, columns) -> F.Column:
