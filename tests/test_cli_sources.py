@@ -40,3 +40,12 @@ def test_command_line_jobs(spark, data_root, scratch_dir, capsys):
     stored = spark.read.parquet(f"{scratch_dir}/by_month")
     assert stored.count() == spark.read.parquet(trips).count()
     assert stored.where(F.col("year").isNull()).count() >= 0
+
+
+def test_preview_prints_each_step(spark, data_root, capsys):
+    from tripcraft.plans import hail
+    shown = hail.hail_trip_preview(spark, f"{data_root}/sf0.001", n=3)
+    out = capsys.readouterr().out
+    for label in ("raw trips", "unused columns dropped", "derived columns added", "enriched trips"):
+        assert f"== {label}" in out
+    assert shown.count() == 3 and len(shown.columns) == 16

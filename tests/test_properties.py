@@ -48,3 +48,27 @@ def test_split_drops_final_return_and_trailing_empties(spark, lines):
         while len(expected) > 1 and expected[-1] == "":
             expected.pop()
         assert parts == expected
+
+
+def _pct_reference(values):
+    out, prev, first = [], None, True
+    for v in values:
+        if first or prev is None or prev == 0:
+            out.append(None)
+        else:
+            diff = 0 if v is None else v - prev
+            out.append(diff / prev * 100)
+        prev, first = v, False
+    return out
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.dictionaries(st.integers(min_value=1, max_value=500),
+                       st.one_of(st.none(), st.integers(min_value=-3, max_value=50)), min_size=1, max_size=60))
+def test_pct_change_matches_reference(spark, series):
+    from tripcraft.functions import pct_change
+    rows = sorted(series.items())
+    df = spark.createDataFrame(rows, "period int, value long")
+    got = [r.pct for r in df.select("period", pct_change("value", ["period"]).alias("pct"))
+           .orderBy("period").collect()]
+    assert got == _pct_reference([v for _, v in rows])
