@@ -95,7 +95,7 @@ def test_reports_read_the_cube_not_the_trips(spark, data_root):
     from tripcraft.plans.jobs import ALL_REPORTS, materialized_cube
     from tripcraft.sources import read_hail_trips
     trips_path = f"{data_root}/sf0.001/hail_trips.parquet"
-    cube = materialized_cube(spark, enrich_trips(read_hail_trips(spark, trips_path)))
+    cube, _ = materialized_cube(spark, enrich_trips(read_hail_trips(spark, trips_path)))
     for name, report in ALL_REPORTS.items():
         plan = report(cube)._jdf.queryExecution().executedPlan().toString()
         assert "hail_trips.parquet" not in plan, name

@@ -59,8 +59,16 @@ RUN_SCHEMA = "report string, rows bigint"
 PUBLISH_THREADS = 8
 
 
-def materialized_cube(spark: SparkSession, trips: DataFrame) -> DataFrame:
-    """The trip cube written once as a table in the shared checkpoint folder and read back.
+def drop_scratch_table(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Release a scratch table this run wrote under the checkpoint folder."""
+    df.unpersist()
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def materialized_cube(spark: SparkSession, trips: DataFrame) -> tuple[DataFrame, str]:
+    """The trip cube written once as a table in the shared checkpoint folder, read back, and its path.
 
     Writing the table computes the cube exactly once and cuts the lineage to
     the trip files, so every report afterwards reads a few kilobytes instead
@@ -71,7 +79,7 @@ def materialized_cube(spark: SparkSession, trips: DataFrame) -> DataFrame:
     trip_cube(trips).write.parquet(path)
     # The cube holds one row per calendar hour, weekday, company and flag, so
     # its size does not grow with the trips; keeping it in memory is safe.
-    return spark.read.parquet(path).cache()
+    return spark.read.parquet(path).cache(), path
 
 
 def publish_all(folder: OutputFolder, parts: Mapping[str, Callable[[str, bool], None]]) -> None:
@@ -109,13 +117,14 @@ def run_hail_reports(spark: SparkSession, trips_path: str, out_root: str,
     """
     folder = OutputFolder(spark, out_root, replace)
     trips = enrich_trips(read_hail_trips(spark, trips_path))
-    cube = materialized_cube(spark, trips)
+    cube, cube_path = materialized_cube(spark, trips)
     if show_shape:
         print_dataset_shape(trips, cube)
     frames = {name: report(cube) for name, report in reports.items()}
     publish_all(folder, {name: (lambda path, rep, df=df: write_report_csv(df, path, rep))
                          for name, df in frames.items()})
     folder.finish()
+    drop_scratch_table(spark, cube, cube_path)
     return written_rows(spark, folder.root, list(frames), header=True)
 
 
