@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--strict", action="store_true", help="fail on the first rejected bike line")
     parser.add_argument("--single-file", action="store_true",
                         help="write the sorted clean bike text as one file (one writing task)")
-    parser.add_argument("--max-rows", type=int, default=5000, help="rows per written trip file")
+    parser.add_argument("--max-rows", type=int, default=1_000_000, help="largest number of rows per written trip file")
     parser.add_argument("--first", default="2019-02")
     parser.add_argument("--last", default="2022-06")
     args = parser.parse_args(argv)

@@ -53,7 +53,12 @@ def write_bike_clean_text(text: DataFrame, path: str, replace: bool = False,
     ordered.write.mode(_mode(replace)).text(path)
 
 
-def write_trips_parquet(df: DataFrame, path: str, max_rows: int = 5000,
+# Default row cap per written trip file: large enough to avoid a flood of small
+# files, small enough to keep files around a hundred megabytes.
+DEFAULT_MAX_ROWS = 1_000_000
+
+
+def write_trips_parquet(df: DataFrame, path: str, max_rows: int = DEFAULT_MAX_ROWS,
                         partition_by: Sequence[str] = ("year", "month"),
                         replace: bool = False) -> None:
     """Partitioned Parquet with at most ``max_rows`` rows per file.
