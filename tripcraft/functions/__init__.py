@@ -17,6 +17,7 @@ from tripcraft.functions.change import (
     pct_change,
     previous,
 )
+from tripcraft.functions.text import split_fields
 from tripcraft.functions.labels import (
     COMPANY_BY_LICENCE,
     FEE_COLUMNS,
@@ -28,6 +29,6 @@ from tripcraft.functions.labels import (
 __all__ = [
     "COMPANY_BY_LICENCE", "DAYS_BY_YEAR", "DAYS_IN_MONTH", "FEE_COLUMNS", "MONTHS_BY_YEAR",
     "WEEKS_BY_YEAR", "by_year", "calendar_columns", "company_label", "epoch_seconds",
-    "hour_band", "month_text", "parse_wallclock", "pct_change", "previous", "seconds_between", "total_fee",
-    "trip_minutes",
+    "hour_band", "month_text", "parse_wallclock", "pct_change", "previous", "seconds_between",
+    "split_fields", "total_fee", "trip_minutes",
 ]
