@@ -145,12 +145,6 @@ def clean_text(classified: DataFrame) -> Column:
     return F.concat(F.concat_ws(",", *[F.coalesce(F.col(p), F.lit("")) for p in parts]), F.lit("\t"))
 
 
-def bike_line_counts(classified: DataFrame) -> DataFrame:
-    """Kept and rejected line counts by reason, as one row per outcome."""
-    outcome = F.coalesce(F.col("reason"), F.lit("kept"))
-    return classified.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("lines"))
-
-
 # The same results as DuckDB SQL for the tests (over the bike_lines view): every line with its reason.
 BIKE_CLASSIFIED_SQL = r"""
 WITH s AS (
