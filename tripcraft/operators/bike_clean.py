@@ -52,6 +52,30 @@ def bike_is_header(fields: Column) -> Column:
     return ((n == 15) & first.contains("duration")) | ((n == 13) & first.contains("ride"))
 
 
+def _layout_texts(fields: Column, positions: tuple[int, ...], quoted_times: bool) -> dict[str, Column]:
+    start, end = F.get(fields, positions[0]), F.get(fields, positions[1])
+    if quoted_times:
+        start, end = F.substring(start, 2, 19), F.substring(end, 2, 19)
+        end_cut = end
+    else:
+        end_cut = F.substring(end, 1, 19)
+    texts = {"start_text": start, "end_text": end, "end_cut": end_cut}
+    texts.update({f"{name}_text": F.get(fields, i) for name, i in zip(COORDINATES, positions[2:])})
+    return texts
+
+
+def bike_parse_13(fields: Column) -> dict[str, Column]:
+    """Source texts of a 13-field line: the start time as written, the end time as
+    written and cut to its first 19 characters (``end_cut``), and the coordinates."""
+    return _layout_texts(fields, LAYOUT_13, quoted_times=False)
+
+
+def bike_parse_15(fields: Column) -> dict[str, Column]:
+    """Source texts of a 15-field line: both times are the 19 characters after the
+    opening quote (dropping the fraction), and the coordinates."""
+    return _layout_texts(fields, LAYOUT_15, quoted_times=True)
+
+
 def bike_positive_duration(started_at: Column, ended_at: Column) -> Column:
     """The trip lasts at least one whole second."""
     return ended_at > started_at
@@ -86,19 +110,10 @@ def classify_bike_lines(lines: DataFrame) -> DataFrame:
     f = F.col("fields")
     n = F.size(f)
     is13, is15 = n == 13, n == 15
-
-    def pick(i13: int, i15: int) -> Column:
-        return F.when(is13, F.get(f, i13)).when(is15, F.get(f, i15))
-
-    start_text = F.when(is13, F.get(f, 2)).when(is15, F.substring(F.get(f, 1), 2, 19))
-    end_text = F.when(is13, F.get(f, 3)).when(is15, F.substring(F.get(f, 2), 2, 19))
-    end_cut = F.when(is13, F.substring(F.get(f, 3), 1, 19)).otherwise(end_text)
-    coords = {name: pick(a, b) for name, a, b in zip(
-        COORDINATES, LAYOUT_13[2:], LAYOUT_15[2:])}
-    texts = parsed.select(
-        "value", "source_file", "fields", start_text.alias("start_text"),
-        end_text.alias("end_text"), end_cut.alias("end_cut"),
-        *[c.alias(f"{k}_text") for k, c in coords.items()], bike_layout(f).alias("layout"))
+    p13, p15 = bike_parse_13(f), bike_parse_15(f)
+    text = {name: F.when(is13, p13[name]).when(is15, p15[name]) for name in p13}
+    texts = parsed.select("value", "source_file", "fields", *[c.alias(name) for name, c in text.items()],
+                          bike_layout(f).alias("layout"))
     # Parse each time once per line; the one-element explode keeps the parsed
     # values from being re-derived inside the filters that test them.
     times = F.struct(parse_wallclock(F.col("start_text")).alias("started_at"),
