@@ -1,6 +1,6 @@
 """Command line: run one of the batch jobs.
 
-    spark-submit -m tripcraft reports --trips hdfs:///trips --out hdfs:///reports/run1
+    python -m tripcraft reports --trips hdfs:///trips --out hdfs:///reports/run1
     python -m tripcraft bike-clean --lines '/data/bike/*.csv' --csv --out /data/bike_clean [--single-file]
     python -m tripcraft bike-counts --clean-text /data/bike_clean/clean_text --out /data/bike_counts
     python -m tripcraft partitioned-write --trips /data/trips --out /data/trips_by_month --max-rows 500000
