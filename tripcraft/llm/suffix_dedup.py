@@ -29,7 +29,9 @@ from tripcraft.llm.suffix_sort import sort_windows
 from tripcraft.llm.text import pack_columns, rolling_hashes, span_hashes, text_chunks, unpack_columns
 
 ANCHOR = 20
-GROUP_BYTES = 4 << 20
+#: Text in one group of documents, and text whose anchors are compared together.
+GROUP_BYTES = 3 << 19
+BLOCK_BYTES = 4 << 20
 #: An anchor's place within its group's text is kept in so many bits, which bounds a text to 256 MB.
 PLACE = np.uint64((1 << 28) - 1)
 ID = np.int64
@@ -121,7 +123,7 @@ def _settled(content: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return out
 
 
-def find_repeats(docs: DataFrame, length: int, groups: int) -> DataFrame:
+def find_repeats(docs: DataFrame, length: int, blocks: int) -> DataFrame:
     """``home`` and ``cuts``: packed ranges of windows that a smaller document has, for each group.
 
     ``docs`` has ``home``, ``doc_id`` and ``text``.
@@ -129,7 +131,7 @@ def find_repeats(docs: DataFrame, length: int, groups: int) -> DataFrame:
     def anchors(key: tuple, table: pa.Table) -> pa.Table:
         _, data, offsets, _ = _laid_out(table)
         keys = np.unique(_short(_anchored_runs(data, offsets, length)[0]))
-        parts = [(k, pack_columns(keys[own])) for k, own in enumerate(_by_block(keys, groups)) if len(own)]
+        parts = [(k, pack_columns(keys[own])) for k, own in enumerate(_by_block(keys, blocks)) if len(own)]
         return pa.table({"block": pa.array([k for k, _ in parts], pa.int32()),
                          "home": pa.array([key[0].as_py()] * len(parts), pa.int64()),
                          "anchors": pa.array([v for _, v in parts], pa.binary())})
@@ -155,9 +157,9 @@ def find_repeats(docs: DataFrame, length: int, groups: int) -> DataFrame:
         stop = last + length
         done = _settled(span_hashes(data, first, stop), ids[row])
         home = key[0].as_py()
-        out = [(home % groups, None, pack_columns(first[done].astype(np.uint32), last[done].astype(np.uint32)))]
+        out = [(home % blocks, None, pack_columns(first[done].astype(np.uint32), last[done].astype(np.uint32)))]
         open_runs = np.flatnonzero(~done)
-        for block, own in enumerate(_by_block(_short(keys[open_runs]), groups)):
+        for block, own in enumerate(_by_block(_short(keys[open_runs]), blocks)):
             if len(own):
                 own = open_runs[own]
                 size = stop[own] - first[own]
@@ -248,7 +250,7 @@ def cut_repeats(docs: DataFrame, length: int = 50, text: str = "text") -> DataFr
         return table
 
     out = StructType([*docs.schema.fields, *added.fields])
-    found = find_repeats(spread.select("doc_id", "text", "home"), length, groups)
+    found = find_repeats(spread.select("doc_id", "text", "home"), length, int(-(-size // BLOCK_BYTES)) or 1)
     done = spread.groupBy("home").cogroup(found.groupBy("home")).applyInArrow(cut, out)
     return done if text == "text" else done.withColumnRenamed("text", text)
 
