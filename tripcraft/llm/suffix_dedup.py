@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripcraft.llm.suffix_sort import sort_windows
-from tripcraft.llm.text import pack_columns, rolling_hashes, span_hashes, text_chunks, unpack_columns
+from tripcraft.llm.text import mixed, pack_columns, rolling_hashes, span_hashes, text_chunks, unpack_columns
 
 ANCHOR = 20
 #: Text in one group of documents, and text whose anchors are compared together.
@@ -76,7 +76,8 @@ def _anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[
     ends = new | ~inside
     stops = np.append(np.flatnonzero(ends), n)
     last = stops[np.searchsorted(stops, first, "right")] - 1
-    return hashes[place[first]], first, last, np.searchsorted(offsets, first, "right") - 1
+    # Anchors have the smallest hashes; mixed again, they spread over all numbers.
+    return mixed(hashes[place[first]]), first, last, np.searchsorted(offsets, first, "right") - 1
 
 
 def _several(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
