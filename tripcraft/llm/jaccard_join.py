@@ -4,8 +4,9 @@ The documents by n-grams incidence matrix is multiplied with its transpose in
 blocks of n-grams. A document enters only the part of its set that any partner
 must share something of; its size gives the length of that part. With the most
 frequent n-grams placed last, a passage that many documents quote stays out of it.
-The counts of all blocks are added up, pairs that can no longer reach the overlap
-which their sizes ask for are dropped, and the rest is compared exactly.
+The counts of all blocks are added up. With what the smaller remainder of the two
+sets could add at most, pairs that stay under the overlap which their sizes ask for
+are dropped, and the rest is compared exactly.
 
 N-grams are 64-bit hashes. Documents with equal sets are linked through their hash
 alone and take part once for each task.
@@ -34,12 +35,13 @@ from tripcraft.llm.text import (
 )
 
 #: Columns of the matrix for which all pairs are counted; longer ones are linked along a chain
-#: first and compared in full only between documents that this leaves apart.
+#: and with their smallest set first and compared in full only between documents that this leaves apart.
 LONG_COLUMN = 32
-FREQUENT = np.uint64(1)
 #: At most so many frequent n-grams are told to the tasks. They shape the speed, not the result.
 MOST_FREQUENT = 500_000
 BLOCK_ENTRIES = 2_000_000
+#: N-grams with hashes below this always take part, so that their number is known for each document.
+COMMON_PART = np.uint64(2**61)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int, frequent: np.ndarray
@@ -124,11 +126,16 @@ def _incidence(docs: DataFrame, width: int, percent: int, frequent: np.ndarray,
                 if sizes[i] and digest not in seen:
                     seen.add(digest)
                     new[i] = True
-            part = np.where(new, sizes - _needed(sizes, percent) + 1, 0)
+            below = np.concatenate([[0], np.cumsum(keys < COMMON_PART)])
+            below = below[at[1:]] - below[at[:-1]]
+            often = np.concatenate([[0], np.cumsum(keys >> np.uint64(63), dtype=np.int64)])
+            often = often[at[1:]] - often[at[:-1]]
+            part = np.where(new, np.maximum(below, sizes - _needed(sizes, percent) + 1), 0)
             place = np.arange(part.sum()) + np.repeat(at[:-1] - np.cumsum(part) + part, part)
             keys = keys[place]
             held.append((keys << np.uint64(1) | keys >> np.uint64(63),
-                         np.repeat(rows.column("doc_id").to_numpy(), part), np.repeat(sizes, part).astype(np.int32)))
+                         np.repeat(rows.column("doc_id").to_numpy(), part), np.repeat(sizes, part).astype(np.int32),
+                         np.repeat(sizes - below, part).astype(np.int32), np.repeat(often, part).astype(np.int32)))
             size += len(keys)
             if size > BLOCK_ENTRIES:
                 yield packed(held)
@@ -137,10 +144,10 @@ def _incidence(docs: DataFrame, width: int, percent: int, frequent: np.ndarray,
             yield packed(held)
 
     def packed(held: list) -> pa.RecordBatch:
-        keys, ids, sizes = (np.concatenate(x) for x in zip(*held))
+        keys, *rest = (np.concatenate(x) for x in zip(*held))
         order = np.argsort(keys)
         cuts = np.searchsorted(keys[order], np.array([(k << 64) // blocks for k in range(1, blocks)], np.uint64))
-        found = [(k, pack_columns(keys[own], ids[own], sizes[own]))
+        found = [(k, pack_columns(keys[own], *(x[own] for x in rest)))
                  for k, own in enumerate(np.split(order, cuts)) if len(own)]
         return pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.int32()),
                                            pa.array([v for _, v in found], pa.binary())], ["block", "entries"])
@@ -152,15 +159,18 @@ def _overlaps(table: pa.Table, percent: int) -> pa.Table:
     """Pairs of documents in a block with how many n-grams they share there.
 
     ``shared`` is 0 for pairs that must be compared whatever their count, and -1 for
-    the entries of long columns: ``a`` is then the n-gram and ``b`` a document.
+    the entries of long columns: ``a`` is then the n-gram, odd if it is frequent, ``b`` a
+    document and ``rest`` how many frequent n-grams it has.
     """
-    keys, ids, sizes = unpack_columns((x.as_py() for x in table["entries"]), np.uint64, np.int64, np.int32)
+    keys, ids, sizes, rest, often = unpack_columns(
+        (x.as_py() for x in table["entries"]), np.uint64, np.int64, *(np.int32,) * 3)
     order = np.argsort(keys)
     same = np.zeros(len(keys) + 1, bool)
     same[1:-1] = keys[order][1:] == keys[order][:-1]
     order = order[same[:-1] | same[1:]]
     order = order[np.lexsort((ids[order], sizes[order], keys[order]))]
-    keys, ids, sizes = keys[order], ids[order], sizes[order].astype(np.int64)
+    keys, ids, sizes, rest = keys[order], ids[order], sizes[order].astype(np.int64), rest[order].astype(np.int64)
+    often = often[order]
     _, column, length = np.unique(keys, return_inverse=True, return_counts=True)
     long = length[column] > LONG_COLUMN if len(keys) else np.zeros(0, bool)
     left, right = [], []
@@ -170,6 +180,12 @@ def _overlaps(table: pa.Table, percent: int) -> pa.Table:
         i = i[fits & (~long[i] | (gap < 3))]
         left.append(i)
         right.append(i + gap)
+    # In a long column, the smallest set is the one that fits most others.
+    rows = np.flatnonzero(long)
+    smallest = np.searchsorted(column, column[rows], "left")
+    fits = (rows > smallest + 2) & (100 * sizes[smallest] >= percent * sizes[rows])
+    left.append(smallest[fits])
+    right.append(rows[fits])
     i, j = np.concatenate(left), np.concatenate(right)
     swap = ids[i] > ids[j]
     i, j = np.where(swap, j, i), np.where(swap, i, j)
@@ -185,8 +201,8 @@ def _overlaps(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": np.concatenate([ids[i], keys[long].view(np.int64)]),
                      "b": np.concatenate([ids[j], ids[long]]),
                      "shared": np.concatenate([shared, np.full(long.sum(), -1)]),
-                     "size_a": np.concatenate([sizes[i], sizes[long]]),
-                     "size_b": np.concatenate([sizes[j], sizes[long]])})
+                     "sizes": np.concatenate([sizes[i] + sizes[j], sizes[long]]),
+                     "rest": np.concatenate([np.minimum(rest[i], rest[j]), often[long]])})
 
 
 def _linked(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -234,12 +250,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, text: st
     blocks = max(1, -(-int(entries) // BLOCK_ENTRIES))
 
     counted = stored(_incidence(docs, width, percent, frequent, blocks).groupBy("block").applyInArrow(
-        lambda t: _overlaps(t, percent), "a long, b long, shared long, size_a long, size_b long"), "overlaps")
-    a, b = F.col("size_a"), F.col("size_b")
-    rest = F.greatest(F.ceil(a * percent / 100), F.ceil(b * percent / 100)) - 1
-    pairs = counted.where("shared >= 0").groupBy("a", "b", "size_a", "size_b").agg(
+        lambda t: _overlaps(t, percent), "a long, b long, shared long, sizes long, rest long"), "overlaps")
+    pairs = counted.where("shared >= 0").groupBy("a", "b", "sizes", "rest").agg(
         F.sum("shared").alias("shared"), F.min("shared").alias("least")) \
-        .where((F.col("least") == 0) | ((F.col("shared") + rest) * (100 + percent) >= percent * (a + b)))
+        .where((F.col("least") == 0) | ((F.col("shared") + F.col("rest")) * (100 + percent) >= percent * F.col("sizes")))
     links = _linked(docs, pairs.select("a", "b"), width, percent)
     equal = sets.where("n > 0").groupBy("one", "two").agg(F.min("doc_id").alias("twin"))
     twins = sets.join(equal, ["one", "two"]).where("doc_id != twin").select(
@@ -247,14 +261,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, text: st
     links = links.unionAll(twins)
     found = stored(connected_components(links), "components")
 
-    long = counted.where("shared = -1").select(F.col("a").alias("gram"), F.col("b").alias("node"), "size_a") \
+    long = counted.where("shared = -1").select(F.col("a").alias("gram"), F.col("b").alias("node"), "sizes", "rest") \
         .join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = long.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low != high").select("gram")
     long = stored(long.join(apart, "gram"), "long-columns")
+    # Documents that enter with a frequent n-gram have all their other ones in the matrix. Pairs that
+    # share one of those were counted above; the others can share no more than their frequent ones.
     x, y = long.alias("x"), long.alias("y")
+    reach = (F.col("x.gram") % 2 == 0) | (F.least("x.rest", "y.rest") * (100 + percent)
+                                          >= percent * (F.col("x.sizes") + F.col("y.sizes")))
     across = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") < F.col("y.component"))
-                    & _sizes_fit(F.col("x.size_a"), F.col("y.size_a"), percent)) \
+                    & _sizes_fit(F.col("x.sizes"), F.col("y.sizes"), percent) & reach) \
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     more = _linked(docs, across, width, percent)
     if not more.isEmpty():
