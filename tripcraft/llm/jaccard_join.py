@@ -96,21 +96,61 @@ def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
 
 
 def _measured(docs: DataFrame, width: int) -> DataFrame:
-    """Size and digests of each set, and n-grams that several texts of a chunk share, as rows with a count."""
+    """Size and digests of each set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_chunks(batches):
             keys, at = shingle_sets(data, offsets, width, np.zeros(0, np.uint64))
-            grams, counts = np.unique(keys, return_counts=True)
-            grams, counts = grams[counts > 2], counts[counts > 2]
-            none = lambda n: pa.nulls(n, pa.int64())
-            one, two = map(pa.array, _digests(keys, at))
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(at)), one, two,
-                                              none(len(rows))], ["doc_id", "n", "one", "two", "gram"])
             yield pa.RecordBatch.from_arrays(
-                [none(len(grams)), pa.array(counts.astype(np.int64)), none(len(grams)), none(len(grams)),
-                 pa.array(grams.view(np.int64))], ["doc_id", "n", "one", "two", "gram"])
+                [rows.column("doc_id"), pa.array(np.diff(at)), *map(pa.array, _digests(keys, at))],
+                ["doc_id", "n", "one", "two"])
+
+    return docs.mapInArrow(run, "doc_id long, n long, one long, two long")
+
 
-    return docs.mapInArrow(run, "doc_id long, n long, one long, two long, gram long")
+def _in_blocks(keys: np.ndarray, rest: list[np.ndarray], blocks: int) -> pa.RecordBatch:
+    """Packed entries of each block, which holds one range of ``keys``."""
+    order = np.argsort(keys)
+    cuts = np.searchsorted(keys[order], np.array([(k << 64) // blocks for k in range(1, blocks)], np.uint64))
+    found = [(k, pack_columns(keys[own], *(x[own] for x in rest)))
+             for k, own in enumerate(np.split(order, cuts)) if len(own)]
+    return pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.int32()),
+                                       pa.array([v for _, v in found], pa.binary())], ["block", "entries"])
+
+
+def _frequent(docs: DataFrame, width: int, percent: int, blocks: int) -> np.ndarray:
+    """N-grams that would make long columns, the most frequent ones if they are too many to send around."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for _, data, offsets in text_chunks(batches):
+            keys, at = shingle_sets(data, offsets, width, np.zeros(0, np.uint64))
+            sizes = np.diff(at)
+            part = np.where(sizes > 0, sizes - _needed(sizes, percent) + 1, 0)
+            part = keys[np.arange(part.sum()) + np.repeat(at[:-1] - np.cumsum(part) + part, part)]
+            # Outside the part that takes part now, those that several texts here have may come in later.
+            grams, counts = np.unique(keys, return_counts=True)
+            held += [part, np.repeat(grams[counts > 2], counts[counts > 2])]
+            size += len(part)
+            if size > BLOCK_ENTRIES:
+                yield packed(held)
+                held, size = [], 0
+        if size:
+            yield packed(held)
+
+    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
+        keys, counts = np.unique(np.concatenate(held), return_counts=True)
+        return _in_blocks(keys << np.uint64(1), [counts.astype(np.int32)], blocks)
+
+    def count(table: pa.Table) -> pa.Table:
+        keys, counts = unpack_columns((x.as_py() for x in table["entries"]), np.uint64, np.int32)
+        order = np.argsort(keys)
+        at = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+        total = np.add.reduceat(counts[order].astype(np.int64), at)
+        often = total > LONG_COLUMN
+        return pa.table({"gram": (keys[order[at[often]]] >> np.uint64(1)).view(np.int64), "n": total[often]})
+
+    found = docs.mapInArrow(run, "block int, entries binary").groupBy("block").applyInArrow(count, "gram long, n long")
+    grams = found.orderBy(F.desc("n"), "gram").limit(MOST_FREQUENT).select("gram").toPandas()["gram"]
+    return np.sort(grams.to_numpy(np.int64).view(np.uint64))
 
 
 def _incidence(docs: DataFrame, width: int, percent: int, frequent: np.ndarray, blocks: int) -> DataFrame:
@@ -145,12 +185,7 @@ def _incidence(docs: DataFrame, width: int, percent: int, frequent: np.ndarray,
 
     def packed(held: list) -> pa.RecordBatch:
         keys, *rest = (np.concatenate(x) for x in zip(*held))
-        order = np.argsort(keys)
-        cuts = np.searchsorted(keys[order], np.array([(k << 64) // blocks for k in range(1, blocks)], np.uint64))
-        found = [(k, pack_columns(keys[own], *(x[own] for x in rest)))
-                 for k, own in enumerate(np.split(order, cuts)) if len(own)]
-        return pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.int32()),
-                                           pa.array([v for _, v in found], pa.binary())], ["block", "entries"])
+        return _in_blocks(keys, rest, blocks)
 
     return docs.mapInArrow(run, "block int, entries binary")
 
@@ -241,13 +276,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, text: st
     ``doc_id`` must be an integer without repeats; other columns are not read.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
-    measured = stored(_measured(docs, width), "set-sizes")
-    sets = measured.where("gram is null").select("doc_id", "n", "one", "two")
-    often = measured.where("gram is not null").groupBy("gram").agg(F.sum("n").alias("n")).where("n >= 16") \
-        .orderBy(F.desc("n"), "gram").limit(MOST_FREQUENT).select("gram").toPandas()["gram"]
-    frequent = np.sort(often.to_numpy(np.int64).view(np.uint64))
+    sets = stored(_measured(docs, width), "set-sizes")
     entries = sets.agg(F.sum(F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)).first()[0] or 0
     blocks = max(1, -(-int(entries) // BLOCK_ENTRIES))
+    frequent = _frequent(docs, width, percent, blocks)
 
     counted = stored(_incidence(docs, width, percent, frequent, blocks).groupBy("block").applyInArrow(
         lambda t: _overlaps(t, percent), "a long, b long, shared long, sizes long, rest long"), "overlaps")
