@@ -36,7 +36,7 @@ from tripcraft.llm.text import (
 
 #: Columns of the matrix for which all pairs are counted; longer ones are linked along a chain
 #: and with their smallest set first and compared in full only between documents that this leaves apart.
-LONG_COLUMN = 32
+LONG_COLUMN = 64
 #: At most so many frequent n-grams are told to the tasks. They shape the speed, not the result.
 MOST_FREQUENT = 500_000
 BLOCK_ENTRIES = 2_000_000
@@ -205,7 +205,7 @@ def _overlaps(table: pa.Table, percent: int) -> pa.Table:
     order = order[same[:-1] | same[1:]]
     order = order[np.lexsort((ids[order], sizes[order], keys[order]))]
     keys, ids, sizes, rest = keys[order], ids[order], sizes[order].astype(np.int64), rest[order].astype(np.int64)
-    often = often[order]
+    often = often[order].astype(np.int64)
     _, column, length = np.unique(keys, return_inverse=True, return_counts=True)
     long = length[column] > LONG_COLUMN if len(keys) else np.zeros(0, bool)
     left, right = [], []
@@ -222,6 +222,10 @@ def _overlaps(table: pa.Table, percent: int) -> pa.Table:
     left.append(smallest[fits])
     right.append(rows[fits])
     i, j = np.concatenate(left), np.concatenate(right)
+    # Pairs that also share a less frequent n-gram are counted in its column.
+    hopeless = long[i] & (keys[i] & np.uint64(1) > 0) & (
+        (100 + percent) * np.minimum(often[i], often[j]) < percent * (sizes[i] + sizes[j]))
+    i, j = i[~hopeless], j[~hopeless]
     swap = ids[i] > ids[j]
     i, j = np.where(swap, j, i), np.where(swap, i, j)
     order = np.lexsort((ids[j], ids[i]))
@@ -286,7 +290,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, text: st
     pairs = counted.where("shared >= 0").groupBy("a", "b", "sizes", "rest").agg(
         F.sum("shared").alias("shared"), F.min("shared").alias("least")) \
         .where((F.col("least") == 0) | ((F.col("shared") + F.col("rest")) * (100 + percent) >= percent * F.col("sizes")))
-    links = _linked(docs, pairs.select("a", "b"), width, percent)
+    # One partner for each document first: most groups hang together through these, and pairs
+    # within a group need no comparison.
+    pairs = stored(pairs.select("a", "b"), "pairs")
+    links = _linked(docs, pairs.groupBy("b").agg(F.min("a").alias("a")), width, percent)
     equal = sets.where("n > 0").groupBy("one", "two").agg(F.min("doc_id").alias("twin"))
     twins = sets.join(equal, ["one", "two"]).where("doc_id != twin").select(
         F.col("doc_id").alias("a"), F.col("twin").alias("b"))
@@ -305,8 +312,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, text: st
                                           >= percent * (F.col("x.sizes") + F.col("y.sizes")))
     across = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") < F.col("y.component"))
                     & _sizes_fit(F.col("x.sizes"), F.col("y.sizes"), percent) & reach) \
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    more = _linked(docs, across, width, percent)
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    side = lambda key: found.select(F.col("node").alias(key), F.col("component").alias(f"group_{key}"))
+    open_pairs = pairs.join(side("a"), "a", "left").join(side("b"), "b", "left") \
+        .where("coalesce(group_a, a) != coalesce(group_b, b)").select("a", "b")
+    more = _linked(docs, across.unionAll(open_pairs).distinct(), width, percent)
     if not more.isEmpty():
         found = stored(connected_components(links.unionAll(more)), "components")
     return sets.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
