@@ -29,7 +29,7 @@ def _brute_force(folder, steps=None, damping=0.85):
     return dict(zip(nodes, r))
 
 
-def test_pagerank_dense_matches_power_iteration(spark, data_root):
+def test_pagerank_matches_dense_iteration(spark, data_root):
     folder = f"{data_root}/sf0.01"
     expected = _brute_force(folder)
     got = {r.location_id: r.rank for r in models.zone_flow_pagerank(spark, folder).collect()}
@@ -39,15 +39,11 @@ def test_pagerank_dense_matches_power_iteration(spark, data_root):
         assert abs(got[zone] - rank) <= 1e-6 * rank
 
 
-def test_pagerank_distributed_steps(spark, data_root):
+def test_pagerank_without_trips_is_even(spark, data_root):
     folder = f"{data_root}/sf0.001"
-    trips = read_hail_trips(spark, f"{folder}/hail_trips.parquet")
-    zones = read_taxi_zones(spark, f"{folder}/taxi_zones.parquet")
-    got = {r.location_id: r.rank for r in zone_pagerank(
-        trips, zones, dense_limit=0, tolerance=0.0, max_iterations=4).collect()}
-    expected = _brute_force(folder, steps=4)
-    for zone, rank in expected.items():
-        assert abs(got[zone] - rank) <= 1e-9
+    trips = read_hail_trips(spark, f"{folder}/hail_trips.parquet").where("false")
+    ranks = zone_pagerank(trips, read_taxi_zones(spark, f"{folder}/taxi_zones.parquet"), tolerance=0.1).collect()
+    assert len(ranks) == 265 and all(abs(r.rank - 1 / 265) < 1e-12 for r in ranks)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01"])

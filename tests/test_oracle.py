@@ -49,6 +49,9 @@ CASES = {
     "duration_yearly": (hail.duration_yearly, duration.DURATION_YEARLY_SQL),
     "duration_monthly_yoy": (hail.duration_monthly_yoy, duration.DURATION_MONTHLY_YOY_SQL),
     "duration_monthly_range": (hail.duration_monthly_range, duration.DURATION_MONTHLY_RANGE_SQL),
+    "wav_service_monthly": (hail.wav_service_monthly, trip_mix.WAV_SERVICE_MONTHLY_SQL),
+    "shared_match_rate_monthly": (hail.shared_match_rate_monthly, trip_mix.SHARED_MATCH_RATE_MONTHLY_SQL),
+    "driver_pay_share_monthly": (hail.driver_pay_share_monthly, trip_mix.DRIVER_PAY_SHARE_MONTHLY_SQL),
     "bike_clean_trips": (bike.bike_clean_trips, bike_clean.BIKE_CLEAN_TRIPS_SQL),
     "bike_rejected_lines": (bike.bike_rejected_lines, bike_clean.BIKE_REJECTED_LINES_SQL),
     "bike_clean_text_roundtrip": (bike.bike_clean_text_roundtrip, bike_clean.BIKE_CLEAN_TEXT_ROUNDTRIP_SQL),

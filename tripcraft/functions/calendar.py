@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 
 # A date-time written exactly as yyyy-MM-dd HH:mm:ss, nothing before or after.
-WALLCLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+WALLCLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
+SECONDS_TO_1970 = 62_135_596_800
 
 
 def epoch_seconds(ts: Column) -> Column:
-    """Whole seconds since 1970-01-01 00:00:00 of a wall-clock time (fraction cut off)."""
-    return (ts - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).cast("long")
+    """Whole seconds since 1970-01-01 00:00:00 of a wall-clock time, rounded down."""
+    # Counted from year 1, so that cutting off the fraction rounds earlier times down too.
+    return (ts - F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")).cast("long") - SECONDS_TO_1970
 
 
 def wallclock_as_instant(ts: Column) -> Column:

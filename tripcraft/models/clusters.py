@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 
 def bike_start_clusters(trips: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
-    """One row per area: its id, centre and the number of trips starting there."""
-    points = trips.where(F.col("start_lat").isNotNull() & F.col("start_lng").isNotNull()
-                         & ~F.isnan("start_lat") & ~F.isnan("start_lng"))
+    """One row per area: its id, centre and the number of trips starting there.
+
+    Starts without coordinates, or with ones that no place on earth has, are left out.
+    """
+    points = trips.where(F.col("start_lat").between(-90, 90) & F.col("start_lng").between(-180, 180))
     vectors = VectorAssembler(inputCols=["start_lat", "start_lng"], outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
     centres = model.clusterCenters()

@@ -39,6 +39,8 @@ LAYOUT_13 = (2, 3, 8, 9, 10, 11)
 LAYOUT_15 = (1, 2, 5, 6, 9, 10)
 COORDINATES = ("start_lat", "start_lng", "end_lat", "end_lng")
 
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
 
 def bike_layout(fields: Column) -> Column:
     """13 or 15 for the two known layouts, null for any other field count."""
@@ -121,7 +123,7 @@ def classify_bike_lines(lines: DataFrame) -> DataFrame:
     staged = texts.select("*", F.explode(F.array(times)).alias("t")).select(
         "value", "source_file", "fields", "start_text", "end_text",
         *[f"{k}_text" for k in COORDINATES], "t.started_at", "t.ended_at",
-        *[F.col(f"{k}_text").try_cast("double").alias(k) for k in COORDINATES], "layout")
+        *[_number(F.col(f"{k}_text")).alias(k) for k in COORDINATES], "layout")
     reason = (F.when(F.col("layout").isNull(), F.lit(FIELD_COUNT))
               .when(bike_is_header(F.col("fields")), F.lit(HEADER))
               .when(F.col("started_at").isNull() | F.col("ended_at").isNull(), F.lit(BAD_TIMESTAMP))
@@ -129,6 +131,11 @@ def classify_bike_lines(lines: DataFrame) -> DataFrame:
     return staged.withColumn("reason", reason).drop("layout")
 
 
+def _number(text: Column) -> Column:
+    """A decimal number, else null; a plain cast would also take '1d', '40.7f' and 'NaN'."""
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+
+
 def _fail_on_reject() -> Column:
     message = F.concat(F.lit("rejected bike line ("), F.col("reason"), F.lit("): "), F.col("value"))
     return F.when(F.col("reason").isNull(), F.lit(True)).otherwise(

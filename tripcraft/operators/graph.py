@@ -1,23 +1,22 @@
 """Zone importance: PageRank over the network of trips between zones.
 
-The trips are reduced in Spark to one weighted edge per (pickup zone,
-dropoff zone) pair; that edge list is bounded by zones squared however many
-trips there are. With a zone lookup under ``DENSE_LIMIT`` nodes (checked by
-counting it), the fixed point is solved exactly as one linear system in a
-single task. Larger graphs use distributed power iteration with the
-lineage cut by reliable checkpoints.
+The trips are reduced to one weighted edge per (pickup zone, dropoff zone) pair.
+Ranks then flow along the edges step by step. The rank of zones without departures
+is spread evenly, which the final division by the total does for all steps at once.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripcraft.session import checkpoint_root
+
 DAMPING = 0.85
-# Largest node count solved densely in one task (its matrix is nodes^2 doubles).
-DENSE_LIMIT = 3000
+# Steps between checkpoints, which keep the plan short.
+STEPS_PER_PLAN = 8
 
 
 def zone_edges(trips: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -29,57 +28,25 @@ def zone_edges(trips: DataFrame, nodes: DataFrame) -> DataFrame:
             .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
 
 
-def _solve_dense(nodes: list[int], edges: pd.DataFrame, damping: float) -> pd.DataFrame:
-    order = np.asarray(nodes, dtype=np.int64)
-    n = len(order)
-    weights = np.zeros((n, n))
-    src = np.searchsorted(order, edges["src"].to_numpy(dtype=np.int64))
-    dst = np.searchsorted(order, edges["dst"].to_numpy(dtype=np.int64))
-    np.add.at(weights, (src, dst), edges["w"].to_numpy(dtype=float))
-    out = weights.sum(axis=1)
-    dangling = out == 0
-    transition = np.divide(weights, out[:, None], out=np.zeros_like(weights), where=~dangling[:, None])
-    # r = (1 - d) / n + d * (T^T r + (dangling . r) / n)
-    system = np.eye(n) - damping * transition.T - damping * np.outer(np.ones(n), dangling) / n
-    ranks = np.linalg.solve(system, np.full(n, (1 - damping) / n))
-    return pd.DataFrame({"location_id": nodes, "rank": ranks / ranks.sum()})
-
-
 def zone_pagerank(trips: DataFrame, zones: DataFrame, damping: float = DAMPING,
-                  dense_limit: int = DENSE_LIMIT, tolerance: float = 1e-12,
-                  max_iterations: int = 500) -> DataFrame:
-    """PageRank of every zone; ranks sum to 1, dangling zones spread their rank evenly."""
-    nodes = zones.select(F.col("location_id").cast("long").alias("location_id")).distinct()
-    n = nodes.count()
+                  tolerance: float = 1e-9) -> DataFrame:
+    """PageRank of every zone, summing to 1; equal ranks if there are no trips.
+
+    Each step shrinks the error by ``damping``, so ``tolerance`` gives their number.
+    """
+    checkpoint_root(trips.sparkSession)
+    nodes = zones.select(F.col("location_id").cast("long").alias("location_id")).distinct().checkpoint()
+    base = nodes.withColumn("rank", F.lit((1 - damping) / max(1, nodes.count())))
     edges = zone_edges(trips, nodes)
-    if n <= dense_limit:
-        node_list = [r.location_id for r in nodes.orderBy("location_id").collect()]
-
-        def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-            return _solve_dense(node_list, pdf, damping)
-
-        # One group holds the edge list, at most nodes^2 rows by the check above.
-        return (edges.withColumn("g", F.lit(0)).groupBy("g")
-                .applyInPandas(solve, "location_id long, rank double"))
-    return _power_iteration(trips.sparkSession, nodes, edges, n, damping, tolerance, max_iterations)
-
-
-def _power_iteration(spark, nodes, edges, n, damping, tolerance, max_iterations) -> DataFrame:
     out = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    links = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
-    sources = out.select(F.col("src").alias("location_id")).checkpoint()
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    for step in range(max_iterations):
-        dangling = ranks.join(sources, "location_id", "left_anti").agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-        flow = (links.join(ranks.withColumnRenamed("location_id", "src"), "src")
-                .groupBy(F.col("dst").alias("location_id")).agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
-        fresh = (nodes.join(flow, "location_id", "left")
-                 .select("location_id", (F.lit((1 - damping) / n) + damping * (
-                     F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"))).checkpoint()
-        change = fresh.join(ranks.withColumnRenamed("rank", "old"), "location_id").agg(
-            F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks = fresh
-        if change < tolerance:
-            break
-    return ranks
+    links = edges.join(out, "src").select("src", "dst", (damping * F.col("w") / F.col("out_w")).alias("p")).checkpoint()
+    ranks = base
+    for step in range(1, math.ceil(math.log(tolerance) / math.log(damping)) + 1):
+        flow = links.join(ranks, links.src == ranks.location_id).select(
+            F.col("dst").alias("location_id"), (F.col("p") * F.col("rank")).alias("rank"))
+        ranks = base.unionAll(flow).groupBy("location_id").agg(F.sum("rank").alias("rank"))
+        if step % STEPS_PER_PLAN == 0:
+            ranks = ranks.checkpoint()
+    ranks = ranks.checkpoint()
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.select("location_id", (F.col("rank") / F.lit(total)).alias("rank"))

@@ -77,3 +77,48 @@ WITH t AS (
 SELECT year, month, company, count(*) AS trips, count(wait) AS wait_trips, avg(wait) AS avg_wait_seconds,
        max(wait) AS max_wait_seconds, count(board) AS arrival_trips, avg(board) AS avg_board_seconds
 FROM t GROUP BY ALL"""
+
+
+COMPANY_MONTH = ["year", "month", "company"]
+_COMPANY_MONTH_SQL = """SELECT CAST(year(pickup_datetime) AS INTEGER) AS year,
+  CAST(month(pickup_datetime) AS INTEGER) AS month,
+  CASE WHEN hvfhs_license_num = 'HV0003' THEN 'Uber' WHEN hvfhs_license_num = 'HV0005' THEN 'Lyft'
+       ELSE 'Others' END AS company"""
+
+
+def _answered(raw: DataFrame, asked: str, got: str, count: str, share: str) -> DataFrame:
+    """Trips with the flag ``asked``, those of them with ``got`` too, and their share."""
+    wish = F.col(asked) == "Y"
+    return (add_trip_columns(raw).groupBy(*COMPANY_MONTH)
+            .agg(F.count_if(wish).alias("requests"), F.count_if(wish & (F.col(got) == "Y")).alias(count))
+            .withColumn(share, F.try_divide(F.col(count), F.col("requests"))))
+
+
+def wav_service_monthly(raw: DataFrame) -> DataFrame:
+    """Requests for a wheelchair-accessible vehicle and how many got one."""
+    return _answered(raw, "wav_request_flag", "wav_match_flag", "served", "served_share")
+
+
+def shared_match_rate_monthly(raw: DataFrame) -> DataFrame:
+    """Requests for a shared ride and how many were matched with another passenger."""
+    return _answered(raw, "shared_request_flag", "shared_match_flag", "matched", "match_rate")
+
+
+def driver_pay_share_monthly(raw: DataFrame) -> DataFrame:
+    """What drivers get of the passengers' fares, tips aside, over trips that state both."""
+    paid = add_trip_columns(raw.where("driver_pay IS NOT NULL AND base_passenger_fare IS NOT NULL"))
+    return (paid.groupBy(*COMPANY_MONTH)
+            .agg(F.count(F.lit(1)).alias("trips"), F.sum("base_passenger_fare").alias("fare_sum"),
+                 F.sum(F.col("driver_pay") - F.coalesce("tips", F.lit(0.0))).alias("pay_sum"))
+            .withColumn("pay_share", F.try_divide(F.col("pay_sum"), F.col("fare_sum"))))
+
+
+WAV_SERVICE_MONTHLY_SQL = f"""{_COMPANY_MONTH_SQL}, count(*) FILTER (WHERE wav_request_flag = 'Y') AS requests,
+  count(*) FILTER (WHERE wav_request_flag = 'Y' AND wav_match_flag = 'Y') AS served, served / nullif(requests, 0)
+FROM hail_trips GROUP BY ALL"""
+SHARED_MATCH_RATE_MONTHLY_SQL = f"""{_COMPANY_MONTH_SQL}, count(*) FILTER (WHERE shared_request_flag = 'Y') AS requests,
+  count(*) FILTER (WHERE shared_request_flag = 'Y' AND shared_match_flag = 'Y') AS matched, matched / nullif(requests, 0)
+FROM hail_trips GROUP BY ALL"""
+DRIVER_PAY_SHARE_MONTHLY_SQL = f"""{_COMPANY_MONTH_SQL}, count(*) AS trips, sum(base_passenger_fare) AS fare_sum,
+  sum(driver_pay - coalesce(tips, 0)) AS pay_sum, pay_sum / nullif(fare_sum, 0) AS pay_share
+FROM hail_trips WHERE driver_pay IS NOT NULL AND base_passenger_fare IS NOT NULL GROUP BY ALL"""

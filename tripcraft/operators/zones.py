@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcraft.functions import trip_minutes
+from tripcraft.functions import seconds_between
 from tripcraft.operators.lookups import join_lookup
 
 # service_zone values that mark an airport zone.
@@ -103,26 +103,26 @@ def speed_by_hour(trips: DataFrame, zones: DataFrame) -> DataFrame:
     trip's miles per hour, ``flow_mph`` the total miles over the total hours.
     Trips are summed per (hour, zone) first; the borough lookup joins that.
     """
-    minutes = trip_minutes(F.col("pickup_datetime"), F.col("dropoff_datetime"))
+    seconds = seconds_between(F.col("pickup_datetime"), F.col("dropoff_datetime"))
     timed = trips.select(F.hour("pickup_datetime").alias("hour"), "PULocationID", "trip_miles",
-                         minutes.alias("minutes")).where(F.col("minutes") > 0)
+                         seconds.alias("seconds")).where(F.col("seconds") > 0)
     per_zone = timed.groupBy("hour", "PULocationID").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.sum(F.col("trip_miles") / (F.col("minutes") / 60)).alias("mph_sum"),
-        F.sum("trip_miles").alias("miles"), F.sum("minutes").alias("minutes"))
+        F.sum(F.col("trip_miles") / (F.col("seconds") / 3600)).alias("mph_sum"),
+        F.sum("trip_miles").alias("miles"), F.sum("seconds").alias("seconds"))
     boroughs = zones.select(F.col("location_id").alias("PULocationID"), "borough")
     return (join_lookup(per_zone, boroughs, "PULocationID")
             .groupBy("hour", "borough")
             .agg(F.sum("trips").alias("trips"), (F.sum("mph_sum") / F.sum("trips")).alias("avg_mph"),
-                 (F.sum("miles") / F.sum("minutes") * 60).alias("flow_mph")))
+                 (F.sum("miles") / F.sum("seconds") * 3600).alias("flow_mph")))
 
 
 HAIL_SPEED_BY_HOUR_SQL = """
 WITH t AS (
   SELECT CAST(hour(pickup_datetime) AS INTEGER) AS hour, PULocationID, trip_miles,
-         floor((epoch_us(dropoff_datetime) // 1000000 - epoch_us(pickup_datetime) // 1000000) / 60.0) AS minutes
+         epoch_us(dropoff_datetime) // 1000000 - epoch_us(pickup_datetime) // 1000000 AS seconds
   FROM hail_trips)
-SELECT hour, z.borough, count(*) AS trips, avg(trip_miles / (minutes / 60)) AS avg_mph,
-       sum(trip_miles) / sum(minutes) * 60 AS flow_mph
+SELECT hour, z.borough, count(*) AS trips, avg(trip_miles / (seconds / 3600)) AS avg_mph,
+       sum(trip_miles) / sum(seconds) * 3600 AS flow_mph
 FROM t LEFT JOIN taxi_zones z ON z.location_id = t.PULocationID
-WHERE minutes > 0 GROUP BY ALL"""
+WHERE seconds > 0 GROUP BY ALL"""

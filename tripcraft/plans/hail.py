@@ -230,3 +230,18 @@ HAIL_DURATION_RUN_SQL = _report_rows_sql(DURATION_REPORTS)
 HAIL_ALL_REPORTS_RUN_SQL = _report_rows_sql(ALL_REPORTS)
 HAIL_TRIPS_PARTITIONED_WRITE_SQL = (f"WITH trips AS ({ENRICHED_TRIPS_SQL}) "
                                     "SELECT year, month, count(*) AS trips FROM trips GROUP BY ALL")
+
+
+def wav_service_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Wheelchair-accessible requests and the share served, per company and month."""
+    return trip_mix.wav_service_monthly(hail_raw(spark, sf_dir))
+
+
+def shared_match_rate_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Share of shared-ride requests that were matched, per company and month."""
+    return trip_mix.shared_match_rate_monthly(hail_raw(spark, sf_dir))
+
+
+def driver_pay_share_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Drivers' share of passenger fares, per company and month."""
+    return trip_mix.driver_pay_share_monthly(hail_raw(spark, sf_dir))

@@ -118,13 +118,15 @@ def run_hail_reports(spark: SparkSession, trips_path: str, out_root: str,
     folder = OutputFolder(spark, out_root, replace)
     trips = enrich_trips(read_hail_trips(spark, trips_path))
     cube, cube_path = materialized_cube(spark, trips)
-    if show_shape:
-        print_dataset_shape(trips, cube)
-    frames = {name: report(cube) for name, report in reports.items()}
-    publish_all(folder, {name: (lambda path, rep, df=df: write_report_csv(df, path, rep))
-                         for name, df in frames.items()})
-    folder.finish()
-    drop_scratch_table(spark, cube, cube_path)
+    try:
+        if show_shape:
+            print_dataset_shape(trips, cube)
+        frames = {name: report(cube) for name, report in reports.items()}
+        publish_all(folder, {name: (lambda path, rep, df=df: write_report_csv(df, path, rep))
+                             for name, df in frames.items()})
+        folder.finish()
+    finally:
+        drop_scratch_table(spark, cube, cube_path)
     return written_rows(spark, folder.root, list(frames), header=True)
 
 

@@ -154,12 +154,13 @@ def dedup_ingest_stream(spark: SparkSession, landing: str, table: str, checkpoin
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         pickup = F.col("pickup_datetime")
-        fresh = (batch.distinct()
+        batch_rows = fresh = (batch.distinct()
                  .withColumn("pickup_year", F.year(pickup)).withColumn("pickup_month", F.month(pickup))
                  .cache())
         jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(table)
-        if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        # A first write that was interrupted leaves a folder without any partition.
+        parts = jvm.org.apache.hadoop.fs.Path(f"{table}/pickup_year=*")
+        if parts.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(parts):
             # Only the stored partitions of the batch's pickup months can hold an
             # equal row. The months of one batch are a handful, so they are listed
             # and used as a partition filter on the stored table.
@@ -170,6 +171,7 @@ def dedup_ingest_stream(spark: SparkSession, landing: str, table: str, checkpoin
             keys = HAIL_COLUMNS + ["pickup_year", "pickup_month"]
             fresh = fresh.join(stored, _same_row(fresh, stored, keys), "left_anti")
         fresh.write.mode("append").partitionBy("pickup_year", "pickup_month").parquet(table)
+        batch_rows.unpersist()
     stream = read_trip_stream(spark, landing, files_per_batch)
     _run(stream.writeStream.foreachBatch(handle), checkpoint)
 
