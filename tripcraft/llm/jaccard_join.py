@@ -244,15 +244,20 @@ def _overlaps(table: pa.Table, percent: int) -> pa.Table:
                      "rest": np.concatenate([np.minimum(rest[i], rest[j]), often[long]])})
 
 
-def _linked(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """``doc_id`` and ``grams``, the packed set, of the documents in ``ids``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_chunks(batches):
             keys, at = shingle_sets(data, offsets, width, np.zeros(0, np.uint64))
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array([keys[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())],
                 ["doc_id", "grams"])
 
+    return stored(docs.join(ids.distinct(), "doc_id").mapInArrow(run, "doc_id long, grams binary"), "sets")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -263,14 +268,27 @@ def _linked(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Data
                 keep.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    pairs = stored(pairs, "pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    known = stored(docs.join(ids, "doc_id").mapInArrow(sets, "doc_id long, grams binary"), "sets")
-    side = lambda key, name: known.select(F.col("doc_id").alias(key), F.col("grams").alias(name))
+    side = lambda key, name: sets.select(F.col("doc_id").alias(key), F.col("grams").alias(name))
     return stored(pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").select("a", "b", "x", "y")
                   .mapInArrow(compare, "a long, b long"), "links")
 
 
+def _grouped(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``group_<key>``, the group of the node in column ``key`` or else the node itself."""
+    own = groups.select(F.col("node").alias(key), F.col("component").alias("own"))
+    return rows.join(own, key, "left").withColumn(f"group_{key}", F.coalesce("own", key)).drop("own")
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups after further links, which are few next to the groups' members."""
+    between = _grouped(_grouped(links, groups, "a"), groups, "b").select(
+        F.col("group_a").alias("a"), F.col("group_b").alias("b"))
+    top = stored(connected_components(between), "components")
+    lower = top.select(F.col("node").alias("component"), F.col("component").alias("low"))
+    return stored(groups.join(lower, "component", "left").select("node", F.coalesce("low", "component").alias("component"))
+                  .unionAll(top.join(groups, "node", "left_anti").select("node", "component")), "components")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, text: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -290,34 +308,37 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, text: st
     pairs = counted.where("shared >= 0").groupBy("a", "b", "sizes", "rest").agg(
         F.sum("shared").alias("shared"), F.min("shared").alias("least")) \
         .where((F.col("least") == 0) | ((F.col("shared") + F.col("rest")) * (100 + percent) >= percent * F.col("sizes")))
+    pairs = stored(pairs.select("a", "b"), "pairs")
+    long = counted.where("shared = -1").select(F.col("a").alias("gram"), F.col("b").alias("node"), "sizes", "rest")
+    whole = _whole_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).unionAll(
+        long.select(F.col("node").alias("doc_id"))), width)
     # One partner for each document first: most groups hang together through these, and pairs
     # within a group need no comparison.
-    pairs = stored(pairs.select("a", "b"), "pairs")
-    links = _linked(docs, pairs.groupBy("b").agg(F.min("a").alias("a")), width, percent)
+    links = _linked(pairs.groupBy("b").agg(F.min("a").alias("a")), whole, percent)
     equal = sets.where("n > 0").groupBy("one", "two").agg(F.min("doc_id").alias("twin"))
     twins = sets.join(equal, ["one", "two"]).where("doc_id != twin").select(
         F.col("doc_id").alias("a"), F.col("twin").alias("b"))
-    links = links.unionAll(twins)
-    found = stored(connected_components(links), "components")
-
-    long = counted.where("shared = -1").select(F.col("a").alias("gram"), F.col("b").alias("node"), "sizes", "rest") \
-        .join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = long.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low != high").select("gram")
-    long = stored(long.join(apart, "gram"), "long-columns")
-    # Documents that enter with a frequent n-gram have all their other ones in the matrix. Pairs that
-    # share one of those were counted above; the others can share no more than their frequent ones.
-    x, y = long.alias("x"), long.alias("y")
-    reach = (F.col("x.gram") % 2 == 0) | (F.least("x.rest", "y.rest") * (100 + percent)
-                                          >= percent * (F.col("x.sizes") + F.col("y.sizes")))
-    across = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") < F.col("y.component"))
-                    & _sizes_fit(F.col("x.sizes"), F.col("y.sizes"), percent) & reach) \
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    side = lambda key: found.select(F.col("node").alias(key), F.col("component").alias(f"group_{key}"))
-    open_pairs = pairs.join(side("a"), "a", "left").join(side("b"), "b", "left") \
-        .where("coalesce(group_a, a) != coalesce(group_b, b)").select("a", "b")
-    more = _linked(docs, across.unionAll(open_pairs).distinct(), width, percent)
-    if not more.isEmpty():
-        found = stored(connected_components(links.unionAll(more)), "components")
+    found = stored(connected_components(links.unionAll(twins)), "components")
+
+    # Then all pairs between groups: a sixteenth of them, which joins nearly all groups that
+    # belong together, and after that whatever is still apart.
+    for share in (16, 1):
+        entries = _grouped(long, found, "node")
+        apart = entries.groupBy("gram").agg(F.min("group_node").alias("low"), F.max("group_node").alias("high")) \
+            .where("low != high").select("gram")
+        entries = stored(entries.join(apart, "gram"), "long-columns")
+        # Documents that enter with a frequent n-gram have all their other ones in the matrix. Pairs that
+        # share one of those were counted above; the others can share no more than their frequent ones.
+        x, y = entries.alias("x"), entries.alias("y")
+        reach = (F.col("x.gram") % 2 == 0) | (F.least("x.rest", "y.rest") * (100 + percent)
+                                              >= percent * (F.col("x.sizes") + F.col("y.sizes")))
+        drawn = F.pmod(F.xxhash64("x.node", "y.node"), F.lit(share)) == 0
+        across = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.group_node") < F.col("y.group_node"))
+                        & _sizes_fit(F.col("x.sizes"), F.col("y.sizes"), percent) & reach & drawn) \
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+        between = _grouped(_grouped(pairs, found, "a"), found, "b").where("group_a != group_b").select("a", "b")
+        more = _linked(across.unionAll(between).distinct(), whole, percent)
+        if not more.isEmpty():
+            found = _merged(found, more)
     return sets.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
