@@ -5,12 +5,13 @@ into one machine, rewrite them in turn: reported speech and negation turn an
 insult or a threat into a denied one, a nearby target turns it into an aimed one.
 A document's score grows with the weights of the symbols that come out.
 
-Insulting stems and weights are learned from labelled texts; the words for
-threats, targets, negation and speech are part of the grammar.
+The grammar has common insults and the words for threats, targets, negation and
+speech. Further insulting stems and all weights are learned from labelled texts.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -26,6 +27,9 @@ from tripcraft.llm.compression_quality import labelled_sample
 
 THREATS = ("kill", "murder", "strangle", "stab", "shoot", "hurt you", "destroy you", "umbringen", "töten",
            "matar", "matarte", "tuer", "égorger")
+INSULTS = ("idiot", "moron", "stupid", "pathetic", "scum", "worthless", "trash", "loser", "garbage", "dumbass",
+           "imbecile", "bastard", "vermin", "dummkopf", "trottel", "abschaum", "wertlos", "arschloch", "estúpid",
+           "imbécil", "escoria", "basura", "pendejo", "crétin", "connard", "ordure", "minable", "abruti")
 TARGETS = frozenset("you your he she they them du dich dein ihr sie tu te toi vous vos tú usted ustedes él".split())
 NEGATIONS = frozenset("not never no nicht kein keine nie pas jamais nunca jamás isn't aren't don't".split())
 REPORTS = frozenset("said says wrote called quoted sagte schrieb nannte dit écrit dijo escribió llamó".split())
@@ -137,32 +141,37 @@ class ClauseMatcher:
 
 
 def learn_stems(toxic: list[str], clean: list[str], most: int = 200) -> tuple[str, ...]:
-    """Beginnings of words that occur in toxic texts and next to never in clean ones.
+    """Common insults, and beginnings of words that occur in toxic texts and next to never in clean ones.
 
     Picked greedily by how many toxic texts without a pick so far they explain, so
-    that the other words of a much copied toxic text are not taken for insults.
+    that the other words of a much copied toxic text are not taken for insults. A pick
+    must follow more different words than any of so many rare words would by chance.
+    Common insults that clean texts use more than toxic ones are left out.
     """
-    def beginnings(text: str) -> set[str]:
-        return {w[:k] for w in set(WORD.findall(text.lower())) for k in range(3, min(len(w), 12) + 1)}
+    def beginnings(text: str) -> dict[str, str]:
+        words = WORD.findall(text.lower())
+        return {w[:k]: before for before, w in zip(["", *words], words) for k in range(3, min(len(w), 12) + 1)}
 
     in_clean = Counter()
     for text in clean:
-        in_clean.update(beginnings(text))
-    where: dict[str, set[int]] = {}
+        in_clean.update(beginnings(text).keys())
+    where: dict[str, dict[int, str]] = {}
     for i, text in enumerate(toxic):
-        for x in beginnings(text):
-            if in_clean[x] <= 1:
-                where.setdefault(x, set()).add(i)
-    least = max(3, len(toxic) // 200)
-    where = {x: s for x, s in where.items() if len(s) >= least and in_clean[x] * 100 <= len(s)}
-    picked: list[str] = []
-    while where and len(picked) < most:
-        best = max(where, key=lambda x: (len(where[x]), len(x), x))
-        covered = where[best]
-        if len(covered) < least:
+        for x, before in beginnings(text).items():
+            where.setdefault(x, {})[i] = before
+    picked = [x for x in INSULTS if in_clean[x] <= max(1, len(where.get(x, ())))]
+    covered = set().union(*(where.get(x, ()) for x in picked))
+    where = {x: s for x, s in where.items() if len(s) > 2 and in_clean[x] * 100 <= len(s)}
+    share = (len(toxic) + 1) / (len(toxic) + len(clean) + 2)
+    least = max(3, len(toxic) // 200, math.ceil(math.log(10 * len(where) + 1) / -math.log(share)))
+    while len(picked) < most:
+        where = {x: left for x, s in where.items()
+                 if len(set((left := {i: w for i, w in s.items() if i not in covered}).values())) >= least}
+        if not where:
             break
+        best = max(where, key=lambda x: (len(where[x]), len(x), x))
         picked.append(best)
-        where = {x: left for x, s in where.items() if len(left := s - covered) >= least}
+        covered = set(where[best])
     return tuple(picked)
 
 
