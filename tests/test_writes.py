@@ -8,7 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripcraft.plans import hail
-from tripcraft.sinks import OutputFolder, write_counts_tsv, write_report_csv, write_trips_parquet
+from tripcraft.plans.jobs import run_bike_clean, run_bike_counts
+from tripcraft.sinks import (
+    output_folder,
+    write_bike_clean_text,
+    write_counts_tsv,
+    write_report_csv,
+    write_trips_parquet,
+)
 
 
 def test_report_csv_one_file_with_header_and_refuses_rewrite(spark, scratch_dir):
@@ -51,27 +58,55 @@ def test_partitioned_write_query_counts_every_row(spark, data_root):
     assert result.agg(F.sum("trips")).first()[0] == hail.hail_raw(spark, folder).count()
 
 
-def test_output_folder_resumes_after_failure(spark, scratch_dir):
+def _parts(root):
+    return sorted(os.listdir(root))
+
+
+def test_a_failed_run_leaves_nothing_and_can_be_repeated(spark, scratch_dir):
     root = f"{scratch_dir}/job"
     df = spark.createDataFrame([(1,)], "x int")
-    folder = OutputFolder(spark, root)
-    folder.publish("a", lambda p, r: write_report_csv(df, p, r))
+    with pytest.raises(RuntimeError):
+        with output_folder(spark, root) as path:
+            write_report_csv(df, f"{path}/a")
+            raise RuntimeError("simulated failure of the second report")
+    assert os.listdir(scratch_dir) == []
+    with output_folder(spark, root) as path:
+        write_report_csv(df, f"{path}/b")
+    assert [x for x in _parts(root) if x[0] not in "._"] == ["b"] and "_SUCCESS" in _parts(root)
 
-    def broken(path, replace):
-        raise RuntimeError("simulated failure of the second report")
 
-    with pytest.raises(RuntimeError):
-        folder.publish("b", broken)
-    # A rerun keeps the finished part, writes the missing one, and marks completion.
-    rerun = OutputFolder(spark, root)
-    assert rerun.publish("a", lambda p, r: write_report_csv(df, p, r)) is False
-    assert rerun.publish("b", lambda p, r: write_report_csv(df, p, r)) is True
-    rerun.finish()
-    assert len(glob.glob(f"{root}/a/part-*.csv")) == 1 and len(glob.glob(f"{root}/b/part-*.csv")) == 1
-    assert os.path.exists(f"{root}/_SUCCESS")
+def test_an_existing_folder_is_refused_and_replaced_only_when_done(spark, scratch_dir):
+    root = f"{scratch_dir}/job"
+    os.makedirs(f"{root}/old_report")
     with pytest.raises(FileExistsError):
-        OutputFolder(spark, root)
-    OutputFolder(spark, root, replace=True)
+        with output_folder(spark, root):
+            pass
+    with pytest.raises(RuntimeError):
+        with output_folder(spark, root, replace=True):
+            raise RuntimeError("simulated failure of a replacement")
+    assert _parts(root) == ["old_report"]
+    with output_folder(spark, root, replace=True) as path:
+        write_report_csv(spark.createDataFrame([(1,)], "x int"), f"{path}/new_report")
+    assert "old_report" not in _parts(root) and "new_report" in _parts(root)
+    (kept,) = glob.glob(f"{scratch_dir}/_job-replaced-*")
+    assert _parts(kept) == ["old_report"]
+
+
+def test_jobs_on_empty_tables(spark, scratch_dir):
+    lines = spark.createDataFrame([], "value string, source_file string")
+    assert run_bike_clean(spark, lines, f"{scratch_dir}/clean").count() == 0
+    counts = run_bike_counts(spark, f"{scratch_dir}/clean/clean_text", f"{scratch_dir}/counts").collect()
+    assert {r.report: r.rows for r in counts} == {"total": 1, "year": 0, "month": 0, "year_month": 0, "hour": 0}
+    trips = spark.createDataFrame([], "x long, year int, month int")
+    assert hail.stored_by_month(spark, trips, f"{scratch_dir}/trips").count() == 0
+
+
+def test_clean_text_is_sorted_over_many_ranges(spark, scratch_dir):
+    text = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("value")).repartition(16)
+    write_bike_clean_text(text, f"{scratch_dir}/text")
+    (part,) = glob.glob(f"{scratch_dir}/text/part-*")
+    lines = open(part).read().splitlines()
+    assert len(lines) == 20_000 and lines == sorted(lines)
 
 
 def test_report_run_writes_nineteen_reports(spark, data_root, scratch_dir):

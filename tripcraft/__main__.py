@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import DataFrame
+
 from tripcraft.operators.enrich import enrich_trips
 from tripcraft.operators.quality import file_validation, landed_file_problems, month_coverage
 from tripcraft.plans.jobs import (
@@ -63,10 +65,17 @@ def main(argv: list[str] | None = None) -> None:
         write_trips_parquet(enrich_trips(read_hail_trips(spark, args.trips)), args.out,
                             max_rows=args.max_rows, replace=args.replace)
     elif args.job == "validate":
-        landed_file_problems(spark, args.trips).show(1000, truncate=False)
-        file_validation(read_hail_trips(spark, args.trips)).orderBy("landed_file").show(1000, truncate=False)
+        _print_all(landed_file_problems(spark, args.trips))
+        _print_all(file_validation(read_hail_trips(spark, args.trips)).orderBy("landed_file"))
     else:
-        month_coverage(spark, read_hail_trips(spark, args.trips), args.first, args.last).show(500)
+        _print_all(month_coverage(spark, read_hail_trips(spark, args.trips), args.first, args.last))
+
+
+def _print_all(report: DataFrame) -> None:
+    """Print every row of a report with a row per file or month."""
+    report.cache()
+    report.show(max(1, report.count()), truncate=False)
+    report.unpersist()
 
 
 if __name__ == "__main__":

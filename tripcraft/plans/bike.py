@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tripcraft.operators import bike_counts, compare
 from tripcraft.operators.bike_clean import (
     BIKE_CLASSIFIED_SQL,
+    COORDINATES,
     classify_bike_lines,
     clean_bike_trips,
     kept_lines,
     rejected_bike_lines,
 )
-from tripcraft.plans.jobs import run_bike_clean, run_bike_counts
+from tripcraft.plans.jobs import run_bike_clean, run_bike_counts, stored_bike_lines
 from tripcraft.session import scratch_path
 from tripcraft.sources import read_bike_clean_text, read_bike_lines, read_hail_trips, table_path
 
@@ -22,11 +23,18 @@ def bike_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_bike_lines(spark, table_path(sf_dir, "bike_lines"))
 
 
-def bike_clean_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Typed trips of the kept lines."""
+def kept_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Typed trips of the kept lines, not stored."""
     return clean_bike_trips(bike_lines(spark, sf_dir))
 
 
+def bike_clean_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cleaning job: store text, quarantine and trips, print the counts, return the kept trips."""
+    root = scratch_path(spark, "bike_clean")
+    run_bike_clean(spark, bike_lines(spark, sf_dir), root).show()
+    return stored_bike_lines(spark, root).where("outcome = 'kept'").select("started_at", "ended_at", *COORDINATES)
+
+
 def bike_rejected_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rejected lines with the first failing reason."""
     return rejected_bike_lines(bike_lines(spark, sf_dir))
@@ -34,7 +42,7 @@ def bike_rejected_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _counted(report):
     def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-        return report(bike_clean_trips(spark, sf_dir))
+        return report(kept_trips(spark, sf_dir))
     run.__name__ = report.__name__
     run.__doc__ = report.__doc__
     return run
@@ -70,7 +78,7 @@ def bike_count_run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bike_hail_monthly_compare(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly ride-hailing and bike-share trips side by side, with the bike share."""
     hail = read_hail_trips(spark, table_path(sf_dir, "hail_trips"))
-    return compare.bike_hail_monthly_compare(spark, hail, bike_clean_trips(spark, sf_dir))
+    return compare.bike_hail_monthly_compare(spark, hail, kept_trips(spark, sf_dir))
 
 
 def bike_station_flows(spark: SparkSession, sf_dir: str) -> DataFrame:

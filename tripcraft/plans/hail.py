@@ -30,20 +30,31 @@ def hail_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_hail_trips(spark, table_path(sf_dir, "hail_trips"))
 
 
-def hail_trip_enrichment(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One enriched row per trip."""
+def enriched_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One enriched row per trip, not stored."""
     return enrich_trips(hail_raw(spark, sf_dir))
 
 
+def stored_by_month(spark: SparkSession, trips: DataFrame, path: str, **options) -> DataFrame:
+    """``trips`` written to ``path`` by year and month and read back."""
+    write_trips_parquet(trips, path, **options)
+    return spark.read.schema(trips.schema).parquet(path).select(*trips.columns)
+
+
+def hail_trip_enrichment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The enrichment job: one row per trip, stored as Parquet by pickup year and month."""
+    return stored_by_month(spark, enriched_trips(spark, sf_dir), scratch_path(spark, "enriched_trips"))
+
+
 def hail_trip_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The full trip cube over year, month, weekday, hour, company and shared flag."""
-    return trip_cube(hail_trip_enrichment(spark, sf_dir)).select(*CUBE_COLUMNS)
+    return trip_cube(enriched_trips(spark, sf_dir)).select(*CUBE_COLUMNS)
 
 
 def _cube_report(report, *keys):
     """A query running ``report`` over a cube of only the keys it reads."""
     def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-        return report(trip_cube(hail_trip_enrichment(spark, sf_dir), keys))
+        return report(trip_cube(enriched_trips(spark, sf_dir), keys))
     run.__name__ = report.__name__
     run.__doc__ = report.__doc__
     return run
@@ -111,7 +122,7 @@ def hail_month_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
 def hail_file_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows and dirty-row counts per landed file; files not matching the trip schema are printed."""
     problems = quality.landed_file_problems(spark, table_path(sf_dir, "hail_trips"))
-    preview(problems, 100, label="trip files that differ from the trip schema")
+    preview(problems, max(1, problems.count()), label="trip files that differ from the trip schema")
     return quality.file_validation(hail_raw(spark, sf_dir))
 
 
@@ -127,11 +138,9 @@ def hail_trips_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def hail_trips_partitioned_write(spark: SparkSession, sf_dir: str, max_rows: int = 5000) -> DataFrame:
     """Write enriched trips partitioned by year and month, capped per file, and count them back."""
-    path = scratch_path(spark, "hail_trips_by_month")
-    write_trips_parquet(hail_trip_enrichment(spark, sf_dir), path, max_rows=max_rows)
-    stored = spark.read.parquet(path)
-    return stored.groupBy(F.col("year").cast("int").alias("year"),
-                          F.col("month").cast("int").alias("month")).agg(F.count(F.lit(1)).alias("trips"))
+    stored = stored_by_month(spark, enriched_trips(spark, sf_dir), scratch_path(spark, "hail_trips_by_month"),
+                             max_rows=max_rows)
+    return stored.groupBy("year", "month").agg(F.count(F.lit(1)).alias("trips"))
 
 
 def hail_trip_preview(spark: SparkSession, sf_dir: str, n: int = 5) -> DataFrame:
@@ -180,7 +189,7 @@ def base_monthly_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def hail_duration_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Approximate median and 90th percentile trip minutes per month."""
-    return sketches.duration_quantiles(hail_trip_enrichment(spark, sf_dir))
+    return sketches.duration_quantiles(enriched_trips(spark, sf_dir))
 
 
 def hail_distinct_od_pairs_approx(spark: SparkSession, sf_dir: str) -> DataFrame:

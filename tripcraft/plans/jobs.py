@@ -19,7 +19,7 @@ from tripcraft.operators.bike_clean import COORDINATES, classify_bike_lines, cle
 from tripcraft.operators.cube import trip_cube
 from tripcraft.operators.enrich import enrich_trips
 from tripcraft.session import scratch_path
-from tripcraft.sinks import OutputFolder, write_bike_clean_text, write_counts_tsv, write_report_csv
+from tripcraft.sinks import output_folder, write_bike_clean_text, write_counts_tsv, write_report_csv
 from tripcraft.sources import read_bike_clean_text, read_hail_trips
 
 Report = Callable[[DataFrame], DataFrame]
@@ -82,10 +82,10 @@ def materialized_cube(spark: SparkSession, trips: DataFrame) -> tuple[DataFrame,
     return spark.read.parquet(path).cache(), path
 
 
-def publish_all(folder: OutputFolder, parts: Mapping[str, Callable[[str, bool], None]]) -> None:
-    """Publish independent parts concurrently (Spark runs their jobs side by side)."""
+def write_all(root: str, frames: Mapping[str, DataFrame], write: Callable[[DataFrame, str], None]) -> None:
+    """Write each frame to ``root/<name>`` concurrently (Spark runs their jobs side by side)."""
     with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
-        for future in [pool.submit(folder.publish, name, write) for name, write in parts.items()]:
+        for future in [pool.submit(write, df, f"{root}/{name}") for name, df in frames.items()]:
             future.result()
 
 
@@ -115,25 +115,34 @@ def run_hail_reports(spark: SparkSession, trips_path: str, out_root: str,
 
     Returns one row per report with its row count.
     """
-    folder = OutputFolder(spark, out_root, replace)
-    trips = enrich_trips(read_hail_trips(spark, trips_path))
-    cube, cube_path = materialized_cube(spark, trips)
-    try:
-        if show_shape:
-            print_dataset_shape(trips, cube)
-        frames = {name: report(cube) for name, report in reports.items()}
-        publish_all(folder, {name: (lambda path, rep, df=df: write_report_csv(df, path, rep))
-                             for name, df in frames.items()})
-        folder.finish()
-    finally:
-        drop_scratch_table(spark, cube, cube_path)
-    return written_rows(spark, folder.root, list(frames), header=True)
+    with output_folder(spark, out_root, replace) as root:
+        trips = enrich_trips(read_hail_trips(spark, trips_path))
+        cube, cube_path = materialized_cube(spark, trips)
+        try:
+            if show_shape:
+                print_dataset_shape(trips, cube)
+            write_all(root, {name: report(cube) for name, report in reports.items()}, write_report_csv)
+        finally:
+            drop_scratch_table(spark, cube, cube_path)
+    return written_rows(spark, out_root, list(reports), header=True)
 
 
 # Label of the single line of the total count.
 TOTAL_LABEL = "Total number of records: "
 
 
+BIKE_TEXTS = ("start_text", "end_text", *(f"{c}_text" for c in COORDINATES))
+# Every cleaned line as stored by the cleaning job.
+STORED_LINES_SCHEMA = ", ".join([
+    "value string, source_file string, reason string", *(f"{c} string" for c in BIKE_TEXTS),
+    "started_at timestamp_ntz, ended_at timestamp_ntz", *(f"{c} double" for c in COORDINATES), "outcome string"])
+
+
+def stored_bike_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All lines with their outcome, as ``run_bike_clean`` stored them under ``root``."""
+    return spark.read.schema(STORED_LINES_SCHEMA).parquet(f"{root}/lines")
+
+
 def run_bike_clean(spark: SparkSession, lines: DataFrame, out_root: str, replace: bool = False,
                    strict: bool = False, single_file: bool = True) -> DataFrame:
     """Clean bike lines and write the results under ``out_root``.
@@ -147,38 +156,32 @@ def run_bike_clean(spark: SparkSession, lines: DataFrame, out_root: str, replace
     Returns kept and rejected line counts per outcome. ``strict`` fails the
     job at the first rejected line.
     """
-    folder = OutputFolder(spark, out_root, replace)
     classified = classify_bike_lines(lines)
     if strict:
         classified = kept_lines(classified, strict=True)
-    text_cols = ["start_text", "end_text"] + [f"{c}_text" for c in COORDINATES]
     stored = classified.select(
-        "value", "source_file", "reason", *text_cols, "started_at", "ended_at", *COORDINATES,
+        "value", "source_file", "reason", *BIKE_TEXTS, "started_at", "ended_at", *COORDINATES,
         F.coalesce(F.col("reason"), F.lit("kept")).alias("outcome"))
-    folder.publish("lines", lambda path, rep: stored.write.mode(
-        "overwrite" if rep else "errorifexists").partitionBy("outcome").parquet(path))
-    landed = spark.read.parquet(f"{folder.root}/lines")
-    kept = landed.where(F.col("outcome") == "kept")
-    rejected = landed.where(F.col("outcome") != "kept").select("value", "source_file", "reason")
-    publish_all(folder, {
-        "clean_text": lambda path, rep: write_bike_clean_text(
-            kept.select(clean_text(kept).alias("value")), path, rep, single_file),
-        "rejected": lambda path, rep: rejected.write.mode(
-            "overwrite" if rep else "errorifexists").parquet(path),
-    })
-    folder.finish()
-    return landed.groupBy("outcome").agg(F.count(F.lit(1)).alias("lines"))
-
-
-def bike_count_reports(clean: DataFrame) -> dict[str, DataFrame]:
-    """The five counts over cleaned text read back (six strings per trip).
-
-    The text is scanned once into trips per (year-month, hour) key, at most
-    months x 24 rows, and every count rolls up from that summary.
-    """
+    with output_folder(spark, out_root, replace) as root:
+        stored.write.partitionBy("outcome").parquet(f"{root}/lines")
+        landed = stored_bike_lines(spark, root)
+        kept = landed.where(F.col("outcome") == "kept")
+        write_bike_clean_text(kept.select(clean_text(kept).alias("value")), f"{root}/clean_text",
+                              single_file=single_file)
+        landed.where(F.col("outcome") != "kept").select("value", "source_file", "reason") \
+            .write.parquet(f"{root}/rejected")
+    return stored_bike_lines(spark, out_root).groupBy("outcome").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def bike_start_summary(clean: DataFrame) -> DataFrame:
+    """Trips per start year-month and hour of cleaned text read back: at most months x 24 rows."""
     start = F.col("started_at")
-    summary = (clean.groupBy(F.substring(start, 1, 7).alias("ym"), F.substring(start, 12, 2).alias("hh"))
-               .agg(F.count(F.lit(1)).alias("n")).cache())
+    return clean.groupBy(F.substring(start, 1, 7).alias("ym"), F.substring(start, 12, 2).alias("hh")).agg(
+        F.count(F.lit(1)).alias("n"))
+
+
+def bike_count_reports(summary: DataFrame) -> dict[str, DataFrame]:
+    """The five counts, rolled up from :func:`bike_start_summary`."""
     keys = {"year": F.substring("ym", 1, 4), "month": F.substring("ym", 6, 2), "year_month": F.col("ym"),
             "hour": F.col("hh")}
     counts = {"total": summary.agg(F.lit(TOTAL_LABEL).alias("key"),
@@ -191,9 +194,11 @@ def bike_count_reports(clean: DataFrame) -> dict[str, DataFrame]:
 def run_bike_counts(spark: SparkSession, clean_text_path: str, out_root: str,
                     replace: bool = False) -> DataFrame:
     """Read cleaned bike text back and write five key-tab-count files sorted by key."""
-    folder = OutputFolder(spark, out_root, replace)
-    frames = bike_count_reports(read_bike_clean_text(spark, clean_text_path))
-    publish_all(folder, {name: (lambda path, rep, df=df: write_counts_tsv(df, path, rep))
-                         for name, df in frames.items()})
-    folder.finish()
-    return written_rows(spark, folder.root, list(frames), header=False)
+    summary = bike_start_summary(read_bike_clean_text(spark, clean_text_path)).cache()
+    frames = bike_count_reports(summary)
+    try:
+        with output_folder(spark, out_root, replace) as root:
+            write_all(root, frames, write_counts_tsv)
+    finally:
+        summary.unpersist()
+    return written_rows(spark, out_root, list(frames), header=False)

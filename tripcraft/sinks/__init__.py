@@ -1,13 +1,14 @@
 """Writers of reports, counts, cleaned text and trip tables."""
 
 from tripcraft.sinks.files import (
-    OutputFolder,
+    output_folder,
     preview,
     write_bike_clean_text,
     write_counts_tsv,
+    write_once,
     write_report_csv,
     write_trips_parquet,
 )
 
-__all__ = ["OutputFolder", "preview", "write_bike_clean_text", "write_counts_tsv",
+__all__ = ["output_folder", "preview", "write_bike_clean_text", "write_counts_tsv", "write_once",
            "write_report_csv", "write_trips_parquet"]

@@ -8,11 +8,13 @@ no single task or file has to hold a month of trips.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripcraft.session import checkpoint_root
 
 def _mode(replace: bool) -> str:
     return "overwrite" if replace else "errorifexists"
@@ -38,9 +40,9 @@ def write_bike_clean_text(text: DataFrame, path: str, replace: bool = False,
                           single_file: bool = True) -> None:
     """Write cleaned bike lines (one string column) sorted.
 
-    The sort is a distributed range sort; ``single_file`` then concatenates
-    the sorted ranges into one file in order. Pass ``single_file=False`` to
-    keep one sorted file per range, which avoids the single writing task.
+    All tasks sort, each its own range. With ``single_file`` the sorted ranges are
+    checkpointed and one task writes them out in order. Pass ``single_file=False``
+    to keep one sorted file per range, which avoids the single writing task.
     """
     column = text.columns[0]
     # The row id breaks ties so the range partitioner can split a long run of
@@ -49,7 +51,8 @@ def write_bike_clean_text(text: DataFrame, path: str, replace: bool = False,
     ordered = (text.select(text[column].alias("value"), F.monotonically_increasing_id().alias("_tie"))
                .orderBy("value", "_tie").select("value"))
     if single_file:
-        ordered = ordered.coalesce(1)
+        checkpoint_root(text.sparkSession)
+        ordered = ordered.checkpoint().coalesce(1)
     ordered.write.mode(_mode(replace)).text(path)
 
 
@@ -84,68 +87,56 @@ def preview(df: DataFrame, n: int = 5, truncate: bool = False, label: str | None
     df.show(n, truncate=truncate)
 
 
-class OutputFolder:
-    """A job's output folder whose parts are published atomically.
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path of ``path`` in full, and its file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(found), fs
+
+
+def _move(fs, source, target) -> None:
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {source} to {target}")
 
-    Each part is written into a private attempt folder of this run and then
-    renamed into place, so a part either exists complete or not at all. A
-    finished job leaves a ``_SUCCESS`` marker. Opening a finished folder
-    fails unless ``replace``; opening one left by a failed run resumes it:
-    parts already published are kept and only missing ones are written.
-    """
 
-    MARKER = "_SUCCESS"
-
-    def __init__(self, spark: SparkSession, root: str, replace: bool = False):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.replace = replace
-        self._jvm = spark.sparkContext._jvm
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._attempt = f"{self.root}/_attempts/{uuid.uuid4().hex[:12]}"
-        if self.exists(self.MARKER) and not replace:
-            raise FileExistsError(f"{self.root} holds a finished run; pass replace=True to redo it")
-
-    def _path(self, rel: str):
-        return self._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{rel}" if rel else self.root)
-
-    def _fs(self, path):
-        return path.getFileSystem(self._conf)
-
-    def exists(self, rel: str) -> bool:
-        path = self._path(rel)
-        return bool(self._fs(path).exists(path))
-
-    def is_published(self, name: str) -> bool:
-        return self.exists(f"{name}/{self.MARKER}")
-
-    def publish(self, name: str, write: Callable[[str, bool], None]) -> bool:
-        """Write part ``name`` with ``write(path, replace)``; False if it was already there."""
-        target = f"{self.root}/{name}"
-        if self.replace:
-            write(target, True)
-            return True
-        if self.is_published(name):
-            return False
-        staged = f"{self._attempt}/{name}"
-        write(staged, False)
-        src = self._jvm.org.apache.hadoop.fs.Path(staged)
-        dst = self._path(name)
-        fs = self._fs(dst)
-        fs.mkdirs(dst.getParent())
-        if not fs.rename(src, dst):
-            raise OSError(f"could not publish {staged} as {target}")
-        return True
-
-    def drop_attempt(self) -> None:
-        """Remove this run's attempt folder if it is empty (everything was published)."""
-        attempt = self._jvm.org.apache.hadoop.fs.Path(self._attempt)
-        fs = self._fs(attempt)
-        if fs.exists(attempt) and len(fs.listStatus(attempt)) == 0:
-            fs.delete(attempt, False)
-
-    def finish(self) -> None:
-        """Mark the job complete and drop this run's empty attempt folder."""
-        self.drop_attempt()
-        marker = self._path(self.MARKER)
-        self._fs(marker).create(marker, True).close()
+@contextmanager
+def output_folder(spark: SparkSession, root: str, replace: bool = False) -> Iterator[str]:
+    """A new folder to write to, which becomes ``root`` if the block ends without an error.
+
+    So ``root`` holds all outputs of one finished run or does not exist, and a
+    failed run can simply be repeated. An existing ``root`` is refused unless
+    ``replace`` is set; it is then kept beside the new one as
+    ``_<name>-replaced-<id>``. What a failed run wrote is removed.
+    """
+    target, fs = _file_system(spark, root)
+    if fs.exists(target) and not replace:
+        raise FileExistsError(f"{root} exists; pass replace=True to put a new one in its place")
+    beside = lambda word: _file_system(spark, f"{target.getParent()}/_{target.getName()}-{word}-{run}")[0]
+    run = uuid.uuid4().hex[:12]
+    staged, old = beside("unfinished"), beside("replaced")
+    try:
+        yield staged.toString()
+        fs.create(_file_system(spark, f"{staged}/_SUCCESS")[0], True).close()
+        if replace and fs.exists(target):
+            _move(fs, target, old)
+        elif fs.exists(target):
+            raise FileExistsError(f"{root} was written by another job in the meantime")
+        try:
+            _move(fs, staged, target)
+        except Exception:
+            if fs.exists(old):
+                _move(fs, old, target)
+            raise
+    except BaseException:
+        fs.delete(staged, True)
+        raise
+
+
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` as Parquet to ``path``, all of it or nothing; False if ``path`` is there already."""
+    target, fs = _file_system(df.sparkSession, path)
+    if fs.exists(target):
+        return False
+    with output_folder(df.sparkSession, path) as staged:
+        df.write.parquet(staged)
+    return True

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcraft.operators.bike_clean import COORDINATES, classify_bike_lines
-from tripcraft.sinks import OutputFolder
+from tripcraft.sinks import write_once
 
 
 def read_bike_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -33,10 +33,7 @@ def clean_bike_stream(spark: SparkSession, landing: str, out: str, checkpoint: s
         rejected = classified.where(F.col("reason").isNotNull()).select("value", "source_file", "reason")
         name = f"batch={batch_id}"
         for root, part in ((rejected_root, rejected), (kept_root, kept)):
-            folder = OutputFolder(spark, root)
-            folder.publish(name, lambda p, r, part=part: part.write.mode(
-                "overwrite" if r else "errorifexists").parquet(p))
-            folder.drop_attempt()
+            write_once(part, f"{root}/{name}")
 
     query = (read_bike_stream(spark, landing, files_per_batch).writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

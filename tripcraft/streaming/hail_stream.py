@@ -11,7 +11,7 @@ from tripcraft.functions import company_label
 from tripcraft.functions.calendar import instant_as_wallclock, wallclock_as_instant
 from tripcraft.operators.enrich import enrich_trips
 from tripcraft.schemas import HAIL_COLUMNS, HAIL_TRIPS_SCHEMA
-from tripcraft.sinks import OutputFolder
+from tripcraft.sinks import write_once
 
 
 def read_trip_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -67,17 +67,14 @@ def partition_counts(spark: SparkSession, table: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trips")))
 
 
-def _publish_batches(spark: SparkSession, out: str):
+def _publish_batches(out: str):
     """foreachBatch handler that publishes each batch's full result atomically.
 
     The result of batch N goes to ``out/batch_N``; a batch replayed after a
     failure finds its folder already published and leaves it as it is.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        folder = OutputFolder(spark, out)
-        folder.publish(f"batch_{batch_id:09d}", lambda path, rep: batch.write.mode(
-            "overwrite" if rep else "errorifexists").parquet(path))
-        folder.drop_attempt()
+        write_once(batch, f"{out}/batch_{batch_id:09d}")
     return handle
 
 
@@ -101,7 +98,7 @@ def monthly_counts_stream(spark: SparkSession, landing: str, out: str, checkpoin
     enriched = enrich_trips(read_trip_stream(spark, landing, files_per_batch))
     counts = enriched.groupBy("year", "month", "company").agg(
         F.count(F.lit(1)).alias("trips"), F.count("trip_minutes").alias("minute_trips"))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_publish_batches(spark, out)), checkpoint,
+    _run(counts.writeStream.outputMode("complete").foreachBatch(_publish_batches(out)), checkpoint,
          spark, state_partitions)
 
 
@@ -114,7 +111,7 @@ def hourly_windows_stream(spark: SparkSession, landing: str, out: str, checkpoin
               .agg(F.count(F.lit(1)).alias("trips"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "company", "trips"))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_publish_batches(spark, out)), checkpoint,
+    _run(counts.writeStream.outputMode("complete").foreachBatch(_publish_batches(out)), checkpoint,
          spark, state_partitions)
 
 
