@@ -94,10 +94,23 @@ def test_toxic_stems_are_learned(spark, sentences):
     assert [i for i, score in scores.items() if score > 0.7] == list(range(60))
 
 
+def test_stems_that_harmless_words_share(spark, sentences):
+    # Invented words: insults begin like a word that every fifth clean text has once.
+    toxic = [s[:198] + f"zzurk{'aeiou'[i % 5]} " + s[198:300] + f" zzurk{'nrst'[i % 4]} zzurkel{i % 3} " + s[300:]
+             for i, s in enumerate(sentences[:60])]
+    clean = [s + " zzurkan" if i % 5 == 0 else s for i, s in enumerate(sentences[60:])]
+    docs, labels = labelled(spark, toxic, clean, "toxic")
+    seen = "doc_id % 3 != 0"
+    model = train_toxicity_model(docs.where(seen), labels.where(seen))
+    assert model.ambiguous == ("zzurk",)
+    scores = {r.doc_id: r.score for r in score_toxicity(docs, model).collect()}
+    assert [i for i, score in scores.items() if score > 0.7] == list(range(60))
+
+
 def test_clauses_are_judged_by_their_grammar():
     match = ClauseMatcher(("fool",))
     kinds = (INSULT, "threat", DENIED, AIMED, "aimed threat")
-    found = lambda text: {k for k, n in zip(kinds, match.counts(text)) if n}
+    found = lambda text: {k for k, n in zip(kinds, match.read(text)[0]) if n}
     assert found("what a fool.") == {INSULT}
     assert found("You are a fool!") == {AIMED}
     assert found("That is not a fool.") == {DENIED}

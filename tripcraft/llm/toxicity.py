@@ -6,7 +6,9 @@ insult or a threat into a denied one, a nearby target turns it into an aimed one
 A document's score grows with the weights of the symbols that come out.
 
 The grammar has common insults and the words for threats, targets, negation and
-speech. Further insulting stems and all weights are learned from labelled texts.
+speech. Further insulting stems and all weights are learned from labelled texts. Some
+stems also begin harmless words; these count by how many different words beyond the
+usual number a text has of them.
 """
 
 from __future__ import annotations
@@ -36,8 +38,8 @@ REPORTS = frozenset("said says wrote called quoted sagte schrieb nannte dit écr
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, DENIED, AIMED, AIMED_THREAT = range(9)
 SCORED = (INSULT, THREAT, DENIED, AIMED, AIMED_THREAT)
-#: Weights before any label is seen.
-PRIOR = np.array([4.0, 1.0, 1.0, 5.0, 5.0])
+#: Weights before any label is seen, for the scored symbols and for words with an ambiguous stem.
+PRIOR = np.array([4.0, 1.0, 1.0, 5.0, 5.0, 3.0])
 
 CLAUSE_END = re.compile(r"[.!?;:\n]")
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
@@ -99,22 +101,29 @@ class ToxicityModel:
     weights: tuple[float, ...] = tuple(PRIOR)
     intercept: float = -4.0
     threats: tuple[str, ...] = field(default=THREATS)
+    ambiguous: tuple[str, ...] = ()
+    #: Different words with an ambiguous stem for each character of the clean texts that have any.
+    usual: float = 0.0
+
+    def matcher(self) -> ClauseMatcher:
+        return ClauseMatcher(self.stems, self.threats, self.ambiguous, self.usual)
 
 
 class ClauseMatcher:
     """Counts the scored symbols of a text's clauses, looking only at those with a lexicon hit."""
 
-    def __init__(self, stems: tuple[str, ...], threats: tuple[str, ...] = THREATS):
-        self.stems, self.threats = stems, frozenset(threats)
+    def __init__(self, stems: tuple[str, ...], threats: tuple[str, ...] = THREATS,
+                 ambiguous: tuple[str, ...] = (), usual: float = 0.0):
+        self.stems, self.threats, self.ambiguous, self.usual = stems, frozenset(threats), ambiguous, usual
         self.machine = clause_machine()
         self.hits = ahocorasick.Automaton()
-        for x in (*stems, *threats):
+        for x in (*stems, *threats, *ambiguous):
             self.hits.add_word(x, len(x))
-        if stems or threats:
+        if len(self.hits):
             self.hits.make_automaton()
 
     def symbol(self, word: str) -> int:
-        if word.startswith(self.stems):
+        if word.startswith(self.stems) or word.startswith(self.ambiguous):
             return INSULT
         return (THREAT if word in self.threats else TARGET if word in TARGETS
                 else NEGATION if word in NEGATIONS else REPORT if word in REPORTS else OTHER)
@@ -122,7 +131,7 @@ class ClauseMatcher:
     def clauses(self, text: str) -> Iterator[str]:
         """The lower-cased clauses in which a stem or threat begins a word."""
         low, over = text.lower(), 0
-        if not (self.stems or self.threats):
+        if not len(self.hits):
             return
         for last, size in self.hits.iter(low):
             at = last - size + 1
@@ -133,46 +142,77 @@ class ClauseMatcher:
             over = end.start() if end else len(low)
             yield low[before:over]
 
-    def counts(self, text: str | None) -> list[int]:
-        found = Counter()
+    def read(self, text: str | None) -> tuple[list[int], set[str]]:
+        """Counts of the scored symbols, and the words with an ambiguous stem that no clause denies."""
+        found, unsure = Counter(), set()
         for clause in self.clauses(text or ""):
-            found.update(self.machine.run(map(self.symbol, WORD.findall(clause))))
-        return [found[x] for x in SCORED]
-
-
-def learn_stems(toxic: list[str], clean: list[str], most: int = 200) -> tuple[str, ...]:
-    """Common insults, and beginnings of words that occur in toxic texts and next to never in clean ones.
-
-    Picked greedily by how many toxic texts without a pick so far they explain, so
-    that the other words of a much copied toxic text are not taken for insults. A pick
+            words = WORD.findall(clause)
+            for word, out in zip(words, self.machine.run(map(self.symbol, words))):
+                if not word.startswith(self.ambiguous) or word.startswith(self.stems):
+                    found[out] += 1
+                elif out != DENIED:
+                    unsure.add(word)
+        return [found[x] for x in SCORED], unsure
+
+    def signals(self, text: str | None) -> list[float]:
+        """What the weights apply to; all 0 for a text without a match."""
+        counts, unsure = self.read(text)
+        beyond = math.log1p(len(unsure)) - math.log1p(self.usual * len(text or ""))
+        return [*map(math.log1p, counts), max(0.0, beyond)]
+
+
+def beginnings(text: str) -> dict[str, dict[str, str]]:
+    """The beginnings of a text's words, each with those words and a word before them."""
+    words, found = WORD.findall(text.lower()), {}
+    for word, before in dict(zip(words, ["", *words])).items():
+        for k in range(3, min(len(word), 12) + 1):
+            found.setdefault(word[:k], {})[word] = before
+    return found
+
+
+def learn_stems(toxic: list[str], clean: list[str], most: int = 200) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """Beginnings of insulting words: the sure and the ambiguous ones.
+
+    Sure are common insults, unless clean texts use them more than toxic ones, and
+    beginnings that next to no clean text has. Ambiguous are those of which toxic texts
+    have several words and few clean ones do.
+
+    They are picked greedily by how many toxic texts without a pick so far they explain,
+    so that the other words of a much copied toxic text are not taken for insults. A pick
     must follow more different words than any of so many rare words would by chance.
-    Common insults that clean texts use more than toxic ones are left out.
     """
-    def beginnings(text: str) -> dict[str, str]:
-        words = WORD.findall(text.lower())
-        return {w[:k]: before for before, w in zip(["", *words], words) for k in range(3, min(len(w), 12) + 1)}
-
-    in_clean = Counter()
+    once, several = Counter(), Counter()
     for text in clean:
-        in_clean.update(beginnings(text).keys())
+        found = beginnings(text)
+        once.update(found.keys())
+        several.update(x for x, words in found.items() if len(words) > 1)
     where: dict[str, dict[int, str]] = {}
+    repeated: dict[str, dict[int, str]] = {}
     for i, text in enumerate(toxic):
-        for x, before in beginnings(text).items():
+        for x, words in beginnings(text).items():
+            before = next(iter(words.values()))
             where.setdefault(x, {})[i] = before
-    picked = [x for x in INSULTS if in_clean[x] <= max(1, len(where.get(x, ())))]
-    covered = set().union(*(where.get(x, ()) for x in picked))
-    where = {x: s for x, s in where.items() if len(s) > 2 and in_clean[x] * 100 <= len(s)}
+            if len(words) > 1:
+                repeated.setdefault(x, {})[i] = before
     share = (len(toxic) + 1) / (len(toxic) + len(clean) + 2)
-    least = max(3, len(toxic) // 200, math.ceil(math.log(10 * len(where) + 1) / -math.log(share)))
-    while len(picked) < most:
-        where = {x: left for x, s in where.items()
-                 if len(set((left := {i: w for i, w in s.items() if i not in covered}).values())) >= least}
-        if not where:
-            break
-        best = max(where, key=lambda x: (len(where[x]), len(x), x))
-        picked.append(best)
-        covered = set(where[best])
-    return tuple(picked)
+    covered: set[int] = set()
+
+    def pick(found: dict[str, dict[int, str]]) -> Iterator[str]:
+        least = max(3, len(toxic) // 200, math.ceil(math.log(10 * len(found) + 1) / -math.log(share)))
+        for _ in range(most):
+            found = {x: left for x, s in found.items()
+                     if len(set((left := {i: w for i, w in s.items() if i not in covered}).values())) >= least}
+            if not found:
+                return
+            best = max(found, key=lambda x: (len(found[x]), len(x), x))
+            covered.update(found[best])
+            yield best
+
+    sure = [x for x in INSULTS if once[x] <= max(1, len(where.get(x, ())))]
+    covered.update(*(where.get(x, ()) for x in sure))
+    ambiguous = tuple(pick({x: s for x, s in repeated.items() if len(s) > 2 and several[x] * 5 <= len(s)}))
+    sure += pick({x: s for x, s in where.items() if len(s) > 2 and once[x] * 100 <= len(s)})
+    return tuple(sure), ambiguous
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic",
@@ -186,9 +226,11 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic
     texts = {k: sorted({r.text for r in rows if r.label == k}) for k in (0, 1)}
     if not texts[0] or not texts[1]:
         return ToxicityModel(())
-    stems = learn_stems(texts[1], texts[0])
-    match = ClauseMatcher(stems)
-    x = np.log1p(np.array([match.counts(t) for k in (0, 1) for t in texts[k]], float))
+    stems, ambiguous = learn_stems(texts[1], texts[0])
+    match = ClauseMatcher(stems, ambiguous=ambiguous)
+    harmless = [(len(unsure), len(t)) for t in texts[0] if (unsure := match.read(t)[1])]
+    match.usual = sum(n for n, _ in harmless) / max(1, sum(size for _, size in harmless))
+    x = np.array([match.signals(t) for k in (0, 1) for t in texts[k]])
     y = np.repeat([0.0, 1.0], [len(texts[0]), len(texts[1])])
     w, b = PRIOR.copy(), -4.0
     for _ in range(60):
@@ -198,7 +240,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic
         step = np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design
                                + np.diag([0.5] * len(w) + [0.01]), design.T @ (y - p) - pull)
         w, b = w + np.clip(step[:-1], -1, 1), b + float(np.clip(step[-1], -1, 1))
-    return ToxicityModel(stems, tuple(np.maximum(w, 0.0).tolist()), b)
+    return ToxicityModel(stems, tuple(np.maximum(w, 0.0).tolist()), b, ambiguous=ambiguous, usual=match.usual)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -211,10 +253,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = shared.value
-        match = ClauseMatcher(fitted.stems, fitted.threats)
+        match = fitted.matcher()
         for batch in batches:
-            counts = np.array([match.counts(t.as_py()) for t in batch.column(text)], float).reshape(-1, len(SCORED))
-            z = np.log1p(counts) @ np.array(fitted.weights) + fitted.intercept
+            signals = np.array([match.signals(t.as_py()) for t in batch.column(text)]).reshape(-1, len(PRIOR))
+            z = signals @ np.array(fitted.weights) + fitted.intercept
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(1 / (1 + np.exp(-np.clip(z, -30, 30))), pa.float64())],
                 [*batch.schema.names, "score"])
