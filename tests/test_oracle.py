@@ -11,6 +11,7 @@ from tripcraft.operators import (
     duration,
     enrich,
     profiles,
+    progress,
     quality,
     trip_mix,
     volume,
@@ -73,6 +74,8 @@ CASES = {
     "airport_trip_share": (hail.airport_trip_share, zones.AIRPORT_TRIP_SHARE_SQL),
     "top_od_pairs_monthly": (hail.top_od_pairs_monthly, zones.TOP_OD_PAIRS_MONTHLY_SQL),
     "base_monthly_volume": (hail.base_monthly_volume, zones.BASE_MONTHLY_VOLUME_SQL),
+    "hail_trips_in_progress": (hail.hail_trips_in_progress, progress.HAIL_TRIPS_IN_PROGRESS_SQL),
+    "commute_mode_compare": (bike.commute_mode_compare, compare.COMMUTE_MODE_COMPARE_SQL),
     "hail_wait_time_monthly": (hail.hail_wait_time_monthly, trip_mix.HAIL_WAIT_TIME_MONTHLY_SQL),
     "bike_rider_type_monthly": (bike.bike_rider_type_monthly, bike_counts.BIKE_RIDER_TYPE_MONTHLY_SQL),
     "hail_speed_by_hour": (hail.hail_speed_by_hour, zones.HAIL_SPEED_BY_HOUR_SQL),

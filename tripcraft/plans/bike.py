@@ -15,6 +15,7 @@ from tripcraft.operators.bike_clean import (
 )
 from tripcraft.plans.jobs import run_bike_clean, run_bike_counts, stored_bike_lines
 from tripcraft.session import scratch_path
+from tripcraft.sinks import write_report_csv
 from tripcraft.sources import read_bike_clean_text, read_bike_lines, read_hail_trips, table_path
 
 
@@ -81,6 +82,15 @@ def bike_hail_monthly_compare(spark: SparkSession, sf_dir: str) -> DataFrame:
     return compare.bike_hail_monthly_compare(spark, hail, kept_trips(spark, sf_dir))
 
 
+def commute_mode_compare(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Median minutes of weekday trips of like length by ride-hailing and bike, stored as CSV."""
+    hail = read_hail_trips(spark, table_path(sf_dir, "hail_trips"))
+    report = compare.commute_mode_compare(hail, kept_trips(spark, sf_dir))
+    path = scratch_path(spark, "commute_mode_compare")
+    write_report_csv(report.orderBy("hour", "miles"), path)
+    return spark.read.schema(report.schema).option("header", True).csv(path)
+
+
 def bike_station_flows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each start month's ten busiest start-to-end station pairs."""
     return bike_counts.bike_station_flows(kept_lines(classify_bike_lines(bike_lines(spark, sf_dir))))

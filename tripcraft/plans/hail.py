@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcraft.operators import duration, profiles, quality, sketches, trip_mix, volume, zones
+from tripcraft.operators import duration, profiles, progress, quality, sketches, trip_mix, volume, zones
 from tripcraft.operators.cube import CUBE_COLUMNS, trip_cube
 from tripcraft.operators.enrich import (
     ENRICHED_TRIPS_SQL,
@@ -207,6 +207,11 @@ def hail_speed_by_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
     return zones.speed_by_hour(hail_raw(spark, sf_dir), _zones(spark, sf_dir))
 
 
+def hail_trips_in_progress(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each date's largest number of trips under way at once, per company."""
+    return progress.trips_in_progress(hail_raw(spark, sf_dir))
+
+
 def hail_wait_time_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Request-to-pickup and arrival-to-pickup seconds per company and month."""
     return trip_mix.wait_time_monthly(hail_raw(spark, sf_dir))
