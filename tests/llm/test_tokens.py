@@ -3,6 +3,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 from tripcraft.llm.packing import best_fit, pack_documents
 from tripcraft.llm.sentence_pieces import Pieces, decode_pieces, encode_pieces
 from tripcraft.llm.token_output import best_fit_decreasing, read_matrix, token_matrix
-from tripcraft.llm.tokens import tokenizer_file
+from tripcraft.llm.tokens import encoded_texts, tokenizer_file
 
 TEXTS = ["", None, " ", "Hello, World's  end\n\n42 cats; isn't it? ÉCOLE naïve", "<|endoftext|> a<|ENDOFTEXT|>b",
          "ΑΣ. ΑΣ.Α", "á 　  x ▁ 😀!", "x" * 5000, "go " * 9000, "same text", "same text"]
@@ -53,6 +54,16 @@ def test_matrix_gives_back_every_id(docs, expected):
     assert [sum((own[k] for k in sorted(own)), []) for own in found.values()] == expected
 
 
+def test_capitals_beside_a_text_that_keeps_its_case():
+    texts = ["Hello World", "ΑΣ Hello", "<|endoftext|> Hello"]
+    library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    for other in texts[1:]:
+        rows = pa.RecordBatch.from_pydict({"text": [texts[0], other]})
+        (_, flat, at), = encoded_texts([rows], tokenizer_file("word_bpe_49k.json"), 1)
+        assert [flat[a:b].tolist() for a, b in zip(at, at[1:])] == [
+            library.encode(t, add_special_tokens=False).ids + [1] for t in (texts[0], other)]
+
+
 def test_both_searches_find_the_tightest_bin():
     sizes = np.random.default_rng(1).integers(1, 101, 500)
     bins = best_fit_decreasing(sizes, 100)

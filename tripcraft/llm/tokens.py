@@ -140,8 +140,9 @@ class WordEncoder(UnitEncoder):
         return unit_spans(data, offsets)
 
     def encode_units(self, units: list[str]) -> list[list[int]]:
+        """Only words in lower case can go straight to the model, which does not lower case itself."""
         model = self.tokenizer.model
-        return [[x.id for x in model.tokenize(w)] if w.isascii() and w.isalpha()
+        return [[x.id for x in model.tokenize(w)] if w.isascii() and w.isalpha() and w.islower()
                 else self.tokenizer.encode(w, add_special_tokens=False).ids for w in units]
 
 
