@@ -19,6 +19,16 @@ from tripcraft.llm.tokens import tokenizer_file
 from tripcraft.llm.toxicity import score_toxicity, train_toxicity_model
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all columns but the text in ``others``, where no operator's own columns meet them."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("others"))
+
+
+def _restored(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns that ``_set_aside`` was given, with the text as it is now."""
+    return docs.select(*[F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents with a toxicity score under 0.7, learned from the labelled ones."""
     model = train_toxicity_model(docs, table(spark, sf_dir, "labels"))
@@ -32,9 +42,21 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    kept = near_duplicates(docs).where("component_id = doc_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of each group of near duplicates, the one with the smallest id.
+
+    Rows are compared whatever their ids, so of a document delivered twice one row stays,
+    and different texts under one id both do. Rows without id take part and come last in
+    their group. Texts without words are like no other; only their repeats under one id go.
+    """
+    rows = stored(_set_aside(docs).withColumn("row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row"), "n_shingles", "component_id")
+    wordless = F.col("n_shingles") == 0
+    kept = rows.select("row", "doc_id", F.xxhash64("text").alias("content")).join(groups, "row").groupBy(
+        F.when(~wordless | F.col("doc_id").isNull(), F.col("component_id")).alias("component"),
+        F.when(wordless, F.struct("doc_id", "content")).alias("same")) \
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")).alias("first"))
+    return _restored(rows.join(kept.select("first.row"), "row", "left_semi"), docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

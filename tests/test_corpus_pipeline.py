@@ -1,0 +1,21 @@
+"""Stages of the corpus pipeline on small made-up documents."""
+
+import numpy as np
+import pytest
+
+import corpus_pipeline
+
+
+@pytest.fixture(scope="module")
+def prose():
+    rng = np.random.default_rng(5)
+    return [" ".join("".join(rng.choice(list("abcdefghij"), 6)) for _ in range(40)) for _ in range(5)]
+
+
+def test_one_row_of_each_group_stays(spark, prose):
+    a, b, c, _, e = prose
+    rows = [(1, a), (1, a), (2, a + " end"), (3, b), (3, c), (4, None), (4, None), (5, None), (6, e)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(found, key=str) == sorted(
+        [(1, a), (3, b), (3, c), (4, None), (5, None), (6, e)], key=str)
