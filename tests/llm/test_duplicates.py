@@ -46,6 +46,13 @@ def test_groups_equal_brute_force(spark):
     assert found == groups_plainly(texts)
 
 
+def test_rows_without_id_are_in_the_result(spark):
+    text = "one two three four five six"
+    docs = spark.createDataFrame([(1, text), (2, text), (None, text), (None, None)], "doc_id long, text string")
+    assert sorted(map(tuple, near_duplicates(docs).collect()), key=str) == [
+        (1, 2, 1), (2, 2, 1), (None, 0, None), (None, 2, None)]
+
+
 def test_no_documents(spark):
     none = documents(spark, ["x"]).where("false")
     assert near_duplicates(none).count() == 0 and cut_repeats(none).count() == 0

@@ -13,9 +13,10 @@ def prose():
 
 
 def test_one_row_of_each_group_stays(spark, prose):
-    a, b, c, _, e = prose
-    rows = [(1, a), (1, a), (2, a + " end"), (3, b), (3, c), (4, None), (4, None), (5, None), (6, e)]
+    a, b, c, d, e = prose
+    rows = [(1, a), (1, a), (2, a + " end"), (3, b), (3, c), (4, None), (4, None), (5, None),
+            (None, d), (None, d), (None, b), (None, e), (6, e), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
     assert sorted(found, key=str) == sorted(
-        [(1, a), (3, b), (3, c), (4, None), (5, None), (6, e)], key=str)
+        [(1, a), (3, b), (3, c), (4, None), (5, None), (None, d), (6, e), (None, None)], key=str)

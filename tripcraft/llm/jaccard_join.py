@@ -295,10 +295,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, text: st
     Two documents are linked if their sets of ``width``-word shingles share at least
     ``percent`` of their union. ``component_id`` is the smallest id that links lead to.
     Null texts and texts without words have no shingles and are linked with nothing.
-    ``doc_id`` must be an integer without repeats; other columns are not read.
+    ``doc_id`` must be an integer without repeats; other columns are not read. Rows
+    without id keep their ``n_shingles``, are linked with nothing and have no ``component_id``.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
-    sets = stored(_measured(docs, width), "set-sizes")
+    measured = stored(_measured(docs, width), "set-sizes")
+    docs, sets = docs.where("doc_id is not null"), measured.where("doc_id is not null")
     entries = sets.agg(F.sum(F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)).first()[0] or 0
     blocks = max(1, -(-int(entries) // BLOCK_ENTRIES))
     frequent = _frequent(docs, width, percent, blocks)
@@ -340,5 +342,5 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, text: st
         more = _linked(across.unionAll(between).distinct(), whole, percent)
         if not more.isEmpty():
             found = _merged(found, more)
-    return sets.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+    return measured.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
