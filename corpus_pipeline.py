@@ -31,14 +31,14 @@ def _restored(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents with a toxicity score under 0.7, learned from the labelled ones."""
-    model = train_toxicity_model(docs, table(spark, sf_dir, "labels"))
-    return score_toxicity(docs, model).where("score < 0.7").select(*docs.columns)
+    model = train_toxicity_model(docs.select("doc_id", "text"), table(spark, sf_dir, "labels"))
+    return _restored(score_toxicity(_set_aside(docs), model).where("score < 0.7"), docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents with a quality score of at least 0.3, learned from the labelled ones."""
-    model = train_compression_model(docs, table(spark, sf_dir, "labels"))
-    return score_quality(docs, model).where("score >= 0.3").select(*docs.columns)
+    model = train_compression_model(docs.select("doc_id", "text"), table(spark, sf_dir, "labels"))
+    return _restored(score_quality(_set_aside(docs), model).where("score >= 0.3"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,10 +61,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that stand in an earlier document; drop texts of which nothing is left."""
-    done = remove_repeats(docs).where("text is null or text != '' or n_removed = 0")
+    done = remove_repeats(_set_aside(docs)).where("text is null or text != '' or n_removed = 0")
+    done = _restored(done, docs.columns)
     if "n_chars" in docs.columns:
         done = done.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return done.select(*docs.columns)
+    return done
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
