@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tripcraft.llm.components import connected_components
 from tripcraft.llm.jaccard_join import near_duplicates
 from tripcraft.llm.nearest import quantised, top_k, usable
-from tripcraft.llm.suffix_dedup import cut_repeats, remove_repeats
+from tripcraft.llm.suffix_dedup import cut_repeats, find_repeats, open_runs, remove_repeats
 from tripcraft.llm.suffix_sort import sort_windows
+from tripcraft.llm.text import unpack_columns
 
 
 def documents(spark, texts):
@@ -91,6 +92,29 @@ def test_repeats_equal_brute_force(spark):
         assert (r.n_bytes, r.n_removed, r.n_spans) == (len(raw), len(gone), sum(k - 1 not in gone for k in gone))
 
 
+def test_no_block_gets_all_runs_of_a_common_line(spark):
+    rng = np.random.default_rng(6)
+    noise = lambda n: "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), n))
+    texts = [noise(40) + "\nall rights are reserved by us\n" + noise(40) for _ in range(400)]
+    texts += [t[20:] + noise(9) for t in texts[:50]] + [noise(5) + texts[0][:75]] * 2
+    docs = documents(spark, texts).select("doc_id", "text", (F.col("doc_id") % 6).alias("home"))
+    sizes = {}
+    for r in open_runs(docs, 50, 8, 100).where("runs is not null or spread").collect():
+        windows = len(unpack_columns([r.places], *(np.uint64,) * 2, np.int64, np.uint32)[0]) if r.spread else \
+            int((unpack_columns([r.places], np.uint64, np.int64, *(np.uint32,) * 2)[3].astype(int) - 49).sum())
+        sizes[r.block] = sizes.get(r.block, 0) + windows
+    assert len(sizes) == 8 and max(sizes.values()) < 2 * sum(sizes.values()) / 8
+
+    def cuts(most_runs):
+        found = set()
+        for r in find_repeats(docs, 50, 8, most_runs).collect():
+            for a, b in zip(*unpack_columns([r.cuts], np.uint32, np.uint32)):
+                found.update((r.home, k) for k in range(a, b + 1))
+        return found
+
+    assert cuts(100) == cuts(10**9) == cuts(0) != set()
+
+
 def test_cut_characters_are_dropped_whole(spark):
     texts = ["x" + "é" * 40, "y" + "é" * 40 + "end", None, "�"]
     rows = {r.doc_id: r for r in remove_repeats(documents(spark, texts)).collect()}

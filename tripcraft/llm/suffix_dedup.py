@@ -9,6 +9,9 @@ would move each byte ``length`` times, so equal windows are first brought togeth
 * Windows on anchors that several documents have travel as runs of text. Equal runs
   are settled at once, within a task and again where they meet, so a passage with
   any number of copies arrives once from each task.
+* A short string that very many documents have, with other text around it each time, is
+  the anchor of very many different runs. Their windows travel one by one, as hashes that
+  spread them over all tasks.
 * What is left is ordered by deep-shallow suffix sorting, where equal windows become
   neighbours and all but those of the smallest document are cut.
 
@@ -32,6 +35,10 @@ ANCHOR = 20
 #: Text in one group of documents, and text whose anchors are compared together.
 GROUP_BYTES = 3 << 19
 BLOCK_BYTES = 4 << 20
+#: Runs on one anchor that are still compared in one task.
+MOST_RUNS = 10_000
+#: Bytes changed by this give a second hash, so that windows are told apart by 128 bits.
+OTHER_BYTES = np.uint8(0x55)
 #: An anchor's place within its group's text is kept in so many bits, which bounds a text to 256 MB.
 PLACE = np.uint64((1 << 28) - 1)
 ID = np.int64
@@ -114,67 +121,113 @@ def _join_runs(home: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.Tabl
     return pa.table({"home": pa.array(home[at], pa.int64()), "cuts": pa.array(rows, pa.binary())})
 
 
-def _settled(content: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Runs whose whole content a smaller document has too."""
-    order = np.argsort(content)
-    at = np.flatnonzero(np.diff(content[order], prepend=~content[order[:1]])) if len(content) else order
+def _settled(ids: np.ndarray, *content: np.ndarray) -> np.ndarray:
+    """Runs whose whole content, given as hashes, a smaller document has too."""
+    order = np.argsort(content[0]) if len(content) == 1 else np.lexsort(content)
+    new = np.ones(len(ids), bool)
+    new[1:] = np.any([x[order[1:]] != x[order[:-1]] for x in content], axis=0)
+    at = np.flatnonzero(new)
     least = np.minimum.reduceat(ids[order], at) if len(at) else ids
     out = np.zeros(len(ids), bool)
     out[order] = ids[order] > np.repeat(least, np.diff(np.append(at, len(ids))))
     return out
 
 
-def find_repeats(docs: DataFrame, length: int, blocks: int) -> DataFrame:
-    """``home`` and ``cuts``: packed ranges of windows that a smaller document has, for each group.
+def _steps(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``count`` numbers from each ``first`` on."""
+    return np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
 
-    ``docs`` has ``home``, ``doc_id`` and ``text``.
+
+def open_runs(docs: DataFrame, length: int, blocks: int, most_runs: int) -> DataFrame:
+    """What each group of documents sends to each block, in ``places``.
+
+    With ``runs``, these are runs of text on an anchor; with ``spread``, single windows of
+    anchors that have more than ``most_runs`` runs; else ranges that are known to be repeats.
     """
     def anchors(key: tuple, table: pa.Table) -> pa.Table:
         _, data, offsets, _ = _laid_out(table)
-        keys = np.unique(_short(_anchored_runs(data, offsets, length)[0]))
-        parts = [(k, pack_columns(keys[own])) for k, own in enumerate(_by_block(keys, blocks)) if len(own)]
+        keys, counts = np.unique(_short(_anchored_runs(data, offsets, length)[0]), return_counts=True)
+        parts = [(k, pack_columns(keys[own], counts[own].astype(np.uint32))) for k, own in enumerate(_by_block(keys, blocks)) if len(own)]
         return pa.table({"block": pa.array([k for k, _ in parts], pa.int32()),
                          "home": pa.array([key[0].as_py()] * len(parts), pa.int64()),
                          "anchors": pa.array([v for _, v in parts], pa.binary())})
 
     def meet(table: pa.Table) -> pa.Table:
-        parts = [unpack_columns([x.as_py()], np.uint64)[0] for x in table["anchors"]]
-        owner = np.repeat(np.arange(len(parts)), [len(x) for x in parts])
-        keys = np.concatenate(parts)
+        parts = [unpack_columns([x.as_py()], np.uint64, np.uint32) for x in table["anchors"]]
+        owner = np.repeat(np.arange(len(parts)), [len(x[0]) for x in parts])
+        keys, counts = (np.concatenate(x) for x in zip(*parts))
         shared = _several(keys, owner)
+        keys, counts = keys[shared], counts[shared]
+        _, key = np.unique(keys, return_inverse=True)
+        often = np.bincount(key, counts)[key] > most_runs if len(keys) else np.zeros(0, bool)
         cuts = np.searchsorted(owner[shared], np.arange(1, len(parts)))
         return pa.table({"home": table["home"], "anchors": pa.array(
-            [pack_columns(x) for x in np.split(keys[shared], cuts)], pa.binary())})
+            [pack_columns(*x) for x in zip(np.split(keys, cuts), np.split(often, cuts))], pa.binary())})
 
     def runs(key: tuple, table: pa.Table, shared: pa.Table) -> pa.Table:
         _, data, offsets, ids = _laid_out(table)
         keys, first, last, row = _anchored_runs(data, offsets, length)
-        elsewhere = np.sort(unpack_columns((x.as_py() for x in shared["anchors"]), np.uint64)[0])
+        elsewhere, often = unpack_columns((x.as_py() for x in shared["anchors"]), np.uint64, np.bool_)
+        often = elsewhere[often]
+        elsewhere = np.sort(elsewhere)
         wanted = _several(keys, ids[row])
         if len(elsewhere):
             short = _short(keys)
             wanted |= elsewhere[np.minimum(np.searchsorted(elsewhere, short), len(elsewhere) - 1)] == short
         keys, first, last, row = (x[wanted] for x in (keys, first, last, row))
         stop = last + length
-        done = _settled(span_hashes(data, first, stop), ids[row])
+        done = _settled(ids[row], span_hashes(data, first, stop))
         home = key[0].as_py()
-        out = [(home % blocks, None, pack_columns(first[done].astype(np.uint32), last[done].astype(np.uint32)))]
-        open_runs = np.flatnonzero(~done)
-        for block, own in enumerate(_by_block(_short(keys[open_runs]), blocks)):
+        known = [(first[done], last[done])]
+        spread = ~done & np.isin(_short(keys), often)
+        out = []
+        if spread.any():
+            count = last[spread] - first[spread] + 1
+            at, owner = _steps(first[spread], count), np.repeat(ids[row[spread]], count)
+            one, two = (rolling_hashes(x, length)[at] for x in (data, data ^ OTHER_BYTES))
+            later = _settled(owner, one, two)
+            known.append((at[later], at[later]))
+            one, two, owner, at = (x[~later] for x in (one, two, owner, at))
+            out += [(block, None, True, pack_columns(one[own], two[own], owner[own], at[own].astype(np.uint32)))
+                    for block, own in enumerate(_by_block(_short(one), blocks)) if len(own)]
+        out.append((home % blocks, None, False, pack_columns(*(np.concatenate(x).astype(np.uint32) for x in zip(*known)))))
+        left = np.flatnonzero(~done & ~spread)
+        for block, own in enumerate(_by_block(_short(keys[left]), blocks)):
             if len(own):
-                own = open_runs[own]
+                own = left[own]
                 size = stop[own] - first[own]
-                at = np.arange(size.sum()) + np.repeat(first[own] - np.cumsum(size) + size, size)
-                out.append((block, pack_columns(data[at]), pack_columns(
+                out.append((block, pack_columns(data[_steps(first[own], size)]), False, pack_columns(
                     keys[own], ids[row[own]], first[own].astype(np.uint32), size.astype(np.uint32))))
-        block, text, places = zip(*out)
+        block, text, single, places = zip(*out)
         return pa.table({"block": pa.array(block, pa.int32()), "home": pa.array([home] * len(out), pa.int64()),
-                         "runs": pa.array(text, pa.binary()), "places": pa.array(places, pa.binary())})
+                         "runs": pa.array(text, pa.binary()), "spread": pa.array(single),
+                         "places": pa.array(places, pa.binary())})
+
+    shared = docs.groupBy("home").applyInArrow(anchors, "block int, home long, anchors binary") \
+        .groupBy("block").applyInArrow(meet, "home long, anchors binary")
+    return docs.groupBy("home").cogroup(shared.groupBy("home")) \
+        .applyInArrow(runs, "block int, home long, runs binary, spread boolean, places binary")
+
+
+def find_repeats(docs: DataFrame, length: int, blocks: int, most_runs: int = MOST_RUNS) -> DataFrame:
+    """``home`` and ``cuts``: packed ranges of windows that a smaller document has, for each group.
+
+    ``docs`` has ``home``, ``doc_id`` and ``text``.
+    """
+    def compare_windows(table: pa.Table) -> pa.Table:
+        places = [unpack_columns([x.as_py()], np.uint64, np.uint64, ID, np.uint32) for x in table["places"]]
+        home = np.repeat(table["home"].to_numpy(), [len(x[0]) for x in places])
+        one, two, ids, at = (np.concatenate(x) for x in zip(*places))
+        later = _settled(ids, one, two)
+        return _join_runs(home[later], at[later], at[later])
 
     def compare(table: pa.Table) -> pa.Table:
-        known = table.filter(pc.is_null(table["runs"]))
+        single = table.filter(table["spread"])
+        known = table.filter(pc.and_(pc.is_null(table["runs"]), pc.invert(table["spread"])))
         table = table.filter(pc.is_valid(table["runs"]))
         known = pa.table({"home": known["home"], "cuts": known["places"]})
+        if len(single):
+            known = pa.concat_tables([known, compare_windows(single)])
         if not len(table):
             return known
         places = [unpack_columns([x.as_py()], np.uint64, ID, np.uint32, np.uint32) for x in table["places"]]
@@ -183,7 +236,7 @@ def find_repeats(docs: DataFrame, length: int, blocks: int) -> DataFrame:
         first, size = first.astype(np.int64), size.astype(np.int64)
         data = unpack_columns((x.as_py() for x in table["runs"]), np.uint8)[0]
         at = np.cumsum(size) - size
-        done = _settled(span_hashes(data, at, at + size), ids)
+        done = _settled(ids, span_hashes(data, at, at + size))
         found = [(home[done], first[done], first[done] + size[done] - length)]
         left = np.flatnonzero(~done)
         left = left[_several(keys[left], ids[left])]
@@ -203,11 +256,7 @@ def find_repeats(docs: DataFrame, length: int, blocks: int) -> DataFrame:
             found.append((home[owner[a]], first[owner[a]] + shift[a], first[owner[b]] + shift[b]))
         return pa.concat_tables([known, _join_runs(*(np.concatenate(x) for x in zip(*found)))])
 
-    shared = docs.groupBy("home").applyInArrow(anchors, "block int, home long, anchors binary") \
-        .groupBy("block").applyInArrow(meet, "home long, anchors binary")
-    return docs.groupBy("home").cogroup(shared.groupBy("home")) \
-        .applyInArrow(runs, "block int, home long, runs binary, places binary") \
-        .groupBy("block").applyInArrow(compare, "home long, cuts binary")
+    return open_runs(docs, length, blocks, most_runs).groupBy("block").applyInArrow(compare, "home long, cuts binary")
 
 
 def cut_repeats(docs: DataFrame, length: int = 50, text: str = "text") -> DataFrame:
