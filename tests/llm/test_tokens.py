@@ -43,6 +43,14 @@ def test_pieces_are_placed_without_loss(docs, expected):
     assert max(ends.values()) <= 4096 and len(ends) == -(-sum(map(len, expected)) // 4096)
 
 
+def test_input_in_order_of_length_takes_no_more_sequences(spark):
+    texts = ["go " * 2099] * 100 + ["go " * 499] * 300
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartitionByRange(4, "doc_id")
+    rows = pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    assert rows.agg({"length": "sum"}).first()[0] == 100 * 2100 + 300 * 500
+    assert rows.select("sequence_id").distinct().count() == 100
+
+
 def test_matrix_gives_back_every_id(docs, expected):
     rows = token_matrix(docs, tokenizer_file("word_bpe_49k.json"), capacity=512).collect()
     ids, positions = read_matrix(rows)

@@ -1,7 +1,8 @@
 """Best-fit packing of documents into training sequences, in a hierarchy.
 
-Each task encodes its documents and packs them by best fit, longest first. Bins
-that end up nearly full are done. The others travel as items, an id and a fill
+Documents are encoded and cut into pieces, whose lengths are spread over groups by a
+hash, so that each has long and short ones whatever the order of the input. Each group
+is packed by best fit, longest first. Bins that end up nearly full are done. The others travel as items, an id and a fill
 each, to groups that pack them again by best fit; this repeats until one group
 can hold what is left or nothing more fits. Only lengths move between tasks.
 """
@@ -13,14 +14,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcraft.llm.text import stored
 from tripcraft.llm.tokens import encoded_texts
 
-PIECE_SCHEMA = "piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+PIECE_SCHEMA = "piece int, start long, length long, ids_crc32 long"
+#: Pieces that are packed together at first.
+FIRST_GROUP = 10_000
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,34 +61,37 @@ def cut(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return owner, start, np.minimum(capacity, sizes[owner] - start)
 
 
-def pack_partitions(docs: DataFrame, tokenizer: str, end: int, capacity: int, text: str = "text") -> DataFrame:
-    """Encode and pack the documents of each partition by themselves."""
+def encoded_pieces(docs: DataFrame, tokenizer: str, end: int, capacity: int, text: str = "text") -> DataFrame:
+    """Place, length and checksum of each document's pieces."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, owners, starts, lengths, sums, seen = [], [], [], [], [], 0
         for rows, flat, at in encoded_texts(batches, tokenizer, end):
             owner, start, length = cut(np.diff(at), capacity)
             raw, first = memoryview(flat.astype("<u4").tobytes()), at[owner] + start
-            ids.append(rows.column("doc_id"))
-            owners.append(owner + seen)
-            starts.append(start)
-            lengths.append(length)
-            sums.append(np.fromiter((zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(first, first + length)),
-                                    np.int64, len(first)))
-            seen += len(rows)
-        if not seen:
-            return
-        owner, start, length, crc = map(np.concatenate, (owners, starts, lengths, sums))
-        bins, offset, _ = best_fit(length, capacity)
-        yield pa.RecordBatch.from_arrays(
-            [pa.chunked_array(ids).take(pa.array(owner)).combine_chunks(), pa.array(start // capacity, pa.int32()),
-             pa.array(start), pa.array(length), pa.array(crc),
-             pa.array(bins + (TaskContext.get().partitionId() << 33)), pa.array(offset)],
-            ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
+            crc = np.fromiter((zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(first, first + length)),
+                              np.int64, len(first))
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("doc_id").take(pa.array(owner)), pa.array(start // capacity, pa.int32()),
+                 pa.array(start), pa.array(length), pa.array(crc)],
+                ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return docs.select("doc_id", F.col(text).alias("text")).mapInArrow(
         run, f"doc_id {dict(docs.dtypes)['doc_id']}, {PIECE_SCHEMA}")
 
 
+def pack_groups(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Pack the pieces in groups that a hash forms: ``pieces`` with ``sequence_id`` and ``offset``."""
+    groups = max(1, -(-pieces.count() // FIRST_GROUP))
+
+    def pack(key: tuple, table: pa.Table) -> pa.Table:
+        bins, offset, _ = best_fit(table["length"].to_numpy(), capacity)
+        return table.drop_columns(["packer"]).append_column(
+            "sequence_id", pa.array(bins + (key[0].as_py() << 33))).append_column("offset", pa.array(offset))
+
+    return pieces.withColumn("packer", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)).cast("long")) \
+        .groupBy("packer").applyInArrow(
+            pack, f"doc_id {dict(pieces.dtypes)['doc_id']}, {PIECE_SCHEMA}, sequence_id long, offset long")
+
+
 def merge_underfull(pieces: DataFrame, capacity: int, nearly_full: int, group_size: int) -> tuple[DataFrame, int, int]:
     """One round over all bins with more room than ``nearly_full``: new pieces, groups, bins saved."""
     bins = pieces.groupBy("sequence_id").agg(F.sum("length").alias("fill")) \
@@ -121,7 +126,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int = 1, capacity: int
     one id. Texts over ``capacity`` are cut into full pieces and a last one. Repeated
     ids keep their rows; an empty table gives none.
     """
-    pieces = stored(pack_partitions(docs, tokenizer, end, capacity, text), "pieces")
+    pieces = stored(encoded_pieces(docs, tokenizer, end, capacity, text), "lengths")
+    pieces = stored(pack_groups(pieces, capacity), "pieces")
     while True:
         pieces, groups, moved = merge_underfull(pieces, capacity, nearly_full, group_size)
         if groups == 1 or moved == 0:
