@@ -116,10 +116,14 @@ def test_no_block_gets_all_runs_of_a_common_line(spark):
 
 
 def test_cut_characters_are_dropped_whole(spark):
-    texts = ["x" + "é" * 40, "y" + "é" * 40 + "end", None, "�"]
+    texts = ["x" + "é" * 40, "y" + "é" * 40 + "end", None, "�", "é" * 40 + "�end�",
+             "😀" + "a" * 49, "\U0001f680\U0001f600" + "a" * 49 + "�", "\U0001f640" + "a" * 49]
     rows = {r.doc_id: r for r in remove_repeats(documents(spark, texts)).collect()}
     assert rows[1].text == "yend" and rows[1].n_removed == 80
     assert rows[0].text == texts[0] and rows[2].text is None and rows[3].text == "�"
+    assert rows[4].text == "�end�"  # replacement characters of the text itself stay
+    assert rows[6].text == "\U0001f680�"
+    assert rows[7].text == "" and rows[7].n_removed == 50  # 3 of the first character's 4 bytes stood there before
 
 
 def test_nearest_equal_brute_force(spark):

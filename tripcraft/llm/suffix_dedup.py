@@ -259,14 +259,23 @@ def find_repeats(docs: DataFrame, length: int, blocks: int, most_runs: int = MOS
     return open_runs(docs, length, blocks, most_runs).groupBy("block").applyInArrow(compare, "home long, cuts binary")
 
 
-def cut_repeats(docs: DataFrame, length: int = 50, text: str = "text") -> DataFrame:
+def _whole_characters(data: np.ndarray, offsets: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """``gone`` with all bytes of each UTF-8 character of which any byte is gone."""
+    first = (data & 0xC0) != 0x80
+    first[offsets[:-1][offsets[:-1] < len(data)]] = True
+    at = np.flatnonzero(first)
+    return np.repeat(np.logical_or.reduceat(gone, at), np.diff(np.append(at, len(data)))) if len(at) else gone
+
+
+def cut_repeats(docs: DataFrame, length: int = 50, text: str = "text", whole_characters: bool = False) -> DataFrame:
     """All rows with ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     ``kept`` is the UTF-8 text without each byte that a ``length``-byte string covers
     which also starts in a document with a smaller ``doc_id`` (an integer). Strings
     never cross documents and are judged on the texts as given. Null texts count
     as empty. Rows with equal ids do not cut each other; a null id is the largest.
-    Older columns of these names are replaced.
+    Older columns of these names are replaced. With ``whole_characters``, ``kept`` also
+    lacks the rest of characters that a cut divides.
     """
     added = StructType.fromDDL("kept binary, n_bytes long, n_removed long, n_spans long")
     docs = docs.drop(*added.names, "home")
@@ -289,8 +298,9 @@ def cut_repeats(docs: DataFrame, length: int = 50, text: str = "text") -> DataFr
         begins[inner] = gone[inner]
         total = np.concatenate([[0], np.cumsum(gone)])
         spans = np.concatenate([[0], np.cumsum(begins)])
-        kept = data[~gone].tobytes()
-        at = offsets - total[offsets]
+        dropped = _whole_characters(data, offsets, gone) if whole_characters else gone
+        kept = data[~dropped].tobytes()
+        at = offsets - np.concatenate([[0], np.cumsum(dropped)])[offsets]
         columns = {"kept": pa.array([kept[a:b] for a, b in zip(at, at[1:])], pa.binary()),
                    "n_bytes": pa.array(np.diff(offsets)), "n_removed": pa.array(np.diff(total[offsets])),
                    "n_spans": pa.array(np.diff(spans[offsets]))}
@@ -311,7 +321,6 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text") -> Dat
     Characters of which only a part is left are dropped; null texts stay null. See
     ``cut_repeats`` for what counts as repeated.
     """
-    whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    return cut_repeats(docs, length, text).withColumn(
-        text, F.when(F.col(text).isNull() | (F.col("n_removed") == 0), F.col(text)).otherwise(whole)) \
+    return cut_repeats(docs, length, text, whole_characters=True).withColumn(
+        text, F.when(F.col(text).isNotNull(), F.col("kept").cast("string"))) \
         .drop("kept", "n_bytes")
