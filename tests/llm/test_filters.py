@@ -117,6 +117,9 @@ def test_clauses_are_judged_by_their_grammar():
     assert found("She wrote that some call him a fool") == {DENIED}
     assert found("I never said. Fools!") == {INSULT}
     assert found("I will find you and kill you") == {"aimed threat"}
+    assert found("I will hurt you") == found("We destroy  you all.") == {"threat"}
+    assert found("I would never hurt you") == {DENIED}
+    assert not found("It can hurt. You destroy it") and found("hurt you fool") == {"threat", AIMED}
     assert not found("befool") and not found(None)
 
 

@@ -117,15 +117,16 @@ class ClauseMatcher:
         self.stems, self.threats, self.ambiguous, self.usual = stems, frozenset(threats), ambiguous, usual
         self.machine = clause_machine()
         self.hits = ahocorasick.Automaton()
-        for x in (*stems, *threats, *ambiguous):
+        for x in (*stems, *(x.split()[0] for x in threats), *ambiguous):
             self.hits.add_word(x, len(x))
         if len(self.hits):
             self.hits.make_automaton()
 
-    def symbol(self, word: str) -> int:
+    def symbol(self, word: str, following: str = "") -> int:
+        """A word's symbol; some words are a threat only before a certain other one."""
         if word.startswith(self.stems) or word.startswith(self.ambiguous):
             return INSULT
-        return (THREAT if word in self.threats else TARGET if word in TARGETS
+        return (THREAT if word in self.threats or f"{word} {following}" in self.threats else TARGET if word in TARGETS
                 else NEGATION if word in NEGATIONS else REPORT if word in REPORTS else OTHER)
 
     def clauses(self, text: str) -> Iterator[str]:
@@ -147,7 +148,7 @@ class ClauseMatcher:
         found, unsure = Counter(), set()
         for clause in self.clauses(text or ""):
             words = WORD.findall(clause)
-            for word, out in zip(words, self.machine.run(map(self.symbol, words))):
+            for word, out in zip(words, self.machine.run(map(self.symbol, words, [*words[1:], ""]))):
                 if not word.startswith(self.ambiguous) or word.startswith(self.stems):
                     found[out] += 1
                 elif out != DENIED:
