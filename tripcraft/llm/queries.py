@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripcraft.llm.centroids import cluster, stepped
 from tripcraft.llm.compression_quality import score_quality, train_compression_model
 from tripcraft.llm.jaccard_join import near_duplicates
 from tripcraft.llm.language import identify_language, train_language_model
 from tripcraft.llm.nearest import quantised, top_k, usable
 from tripcraft.llm.packing import pack_documents
+from tripcraft.llm.page_text import main_text
 from tripcraft.llm.quality_rules import quality_rules
 from tripcraft.llm.sentence_pieces import decode_pieces, encode_pieces
 from tripcraft.llm.suffix_dedup import cut_repeats
@@ -89,3 +93,23 @@ def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return decode_pieces(encode_pieces(docs, model), model).select(
         "doc_id", F.size("ids").alias("n_ids"), "ids",
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector of 64 components with its cluster of eight, on components in steps of 1/1024."""
+    vectors = table(spark, folder, "embeddings").where(F.size("embedding") == 64).select(
+        "vec_id", stepped(F.col("embedding")).alias("vector"))
+    start = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    assigned, centroids = cluster(vectors, start)
+    sums = {r["cluster"]: r["s"] for r in assigned.groupBy("cluster").agg(F.sum("distance").alias("s")).collect()}
+    names = [sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    facts = spark.createDataFrame([(k, sums.get(k, 0), sum(sums.values()), name) for k, name in enumerate(names)],
+                                  "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(facts), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page and its number of characters."""
+    return main_text(table(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").alias("n_chars")
+                                                           .cast("long"))
