@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripcraft.llm.compression_quality import score_quality, train_compression_model
 from tripcraft.llm.language import identify_language, train_language_model
-from tripcraft.llm.quality_rules import quality_rules, text_statistics
+from tripcraft.llm.quality_rules import FEATURE_FLOOR, measure, quality_rules, robust_outliers, text_statistics
 from tripcraft.llm.toxicity import AIMED, DENIED, INSULT, ClauseMatcher, score_toxicity, train_toxicity_model
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string"
@@ -38,6 +38,36 @@ def test_statistics_equal_a_plain_count(spark):
             measured_plainly(texts[r.doc_id])
 
 
+def test_repeated_first_lines_of_later_texts():
+    texts = ["first\nfirst", "again\nx\nagain", "", "again", " \nz\n \nz\nz"]
+    raw = [t.encode() for t in texts]
+    found = measure(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+    assert found["n_dup_lines"].tolist() == [1, 1, 0, 0, 2]
+
+
+def test_estimate_equals_plain_concentration_steps(spark):
+    rng = np.random.default_rng(8)
+    n = 400
+    counts = np.column_stack([rng.integers(60, 400, n), rng.integers(200, 3000, n), rng.integers(0, 40, n),
+                              rng.integers(0, 3, n), rng.integers(0, 20, n), rng.integers(5, 30, n)])
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
+    stats = spark.createDataFrame([(i, "en", "web", *row) for i, row in enumerate(counts.tolist())],
+                                  ["doc_id", "lang", "source", *names])
+    words, chars, symbols, dup, repeats, lines = counts.T.astype(float)
+    share = lambda part, whole: np.arcsin(np.sqrt(np.minimum(1, part / np.maximum(whole, 1))))
+    x = np.column_stack([np.log1p(words), np.log((chars + 1) / (words + 1)), share(symbols, chars), share(dup, lines),
+                         share(repeats, words)])
+    floor = np.diag(np.square(list(FEATURE_FLOOR.values())))
+    lower = lambda values, at: np.sort(values)[int(np.ceil(at * n)) - 1]
+    centre, precision = np.array([lower(column, 0.5) for column in x.T]), np.linalg.inv(floor)
+    away = lambda: np.einsum("ij,jk,ik->i", x - centre, precision, x - centre)
+    for _ in range(3):
+        near = x[away() <= lower(away(), 0.75)]
+        centre, precision = near.mean(0), np.linalg.inv(1.6 * np.cov(near.T, bias=True) + floor)
+    found = np.array([r.distance for r in robust_outliers(stats).orderBy("doc_id").collect()])
+    assert np.allclose(found, away(), rtol=1e-6)
+
+
 def test_rules_reject_the_outlier_and_short_texts_only(spark):
     rng = np.random.default_rng(2)
     prose = lambda n: " ".join("".join(rng.choice(list("abcdefghij"), rng.integers(2, 9))) for _ in range(n))

@@ -7,7 +7,9 @@ nearest to the current centre and take mean and covariance from those. A
 document is rejected if its squared Mahalanobis distance exceeds ``cutoff``.
 
 The steps are grouped sums over a narrow table of statistics, so a source with a
-third of all rows is summed in parallel like any other.
+third of all rows is summed in parallel like any other. What they return has one
+row per group and is stored: Spark knows its size and sends it to all tasks while it
+is small, so documents are not shuffled by language and source.
 """
 
 from __future__ import annotations
@@ -62,9 +64,10 @@ def measure(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     breaks = np.flatnonzero(data == 10)
     line_starts = np.unique(np.concatenate([offsets[:-1], breaks + 1]))
     line_starts = line_starts[line_starts < len(data)]
-    stops = np.unique(np.concatenate([offsets[1:], breaks]))
-    line_ends = stops[np.searchsorted(stops, line_starts, "left")] if len(line_starts) else line_starts
-    # A line that starts where its text ends would borrow the next text's end.
+    # A line ends at the next break, or else with its text.
+    own = np.searchsorted(offsets, line_starts, "right") - 1
+    stops = np.append(breaks, len(data))
+    line_ends = np.minimum(stops[np.searchsorted(breaks, line_starts)], offsets[own + 1])
     has_word = np.searchsorted(starts, line_ends, "left") > np.searchsorted(starts, line_starts, "left")
     line_starts, line_ends = line_starts[has_word], line_ends[has_word]
     line_rows = np.searchsorted(offsets, line_starts, "right") - 1
@@ -149,7 +152,7 @@ def robust_outliers(stats: DataFrame, coverage: float = 0.75, steps: int = 3,
     """``stats`` with ``distance`` (squared Mahalanobis) and ``outlier`` for each row.
 
     ``coverage`` is the share of rows that each concentration step keeps. Null
-    languages and sources form groups of their own.
+    languages and sources are grouped with empty ones.
     """
     sums = [F.count("*").alias("n"), F.array(*[F.sum(a) for a in FEATURES]).alias("total"),
             F.array(*[F.sum(F.col(a) * F.col(b)) for i, a in enumerate(FEATURES)
@@ -163,7 +166,8 @@ def robust_outliers(stats: DataFrame, coverage: float = 0.75, steps: int = 3,
     estimate = stored(middle.withColumn("precision", F.array(*[F.lit(float(x)) for x in start])), "mcd")
     for _ in range(steps):
         measured = rows.join(estimate, group).withColumn("distance", _distance())
-        near = measured.groupBy(*group).agg(F.percentile_approx("distance", coverage, 1000).alias("reach"))
+        near = stored(measured.groupBy(*group).agg(F.percentile_approx("distance", coverage, 1000).alias("reach")),
+                      "mcd-reach")
         kept = measured.join(near, group).where("distance <= reach")
         # The nearest 75 % of a normal cloud spread less than the whole of it.
         estimate = stored(_estimates(kept.groupBy(*group).agg(*sums), 1.6), "mcd")
