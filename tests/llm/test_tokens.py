@@ -98,3 +98,13 @@ def test_unigram_way_has_the_highest_score():
         best[end] = max(best[k] + pieces.scores[pieces.whole[text[k:end]]]
                         for k in range(end) if text[k:end] in pieces.whole)
     assert sum(pieces.scores[i] for i in pieces.encode(text)) == best[len(text)]
+
+
+def test_check_of_the_round_trip(docs):
+    path = tokenizer_file("piece_bpe_32k.model")
+    rows = encode_pieces(docs, path, check=True).orderBy("doc_id").collect()
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    assert [r.ids for r in rows] == [library.encode(t or "") for t in TEXTS]
+    # The model reads its own space sign as a space.
+    assert [r.round_trip for r in rows] == ["▁" not in (t or "") for t in TEXTS]
+    assert encode_pieces(docs.where("false"), path, check=True).count() == 0

@@ -15,7 +15,7 @@ from tripcraft.llm.nearest import quantised, top_k, usable
 from tripcraft.llm.packing import pack_documents
 from tripcraft.llm.page_text import main_text
 from tripcraft.llm.quality_rules import quality_rules
-from tripcraft.llm.sentence_pieces import decode_pieces, encode_pieces
+from tripcraft.llm.sentence_pieces import encode_pieces
 from tripcraft.llm.suffix_dedup import cut_repeats
 from tripcraft.llm.text import id_remainder, table
 from tripcraft.llm.token_output import token_matrix
@@ -90,9 +90,7 @@ def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives its text again."""
     model = tokenizer_file("piece_bpe_32k.model")
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return decode_pieces(encode_pieces(docs, model), model).select(
-        "doc_id", F.size("ids").alias("n_ids"), "ids",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    return encode_pieces(docs, model, check=True).select("doc_id", F.size("ids").alias("n_ids"), "ids", "round_trip")
 
 
 def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:

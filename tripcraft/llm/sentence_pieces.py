@@ -26,6 +26,8 @@ from tripcraft.llm.text import text_chunks
 from tripcraft.llm.tokens import UnitEncoder
 
 SPACE = "▁"
+#: Remembered answers about neighbouring pieces; a new one takes the place of an older one.
+REMEMBERED = 1 << 18
 
 
 class Pieces:
@@ -40,12 +42,11 @@ class Pieces:
         self.bytes = {int(self.texts[i][3:-1], 16): i for i in ids if model.is_byte(i)}
         self.whole = {self.texts[i]: i for i in ids if not (
             model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
-        self.control = {i for i in ids if model.is_control(i)}
         self.automaton = ahocorasick.Automaton()
         for text, i in self.whole.items():
             self.automaton.add_word(text, (i, len(text)))
         self.automaton.make_automaton()
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        self.neighbours = [-1] * REMEMBERED
 
     def merged(self, text: str) -> list[str]:
         """Byte-pair merging: join the neighbours with the highest score until none are left."""
@@ -60,13 +61,12 @@ class Pieces:
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether merging the text of both pieces leaves just these two."""
-        known = self.neighbours.get((left, right))
-        if known is None:
+        pair = left * len(self.texts) + right
+        slot = pair % REMEMBERED
+        if self.neighbours[slot] >> 1 != pair:
             a, b = self.texts[left], self.texts[right]
-            if len(self.neighbours) > 2_000_000:
-                self.neighbours.clear()
-            known = self.neighbours[left, right] = self.merged(a + b) == [a, b]
-        return known
+            self.neighbours[slot] = pair << 1 | (self.merged(a + b) == [a, b])
+        return bool(self.neighbours[slot] & 1)
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text in which spaces are ``SPACE`` already."""
@@ -101,7 +101,7 @@ class PieceEncoder(UnitEncoder):
     """Cuts texts between characters that stand side by side in no piece."""
 
     def __init__(self, path: str, unigram: bool):
-        super().__init__(bits=22)
+        super().__init__()
         self.pieces = Pieces(path, unigram)
         letter = np.array([chr(i).isalpha() for i in range(128)])
         cut = np.zeros((256, 256), bool)
@@ -132,22 +132,57 @@ def piece_encoder(path: str, unigram: bool) -> PieceEncoder:
     return PieceEncoder(path, unigram)
 
 
-def encode_pieces(docs: DataFrame, model: str, text: str = "text", unigram: bool = False) -> DataFrame:
+class PieceDecoder:
+    """The bytes that each id stands for."""
+
+    def __init__(self, path: str):
+        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        raw = [bytes([int(text[3:-1], 16)]) if model.is_byte(i) else b"" if model.is_control(i)
+               else text.replace(SPACE, " ").encode() for i, text in enumerate(
+                   map(model.id_to_piece, range(model.get_piece_size())))]
+        self.sizes = np.array([len(x) for x in raw])
+        self.begin, self.store = np.cumsum(self.sizes) - self.sizes, np.frombuffer(b"".join(raw), np.uint8)
+
+    def decode(self, flat: np.ndarray, at: np.ndarray) -> list[bytes]:
+        """The UTF-8 text of each run of ids; ``at`` says where they begin and end."""
+        total = np.concatenate([[0], np.cumsum(self.sizes[flat])])
+        data = self.store[np.arange(total[-1]) + np.repeat(self.begin[flat] - total[:-1], self.sizes[flat])].tobytes()
+        ends = total[at].tolist()
+        # The model puts a space before every text.
+        return [data[a + (data[a:a + 1] == b" "):b] for a, b in zip(ends, ends[1:])]
+
+
+@lru_cache(maxsize=2)
+def piece_decoder(path: str) -> PieceDecoder:
+    """One decoder for each worker process."""
+    return PieceDecoder(path)
+
+
+def encode_pieces(docs: DataFrame, model: str, text: str = "text", unigram: bool = False,
+                  check: bool = False) -> DataFrame:
     """All columns of ``docs`` with ``ids`` (array of int), the pieces of the whole text.
 
-    Null and empty texts have no ids. ``model`` is the path of a model file. An older
-    column ``ids`` is replaced.
+    Null and empty texts have no ids. ``model`` is the path of a model file. With
+    ``check``, the column ``round_trip`` says whether decoding the ids gives the
+    text again. Older columns of these names are replaced. Repeated rows have equal
+    ids, and an empty table stays empty.
     """
-    docs = docs.drop("ids")
+    added = ["ids", "round_trip"] if check else ["ids"]
+    docs = docs.drop(*added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model, unigram)
         for rows, data, offsets in text_chunks(batches, text):
             flat, at = encoder.encode(data, offsets)
-            ids = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(flat.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([*rows.columns, ids], [*rows.schema.names, "ids"])
+            new = [pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(flat.astype(np.int32)))]
+            if check:
+                raw, ends = data.tobytes(), offsets.tolist()
+                new.append(pa.array([found == raw[a:b] for found, a, b in zip(
+                    piece_decoder(model).decode(flat, at), ends, ends[1:])], pa.bool_()))
+            yield pa.RecordBatch.from_arrays([*rows.columns, *new], [*rows.schema.names, *added])
 
-    return docs.mapInArrow(run, docs.withColumn("ids", F.lit(None).cast("array<int>")).schema)
+    types = {"ids": "array<int>", "round_trip": "boolean"}
+    return docs.mapInArrow(run, docs.withColumns({k: F.lit(None).cast(types[k]) for k in added}).schema)
 
 
 def decode_pieces(docs: DataFrame, model: str, ids: str = "ids") -> DataFrame:
@@ -159,23 +194,16 @@ def decode_pieces(docs: DataFrame, model: str, ids: str = "ids") -> DataFrame:
     docs = docs.drop("decoded")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = piece_encoder(model, False).pieces
-        value = {i: bytes([b]) for b, i in pieces.bytes.items()} | {i: b"" for i in pieces.control}
-        raw = [value.get(i, x.replace(SPACE, " ").encode()) for i, x in enumerate(pieces.texts)]
-        sizes = np.array([len(x) for x in raw])
-        begin, store = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(raw), np.uint8)
+        decoder = piece_decoder(model)
         for batch in batches:
             for first in range(0, len(batch), 500):
                 part = batch.slice(first, 500)
                 column = part.column(ids)
-                flat = column.flatten().to_numpy(zero_copy_only=False)
                 counts = np.array([len(x) if x.is_valid else 0 for x in column], np.int64)
-                total = np.concatenate([[0], np.cumsum(sizes[flat])])
-                data = store[np.arange(total[-1]) + np.repeat(begin[flat] - total[:-1], sizes[flat])].tobytes()
-                at = total[np.concatenate([[0], np.cumsum(counts)])].tolist()
-                # The model puts a space before every text.
-                texts = [data[a + (data[a:a + 1] == b" "):b].decode("utf-8", "replace") for a, b in zip(at, at[1:])]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
-                                                 [*part.schema.names, "decoded"])
+                texts = decoder.decode(column.flatten().to_numpy(zero_copy_only=False),
+                                       np.concatenate([[0], np.cumsum(counts)]))
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array([t.decode("utf-8", "replace") for t in texts], pa.string())],
+                    [*part.schema.names, "decoded"])
 
     return docs.mapInArrow(run, docs.withColumn("decoded", F.lit("")).schema)
