@@ -6,6 +6,7 @@ from tests.oracle import assert_same_rows, duckdb_rows
 from tripcraft.operators import (
     bike_clean,
     bike_counts,
+    column_profile,
     compare,
     cube,
     duration,
@@ -13,11 +14,13 @@ from tripcraft.operators import (
     profiles,
     progress,
     quality,
+    stations,
     trip_mix,
     volume,
     zones,
 )
 from tripcraft.plans import bike, hail
+from tripcraft.schemas import HAIL_TRIPS_SCHEMA
 
 CASES = {
     "hail_trip_enrichment": (hail.hail_trip_enrichment, enrich.HAIL_TRIP_ENRICHMENT_SQL),
@@ -85,6 +88,8 @@ CASES = {
     "hail_duration_run": (hail.hail_duration_run, hail.HAIL_DURATION_RUN_SQL),
     "hail_all_reports_run": (hail.hail_all_reports_run, hail.HAIL_ALL_REPORTS_RUN_SQL),
     "hail_trips_partitioned_write": (hail.hail_trips_partitioned_write, hail.HAIL_TRIPS_PARTITIONED_WRITE_SQL),
+    "bike_station_registry": (bike.bike_station_registry, stations.BIKE_STATION_REGISTRY_SQL),
+    "bike_station_shortfall": (bike.bike_station_shortfall, stations.BIKE_STATION_SHORTFALL_SQL),
     "bike_count_run": (bike.bike_count_run, bike.BIKE_COUNT_RUN_SQL),
 }
 
@@ -96,3 +101,14 @@ def test_matches_duckdb(spark, data_root, folder, name):
     path = f"{data_root}/{folder}"
     actual = [tuple(r) for r in query(spark, path).collect()]
     assert_same_rows(actual, duckdb_rows(sql, path))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_column_profile_matches_but_for_estimated_counts(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    exact = {r[:2]: r[2:] for r in duckdb_rows(column_profile.column_profile_sql(HAIL_TRIPS_SCHEMA), path)}
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in hail.hail_column_profile(spark, path).collect()}
+    assert set(found) == set(exact)
+    for key, (rows, nulls, distinct, *extremes) in found.items():
+        assert (rows, nulls, *extremes) == (*exact[key][:2], *exact[key][3:]), key
+        assert abs(distinct - exact[key][2]) <= 0.05 * exact[key][2], key

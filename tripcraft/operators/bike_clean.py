@@ -123,7 +123,7 @@ def classify_bike_lines(lines: DataFrame) -> DataFrame:
     staged = texts.select("*", F.explode(F.array(times)).alias("t")).select(
         "value", "source_file", "fields", "start_text", "end_text",
         *[f"{k}_text" for k in COORDINATES], "t.started_at", "t.ended_at",
-        *[_number(F.col(f"{k}_text")).alias(k) for k in COORDINATES], "layout")
+        *[number(F.col(f"{k}_text")).alias(k) for k in COORDINATES], "layout")
     reason = (F.when(F.col("layout").isNull(), F.lit(FIELD_COUNT))
               .when(bike_is_header(F.col("fields")), F.lit(HEADER))
               .when(F.col("started_at").isNull() | F.col("ended_at").isNull(), F.lit(BAD_TIMESTAMP))
@@ -131,7 +131,7 @@ def classify_bike_lines(lines: DataFrame) -> DataFrame:
     return staged.withColumn("reason", reason).drop("layout")
 
 
-def _number(text: Column) -> Column:
+def number(text: Column) -> Column:
     """A decimal number, else null; a plain cast would also take '1d', '40.7f' and 'NaN'."""
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripcraft.operators import bike_counts, compare
+from tripcraft.operators import bike_counts, compare, stations
 from tripcraft.operators.bike_clean import (
     BIKE_CLASSIFIED_SQL,
     COORDINATES,
@@ -15,7 +15,7 @@ from tripcraft.operators.bike_clean import (
 )
 from tripcraft.plans.jobs import run_bike_clean, run_bike_counts, stored_bike_lines
 from tripcraft.session import scratch_path
-from tripcraft.sinks import write_report_csv
+from tripcraft.sinks import write_once, write_report_csv
 from tripcraft.sources import read_bike_clean_text, read_bike_lines, read_hail_trips, table_path
 
 
@@ -101,6 +101,19 @@ def bike_rider_type_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bike_counts.bike_rider_type_monthly(kept_lines(classify_bike_lines(bike_lines(spark, sf_dir))))
 
 
+def bike_station_registry(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The station list of both layouts, stored as a table and read back."""
+    root = scratch_path(spark, "bike_stations")
+    write_once(stations.station_uses(kept_lines(classify_bike_lines(bike_lines(spark, sf_dir)))), f"{root}/uses")
+    write_once(stations.station_registry(spark.read.parquet(f"{root}/uses")), f"{root}/stations")
+    return spark.read.parquet(f"{root}/stations")
+
+
+def bike_station_shortfall(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bikes that each station runs short of, per date."""
+    return stations.station_shortfall(kept_lines(classify_bike_lines(bike_lines(spark, sf_dir))))
+
+
 # The same results as DuckDB SQL for the tests (over the bike_lines view): each count's rows.
 BIKE_COUNT_RUN_SQL = f"""WITH c AS ({BIKE_CLASSIFIED_SQL}), k AS (SELECT * FROM c WHERE reason IS NULL)
 SELECT 'total' AS report, CAST(1 AS BIGINT) AS rows

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcraft.operators import duration, profiles, progress, quality, sketches, trip_mix, volume, zones
+from tripcraft.operators import column_profile, duration, profiles, progress, quality, sketches, trip_mix, volume, zones
 from tripcraft.operators.cube import CUBE_COLUMNS, trip_cube
 from tripcraft.operators.enrich import (
     ENRICHED_TRIPS_SQL,
@@ -256,6 +256,11 @@ def shared_match_rate_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trip_mix.shared_match_rate_monthly(hail_raw(spark, sf_dir))
 
 
+def hail_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Nulls, distinct values and extremes of every column of every landed file."""
+    return column_profile.column_profile(hail_raw(spark, sf_dir))
+
+
 def driver_pay_share_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Drivers' share of passenger fares, per company and month."""
     return trip_mix.driver_pay_share_monthly(hail_raw(spark, sf_dir))

@@ -1,5 +1,6 @@
 """Writers of reports, counts, cleaned text and trip tables."""
 
+from tripcraft.sinks.deliveries import deliver, delivered
 from tripcraft.sinks.files import (
     output_folder,
     preview,
@@ -10,5 +11,5 @@ from tripcraft.sinks.files import (
     write_trips_parquet,
 )
 
-__all__ = ["output_folder", "preview", "write_bike_clean_text", "write_counts_tsv", "write_once",
+__all__ = ["deliver", "delivered", "output_folder", "preview", "write_bike_clean_text", "write_counts_tsv", "write_once",
            "write_report_csv", "write_trips_parquet"]

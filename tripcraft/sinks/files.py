@@ -87,7 +87,7 @@ def preview(df: DataFrame, n: int = 5, truncate: bool = False, label: str | None
     df.show(n, truncate=truncate)
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """The Hadoop path of ``path`` in full, and its file system."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -108,15 +108,15 @@ def output_folder(spark: SparkSession, root: str, replace: bool = False) -> Iter
     ``replace`` is set; it is then kept beside the new one as
     ``_<name>-replaced-<id>``. What a failed run wrote is removed.
     """
-    target, fs = _file_system(spark, root)
+    target, fs = file_system(spark, root)
     if fs.exists(target) and not replace:
         raise FileExistsError(f"{root} exists; pass replace=True to put a new one in its place")
-    beside = lambda word: _file_system(spark, f"{target.getParent()}/_{target.getName()}-{word}-{run}")[0]
+    beside = lambda word: file_system(spark, f"{target.getParent()}/_{target.getName()}-{word}-{run}")[0]
     run = uuid.uuid4().hex[:12]
     staged, old = beside("unfinished"), beside("replaced")
     try:
         yield staged.toString()
-        fs.create(_file_system(spark, f"{staged}/_SUCCESS")[0], True).close()
+        fs.create(file_system(spark, f"{staged}/_SUCCESS")[0], True).close()
         if replace and fs.exists(target):
             _move(fs, target, old)
         elif fs.exists(target):
@@ -134,7 +134,7 @@ def output_folder(spark: SparkSession, root: str, replace: bool = False) -> Iter
 
 def write_once(df: DataFrame, path: str) -> bool:
     """Write ``df`` as Parquet to ``path``, all of it or nothing; False if ``path`` is there already."""
-    target, fs = _file_system(df.sparkSession, path)
+    target, fs = file_system(df.sparkSession, path)
     if fs.exists(target):
         return False
     with output_folder(df.sparkSession, path) as staged:
