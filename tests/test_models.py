@@ -2,10 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import duckdb_rows
+from tripcraft.models.anomaly import ABOVE, BELOW, fare_anomalies
+from tripcraft.models.forecast import forecast_series, level_start, month_number
 from tripcraft.operators.graph import zone_pagerank
 from tripcraft.plans import models
+from tripcraft.plans.bike import kept_trips
 from tripcraft.sources import read_hail_trips, read_taxi_zones
 
 EDGES_SQL = """
@@ -68,11 +72,46 @@ def test_tip_classifier_auc(spark, data_root):
     assert row.auc >= 0.65
 
 
-def test_forecast_and_clusters_shapes(spark, data_root):
+def test_forecast_follows_a_change_of_level():
+    first = month_number("2021-01")
+    steady = [310, 280, 310, 300, 310, 300, 310, 310, 300, 310, 300, 310]
+    assert forecast_series(steady, first, 3) == pytest.approx([310, 280, 310])
+    # After a collapse and a restart, earlier months no longer count.
+    assert forecast_series([*steady, 3, 2, 3], first, 1)[0] < 6
+    assert forecast_series([*steady, 3, 620, 560, 620], first, 1) == pytest.approx([600], rel=0.05)
+    assert forecast_series([0, 0, 0], first, 2) == [0, 0]
+    assert level_start([300, 300, 30, 31, 30], [30] * 5) == 2
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_forecasts_beat_repeating_the_month_before(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    rows = models.monthly_forecast_backtest(spark, path).collect()
+    assert {r.company for r in rows} == {"Uber", "Lyft", "Others"}
+    assert sum(r.mae for r in rows) <= sum(r.baseline_mae for r in rows)
+    counted = dict(duckdb_rows("""SELECT CASE hvfhs_license_num WHEN 'HV0003' THEN 'Uber' WHEN 'HV0005' THEN 'Lyft'
+        ELSE 'Others' END, count(*) FROM hail_trips WHERE pickup_datetime >= '2021-07-01'
+        AND pickup_datetime < '2022-07-01' GROUP BY 1""", path))
+    assert {r.company: r.trips for r in rows} == counted
+    ahead = models.monthly_volume_forecast(spark, path).orderBy("company", "step").collect()
+    assert [r.month for r in ahead] == [f"2022-{m:02}" for m in range(7, 13)] * 3
+
+
+def test_distorted_fares_are_flagged(spark, data_root):
+    trips = read_hail_trips(spark, f"{data_root}/sf0.01/hail_trips.parquet").where("base_passenger_fare > 5") \
+        .withColumn("chosen", F.pmod(F.xxhash64("pickup_datetime", "PULocationID", "trip_miles"), F.lit(200)))
+    # Every hundredth fare is made ten times too high or too low, some of them as refunds.
+    factor = F.when(F.col("chosen") == 0, 10).when(F.col("chosen") == 1, -0.1).otherwise(1)
+    wrong = {k: trips.where(F.col("chosen") == k).count() for k in (0, 1)}
+    found = fare_anomalies(trips.withColumn("base_passenger_fare", F.col("base_passenger_fare") * factor)).collect()
+    assert sum(r.reason == ABOVE and r.score > 0 for r in found) >= 0.9 * wrong[0]
+    assert sum(r.reason == BELOW and r.refund for r in found) >= 0.9 * wrong[1]
+    assert len(found) <= 1.5 * sum(wrong.values())
+    assert fare_anomalies(trips.where("false")).count() == 0
+
+
+def test_clusters_cover_all_starts(spark, data_root):
     folder = f"{data_root}/odd"
-    forecast = models.monthly_volume_forecast(spark, folder).collect()
-    assert forecast and all(r.forecast_trips >= 0 and 1 <= r.step <= 6 for r in forecast)
     clusters = models.bike_start_clusters(spark, folder).collect()
-    assert len(clusters) == 8
-    anomalies = models.fare_anomaly_detection(spark, folder)
-    assert anomalies.count() >= 0
+    placed = kept_trips(spark, folder).where("start_lat between -90 and 90 and start_lng between -180 and 180").count()
+    assert len(clusters) == 8 and sum(r.trips for r in clusters) == placed > 0

@@ -29,7 +29,8 @@ def train_demand(trips: DataFrame, zones: DataFrame, until: datetime.date,
                  half_life: float = HALF_LIFE_WEEKS, borough_trips: float = BOROUGH_TRIPS) -> DataFrame:
     """Expected pickups of each zone in each hour of the week, learned from the trips before ``until``."""
     pickup = F.col("pickup_datetime")
-    weight = F.pow(F.lit(0.5), F.datediff(F.lit(until), F.to_date(pickup)) / (7 * half_life))
+    weeks_back = F.floor((F.datediff(F.lit(until), F.to_date(pickup)) - 1) / 7)
+    weight = F.pow(F.lit(0.5), weeks_back / half_life)
     seen = trips.where(pickup < F.lit(until).cast("timestamp_ntz")).groupBy(
         F.col("PULocationID").alias("location_id"), F.dayofweek(pickup).alias("weekday"), F.hour(pickup).alias("hour")) \
         .agg(F.sum(weight).alias("own"))
