@@ -34,9 +34,9 @@ from tripcraft.llm.text import (
     word_spans,
 )
 
-#: Columns of the matrix for which all pairs are counted; longer ones are linked along a chain
-#: and with their smallest set first and compared in full only between documents that this leaves apart.
-LONG_COLUMN = 64
+#: Columns of the matrix for which all pairs are counted; in longer ones, documents are first linked along
+#: a chain and with the set nearest to all, and compared in full only where this leaves them apart.
+LONG_COLUMN = 16
 #: At most so many frequent n-grams are told to the tasks. They shape the speed, not the result.
 MOST_FREQUENT = 500_000
 BLOCK_ENTRIES = 2_000_000
@@ -124,7 +124,8 @@ def _frequent(docs: DataFrame, width: int, percent: int, blocks: int) -> np.ndar
         for _, data, offsets in text_chunks(batches):
             keys, at = shingle_sets(data, offsets, width, np.zeros(0, np.uint64))
             sizes = np.diff(at)
-            part = np.where(sizes > 0, sizes - _needed(sizes, percent) + 1, 0)
+            below = np.concatenate([[0], np.cumsum(keys < COMMON_PART)])
+            part = np.maximum(below[at[1:]] - below[at[:-1]], np.where(sizes > 0, sizes - _needed(sizes, percent) + 1, 0))
             part = keys[np.arange(part.sum()) + np.repeat(at[:-1] - np.cumsum(part) + part, part)]
             # Outside the part that takes part now, those that several texts here have may come in later.
             grams, counts = np.unique(keys, return_counts=True)
@@ -215,12 +216,15 @@ def _overlaps(table: pa.Table, percent: int) -> pa.Table:
         i = i[fits & (~long[i] | (gap < 3))]
         left.append(i)
         right.append(i + gap)
-    # In a long column, the smallest set is the one that fits most others.
+    # The documents of a long column are mostly variants of one text. The set with the most frequent
+    # n-grams, and of these the smallest, has changed least and is the likeliest to be similar to the others.
     rows = np.flatnonzero(long)
-    smallest = np.searchsorted(column, column[rows], "left")
-    fits = (rows > smallest + 2) & (100 * sizes[smallest] >= percent * sizes[rows])
-    left.append(smallest[fits])
-    right.append(rows[fits])
+    ranked = rows[np.lexsort((sizes[rows], -often[rows], column[rows]))]
+    nearest = ranked[np.searchsorted(column[ranked], column[rows], "left")]
+    low, high = np.minimum(rows, nearest), np.maximum(rows, nearest)
+    fits = (low != high) & (100 * sizes[low] >= percent * sizes[high])
+    left.append(low[fits])
+    right.append(high[fits])
     i, j = np.concatenate(left), np.concatenate(right)
     # Pairs that also share a less frequent n-gram are counted in its column.
     hopeless = long[i] & (keys[i] & np.uint64(1) > 0) & (
@@ -289,6 +293,13 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
                   .unionAll(top.join(groups, "node", "left_anti").select("node", "component")), "components")
 
 
+def _joined(groups: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Groups after comparing those of the ``pairs`` that lie between two of them."""
+    between = _grouped(_grouped(pairs, groups, "a"), groups, "b").where("group_a != group_b").select("a", "b")
+    more = _linked(between, sets, percent)
+    return groups if more.isEmpty() else _merged(groups, more)
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, text: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -322,8 +333,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, text: st
         F.col("doc_id").alias("a"), F.col("twin").alias("b"))
     found = stored(connected_components(links.unionAll(twins)), "components")
 
-    # Then all pairs between groups: a sixteenth of them, which joins nearly all groups that
-    # belong together, and after that whatever is still apart.
+    # Then the other pairs found so far, as far as they lie between groups. Few long columns are left
+    # with more than one group after that.
+    found = _joined(found, pairs, whole, percent)
+
+    # Last, all pairs between groups in these columns: a sixteenth of them, which joins nearly all groups
+    # that belong together, and after that whatever is still apart.
     for share in (16, 1):
         entries = _grouped(long, found, "node")
         apart = entries.groupBy("gram").agg(F.min("group_node").alias("low"), F.max("group_node").alias("high")) \
@@ -338,9 +353,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, text: st
         across = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.group_node") < F.col("y.group_node"))
                         & _sizes_fit(F.col("x.sizes"), F.col("y.sizes"), percent) & reach & drawn) \
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-        between = _grouped(_grouped(pairs, found, "a"), found, "b").where("group_a != group_b").select("a", "b")
-        more = _linked(across.unionAll(between).distinct(), whole, percent)
-        if not more.isEmpty():
-            found = _merged(found, more)
+        found = _joined(found, across.distinct(), whole, percent)
     return measured.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
