@@ -39,7 +39,7 @@ from tripcraft.llm.text import (
 LONG_COLUMN = 16
 #: At most so many frequent n-grams are told to the tasks. They shape the speed, not the result.
 MOST_FREQUENT = 500_000
-BLOCK_ENTRIES = 2_000_000
+BLOCK_ENTRIES = 1_000_000
 #: N-grams with hashes below this always take part, so that their number is known for each document.
 COMMON_PART = np.uint64(2**61)
 
