@@ -1,27 +1,16 @@
-"""Joins against small lookup tables with a checked size.
+"""Joins against lookup tables.
 
-A stored lookup is broadcast only after counting it and finding it under a
-bound; otherwise the join is left to a shuffle join. Callers aggregate the
-trips by the join key first wherever they can, so the join input is bounded
-by the number of keys and calendar periods, not by the number of trips.
-
-Lookups derived in the same plan (per-zone or per-hour aggregates) are
-joined plainly: adaptive execution measures their size once their stage has
-run and broadcasts them only when they are small, which checks the size
-without computing them twice.
+A lookup read from files has a known size, so Spark broadcasts it while that lies
+under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides beyond it.
+Callers aggregate the trips by the join key first wherever they can, so the join
+input is bounded by the number of keys and calendar periods, not by the trips.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Lookups at or under this many rows are broadcast to every task.
-MAX_BROADCAST_ROWS = 1_000_000
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, on, how: str = "left",
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``facts`` to ``lookup``, broadcasting the lookup only when it is proven small."""
-    small = lookup.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
-    return facts.join(F.broadcast(lookup) if small else lookup, on=on, how=how)
+def join_lookup(facts: DataFrame, lookup: DataFrame, on, how: str = "left") -> DataFrame:
+    """``facts`` with the columns of ``lookup``; rows without an entry keep nulls."""
+    return facts.join(lookup, on=on, how=how)
