@@ -3,8 +3,10 @@
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from tripcraft.llm import nearest
 from tripcraft.llm.components import connected_components
 from tripcraft.llm.jaccard_join import near_duplicates
 from tripcraft.llm.nearest import quantised, top_k, usable
@@ -126,7 +128,11 @@ def test_cut_characters_are_dropped_whole(spark):
     assert rows[7].text == "" and rows[7].n_removed == 50  # 3 of the first character's 4 bytes stood there before
 
 
-def test_nearest_equal_brute_force(spark):
+@pytest.mark.parametrize("rows_each", [8192, 100])
+def test_nearest_equal_brute_force(spark, monkeypatch, rows_each):
+    # With 100 rows, rings are split into blocks; with 3 queries, the queries into several shares.
+    monkeypatch.setattr(nearest, "BLOCK_ROWS", rows_each)
+    monkeypatch.setattr(nearest, "QUERY_ROWS", 8192 if rows_each > 100 else 3)
     rng = np.random.default_rng(4)
     x = rng.normal(0, 0.3, (600, 8)).round(3)
     x[100:300] = x[100]  # one vector many times

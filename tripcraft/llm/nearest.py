@@ -108,15 +108,20 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 5, vec_id: str = "vec_id
     numbers = [np.array(x) for x in zip(*found)]
     rings = {"ring": numbers[0], "pivot": numbers[0] // RINGS, "lo": numbers[1], "hi": numbers[2],
              "square": numbers[3], "blocks": -(-numbers[4] // BLOCK_ROWS)}
-    shares = int(-(-numbers[5].sum() // QUERY_ROWS))
-    if not shares:
+    if not numbers[5].sum():
         return empty
-    blocks = F.create_map(*[F.lit(int(v)) for pair in zip(rings["ring"], rings["blocks"]) for v in pair])
-    stands = F.pmod(F.xxhash64("vec_id", F.lit(1)), blocks[F.col("ring")]).cast("int")
-    candidates = index.select("vec_id", "vector", "ring", stands.alias("block"),
-                              F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
+
+    def of_ring(values: np.ndarray) -> Column:
+        return F.create_map(*[F.lit(int(v)) for pair in zip(rings["ring"], values) for v in pair])[F.col("ring")]
+
+    # Queries are dealt out in the order of their own rings: those near each other search the same blocks.
+    shares = np.maximum(1, -(-numbers[5] // QUERY_ROWS))
+    first_share = (np.cumsum(numbers[5]) - numbers[5]) // QUERY_ROWS
+    stands = F.pmod(F.xxhash64("vec_id", F.lit(1)), of_ring(rings["blocks"])).cast("int")
+    candidates = index.select("vec_id", "vector", "ring", stands.alias("block"))
     asked = index.where("asks").select(
-        "vec_id", "vector", F.pmod(F.xxhash64("vec_id", F.lit(2)), F.lit(shares)).cast("int").alias("share"))
+        "vec_id", "vector", (F.pmod(F.xxhash64("vec_id", F.lit(2)), of_ring(shares)) + of_ring(first_share))
+        .cast("int").alias("share"))
 
     def visits(least: bool):
         """Blocks that a query searches: of its best ring, or of all others that can beat ``least``."""
@@ -171,7 +176,10 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 5, vec_id: str = "vec_id
     schema = "vec_id long, vector array<double>, share int, least double, ring int, block int"
 
     def answers(asking: DataFrame, least: bool) -> DataFrame:
-        return asking.mapInArrow(visits(least), schema).groupBy(*key).cogroup(candidates.groupBy(*key)) \
+        asking = stored(asking.mapInArrow(visits(least), schema), "visits")
+        # A block goes only to the shares of queries that search it.
+        wanted = stored(asking.select(*key).distinct(), "visited-blocks")
+        return asking.groupBy(*key).cogroup(candidates.join(wanted, ["ring", "block"]).groupBy(*key)) \
             .applyInArrow(search, "query_id long, vec_id long, score double")
 
     first = stored(answers(asked.withColumn("least", F.lit(float("-inf"))), False), "answers")
