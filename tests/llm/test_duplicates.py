@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tripcraft.llm import nearest
+from tripcraft.llm import nearest, suffix_dedup
 from tripcraft.llm.components import connected_components
 from tripcraft.llm.jaccard_join import near_duplicates
 from tripcraft.llm.nearest import quantised, top_k, usable
@@ -94,6 +94,26 @@ def test_repeats_equal_brute_force(spark):
         assert (r.n_bytes, r.n_removed, r.n_spans) == (len(raw), len(gone), sum(k - 1 not in gone for k in gone))
 
 
+def test_equal_windows_have_equal_anchors_in_texts_of_any_length(monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "PLACE", np.uint64(1023))  # stretches of 1 KB in a text of 20 KB
+    rng = np.random.default_rng(9)
+    parts = ["".join(rng.choice(list("abcdef "), 150)) for _ in range(12)]
+    data = np.frombuffer("".join(rng.choice(parts, 140)).encode(), np.uint8)
+    keys, first, last, _ = suffix_dedup._anchored_runs(data, np.array([0, len(data)]), 50)
+    assert first[0] == 0 and last[-1] == len(data) - 50 and (first[1:] == last[:-1] + 1).all()
+    anchors = {}
+    for key, a, b in zip(keys, first, last):
+        for k in range(a, b + 1):
+            assert anchors.setdefault(data[k:k + 50].tobytes(), key) == key
+
+
+def test_rows_without_id_are_cut_by_all_others(spark):
+    passage = "one passage that two documents and a row without an id have in common"
+    docs = spark.createDataFrame([(5, passage), (None, passage + "!"), (None, passage + "!"), (None, None)],
+                                 "doc_id long, text string")
+    assert sorted(r.n_removed for r in cut_repeats(docs).collect()) == [0, 0, len(passage), len(passage)]
+
+
 def test_no_block_gets_all_runs_of_a_common_line(spark):
     rng = np.random.default_rng(6)
     noise = lambda n: "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), n))

@@ -39,7 +39,7 @@ BLOCK_BYTES = 4 << 20
 MOST_RUNS = 10_000
 #: Bytes changed by this give a second hash, so that windows are told apart by 128 bits.
 OTHER_BYTES = np.uint8(0x55)
-#: An anchor's place within its group's text is kept in so many bits, which bounds a text to 256 MB.
+#: Anchors are sought in stretches of text whose places fit these bits, beside their hashes in one number.
 PLACE = np.uint64((1 << 28) - 1)
 ID = np.int64
 
@@ -48,26 +48,38 @@ def _laid_out(table: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.nda
     """A group's documents by id, their bytes, offsets and ids. Rows without id come last."""
     table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
     rows = table.to_batches()
+    if len(rows) > 1:
+        raise ValueError("rows with one doc_id hold over 2 GB of text, more than one task can compare")
     _, data, offsets = next(text_chunks(rows, limit=1 << 62)) if rows and len(table) else (
         None, np.zeros(0, np.uint8), np.zeros(1, np.int64))
     ids = pc.fill_null(table["doc_id"].cast(pa.int64()), np.iinfo(ID).max).to_numpy()
     return table, data, offsets, ids
 
 
+def _anchor_places(hashes: np.ndarray, span: int) -> np.ndarray:
+    """Where the smallest of the ``span`` hashes from each position on stands; ties go to the first."""
+    found = [np.zeros(0, np.int64)]
+    step = int(PLACE) + 2 - span
+    for begin in range(0, len(hashes) - span + 1, step):
+        least = hashes[begin:begin + step + span - 1]
+        least = least & ~PLACE | np.arange(len(least), dtype=np.uint64)
+        reach = 1
+        while 2 * reach <= span:
+            least = np.minimum(least[:-reach], least[reach:])
+            reach *= 2
+        if span > reach:
+            least = np.minimum(least[:len(least) - span + reach], least[span - reach:])
+        found.append((least & PLACE).astype(np.int64) + begin)
+    return np.concatenate(found)
+
+
 def _anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor: anchor's hash, first and last window, row."""
     n = len(data) - length + 1
     if n <= 0:
         return np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 3
     hashes = rolling_hashes(data, ANCHOR)
-    least = hashes & ~PLACE | np.arange(len(hashes), dtype=np.uint64)
-    span, reach = length - ANCHOR + 1, 1
-    while 2 * reach <= span:
-        least = np.minimum(least[:-reach], least[reach:])
-        reach *= 2
-    if span > reach:
-        least = np.minimum(least[:len(least) - span + reach], least[span - reach:])
-    place = (least & PLACE).astype(np.int64)
+    place = _anchor_places(hashes, length - ANCHOR + 1)
     inside = np.zeros(n + 1, np.int8)
     sizes = np.diff(offsets)
     full = sizes >= length
@@ -274,6 +286,7 @@ def cut_repeats(docs: DataFrame, length: int = 50, text: str = "text", whole_cha
     which also starts in a document with a smaller ``doc_id`` (an integer). Strings
     never cross documents and are judged on the texts as given. Null texts count
     as empty. Rows with equal ids do not cut each other; a null id is the largest.
+    Rows of one id with over 2 GB of text end the run with an error.
     Older columns of these names are replaced. With ``whole_characters``, ``kept`` also
     lacks the rest of characters that a cut divides.
     """
@@ -283,7 +296,9 @@ def cut_repeats(docs: DataFrame, length: int = 50, text: str = "text", whole_cha
         docs = docs.drop("text").withColumnRenamed(text, "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = int(-(-size // GROUP_BYTES)) or 1
-    spread = docs.withColumn("home", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("long"))
+    # Rows without id are spread by their text.
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    spread = docs.withColumn("home", F.pmod(F.xxhash64(key), F.lit(groups)).cast("long"))
 
     def cut(key: tuple, table: pa.Table, cuts: pa.Table) -> pa.Table:
         table, data, offsets, _ = _laid_out(table)
