@@ -11,10 +11,12 @@ from tripcraft.operators import (
     cube,
     duration,
     enrich,
+    pooling,
     profiles,
     progress,
     quality,
     stations,
+    travel_days,
     trip_mix,
     volume,
     zones,
@@ -90,6 +92,8 @@ CASES = {
     "hail_trips_partitioned_write": (hail.hail_trips_partitioned_write, hail.HAIL_TRIPS_PARTITIONED_WRITE_SQL),
     "bike_station_registry": (bike.bike_station_registry, stations.BIKE_STATION_REGISTRY_SQL),
     "bike_station_shortfall": (bike.bike_station_shortfall, stations.BIKE_STATION_SHORTFALL_SQL),
+    "travel_day_deviation": (bike.travel_day_deviation, travel_days.TRAVEL_DAY_DEVIATION_SQL),
+    "hail_pooling_potential": (hail.hail_pooling_potential, pooling.HAIL_POOLING_POTENTIAL_SQL),
     "bike_count_run": (bike.bike_count_run, bike.BIKE_COUNT_RUN_SQL),
 }
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripcraft.operators import bike_counts, compare, stations
+from tripcraft.operators import bike_counts, bike_trips, compare, stations, travel_days
 from tripcraft.operators.bike_clean import (
     BIKE_CLASSIFIED_SQL,
     COORDINATES,
@@ -15,7 +16,7 @@ from tripcraft.operators.bike_clean import (
 )
 from tripcraft.plans.jobs import run_bike_clean, run_bike_counts, stored_bike_lines
 from tripcraft.session import scratch_path
-from tripcraft.sinks import write_once, write_report_csv
+from tripcraft.sinks import output_folder, write_once, write_report_csv
 from tripcraft.sources import read_bike_clean_text, read_bike_lines, read_hail_trips, table_path
 
 
@@ -114,6 +115,29 @@ def bike_station_shortfall(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stations.station_shortfall(kept_lines(classify_bike_lines(bike_lines(spark, sf_dir))))
 
 
+def bike_trip_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store every line typed, trips apart from quarantined lines, and return the trips."""
+    typed = bike_trips.typed_bike_lines(bike_lines(spark, sf_dir))
+    path = scratch_path(spark, "bike_trip_table")
+    with output_folder(spark, path) as staged:
+        typed.withColumn("value", F.when(F.col("outcome") != "kept", F.col("value"))) \
+            .write.partitionBy("outcome").parquet(staged)
+    return spark.read.schema(typed.schema).parquet(path).where("outcome = 'kept'") \
+        .select(*bike_trips.TRIP_COLUMNS, "source_file")
+
+
+def bike_relocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every move of a bike between stations without a rider."""
+    return bike_trips.relocations(
+        bike_trips.typed_bike_lines(bike_lines(spark, sf_dir)).where("outcome = 'kept'"))
+
+
+def travel_day_deviation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Trips of each date by both modes against the usual number for its weekday."""
+    hail = read_hail_trips(spark, table_path(sf_dir, "hail_trips"))
+    return travel_days.travel_day_deviation(hail, kept_trips(spark, sf_dir))
+
+
 # The same results as DuckDB SQL for the tests (over the bike_lines view): each count's rows.
 BIKE_COUNT_RUN_SQL = f"""WITH c AS ({BIKE_CLASSIFIED_SQL}), k AS (SELECT * FROM c WHERE reason IS NULL)
 SELECT 'total' AS report, CAST(1 AS BIGINT) AS rows

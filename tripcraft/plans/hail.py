@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcraft.operators import column_profile, duration, profiles, progress, quality, sketches, trip_mix, volume, zones
+from tripcraft.operators import (
+    column_profile,
+    duration,
+    pooling,
+    profiles,
+    progress,
+    quality,
+    sketches,
+    trip_mix,
+    volume,
+    zones,
+)
 from tripcraft.operators.cube import CUBE_COLUMNS, trip_cube
 from tripcraft.operators.enrich import (
     ENRICHED_TRIPS_SQL,
@@ -261,6 +272,11 @@ def hail_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return column_profile.column_profile(hail_raw(spark, sf_dir))
 
 
+def hail_pooling_potential(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pairs of trips that could have shared a car, per company and month."""
+    return pooling.pooling_potential(hail_raw(spark, sf_dir))
+
+
 def driver_pay_share_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Drivers' share of passenger fares, per company and month."""
     return trip_mix.driver_pay_share_monthly(hail_raw(spark, sf_dir))
