@@ -1,8 +1,12 @@
-"""Streaming cleaning of bike CSV files landing in two steps, with a stop in between."""
+"""Streaming jobs over files landing in two steps, with a stop in between."""
 
+import datetime
+import glob
 import os
 
+from tripcraft.schemas import HAIL_TRIPS_SCHEMA
 from tripcraft.streaming.bike_stream import clean_bike_stream, cleaned_trips, quarantined_lines
+from tripcraft.streaming.hail_stream import dedup_ingest_stream, stored_trips
 
 # Made-up CSV files: a header, kept trips (one repeated), and lines rejected for each reason.
 FIRST = ("ride_id,rideable_type,started_at,ended_at,a,b,c,d,e,f,g,h,i\n"
@@ -34,3 +38,21 @@ def test_bike_stream_resumes_without_loss_or_repeats(spark, scratch_dir):
                        ("bikeshare_tripdata_201905_001.csv", "field_count"),
                        ("bikeshare_tripdata_202106_001.csv", "header"),
                        ("bikeshare_tripdata_202106_001.csv", "non_positive")]
+
+
+def test_dedup_stream_adds_one_small_file_per_month(spark, scratch_dir):
+    """Made-up trips: each file repeats rows of its own and of the file before, some without a pickup."""
+    landing, table, checkpoint = f"{scratch_dir}/landing", f"{scratch_dir}/table", f"{scratch_dir}/checkpoint"
+
+    def trip(i):
+        pickup = None if i % 10 == 0 else datetime.datetime(2021, 1 + i % 2, 3, 8, i % 60)
+        given = {"pickup_datetime": pickup, "PULocationID": i, "trip_miles": i / 2, "landed_file": "made_up"}
+        return tuple(given.get(name) for name in HAIL_TRIPS_SCHEMA.names)
+
+    for first in (0, 100):
+        trips = [trip(i) for i in range(first, first + 200)]
+        spark.createDataFrame(trips + trips[:50], HAIL_TRIPS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        dedup_ingest_stream(spark, landing, table, checkpoint)
+    assert sorted(r.PULocationID for r in stored_trips(spark, table).collect()) == list(range(300))
+    # Two batches, each with trips of two months and trips of none.
+    assert len(glob.glob(f"{table}/*/*/*.parquet")) == 6
