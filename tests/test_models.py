@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import duckdb_rows
 from tripcraft.models.anomaly import ABOVE, BELOW, fare_anomalies
+from tripcraft.models.features import in_small_parts
 from tripcraft.models.forecast import forecast_series, level_start, month_number
 from tripcraft.operators.graph import zone_pagerank
 from tripcraft.plans import models
@@ -72,6 +73,13 @@ def test_tip_classifier_auc(spark, data_root):
     assert row.auc >= 0.65
 
 
+def test_training_rows_are_dealt_in_small_parts(spark):
+    rows = spark.range(0, 1000, 1, 2)
+    parts = in_small_parts(rows, 150).groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) == 7 and max(r["count"] for r in parts) <= 150
+    assert in_small_parts(rows, 500) is rows
+
+
 def test_forecast_follows_a_change_of_level():
     first = month_number("2021-01")
     steady = [310, 280, 310, 300, 310, 300, 310, 310, 300, 310, 300, 310]

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcraft.models.features import trip_features
+from tripcraft.models.features import in_small_parts, trip_features
 
 FEATURES = ("base_passenger_fare", "trip_miles", "trip_time", "PULocationID", "DOLocationID", "hour",
             "weekday", "month", "company_code", "shared_code", "congestion_surcharge", "airport_fee", "tolls")
@@ -30,7 +30,7 @@ def tip_classifier(raw: DataFrame, model_path: str | None = None, seed: int = 7)
     train, test = rows.where("is_train"), rows.where("NOT is_train")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5, seed=seed)
-    model = Pipeline(stages=[assembler, gbt]).fit(train)
+    model = Pipeline(stages=[assembler, gbt]).fit(in_small_parts(train))
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(test).withColumn("score", vector_to_array("probability")[1])
