@@ -40,6 +40,19 @@ def test_bike_stream_resumes_without_loss_or_repeats(spark, scratch_dir):
                        ("bikeshare_tripdata_202106_001.csv", "non_positive")]
 
 
+def test_small_bike_files_share_a_batch(spark, scratch_dir):
+    """Six made-up files: cleaned at once, file by file, and up to a size that holds two of them."""
+    landing = f"{scratch_dir}/landing"
+    for i in range(6):
+        _land(landing, f"bikeshare_tripdata_20210{i + 1}_001.csv", FIRST)
+    for name, limit, batches in (("all", {}, 1), ("files", {"files_per_batch": 1}, 6),
+                                 ("bytes", {"bytes_per_batch": 2 * len(FIRST)}, 3)):
+        out = f"{scratch_dir}/{name}"
+        clean_bike_stream(spark, landing, out, f"{out}-checkpoint", **limit)
+        assert len(glob.glob(f"{out}/kept/batch=*")) == len(glob.glob(f"{out}/rejected/batch=*")) == batches
+        assert cleaned_trips(spark, out).count() == quarantined_lines(spark, out).count() == 12
+
+
 def test_dedup_stream_adds_one_small_file_per_month(spark, scratch_dir):
     """Made-up trips: each file repeats rows of its own and of the file before, some without a pickup."""
     landing, table, checkpoint = f"{scratch_dir}/landing", f"{scratch_dir}/table", f"{scratch_dir}/checkpoint"

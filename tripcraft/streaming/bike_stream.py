@@ -9,16 +9,28 @@ from tripcraft.operators.bike_clean import COORDINATES, classify_bike_lines
 from tripcraft.sinks import write_once
 
 
-def read_bike_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """CSV lines landing under ``landing``, with the name of the file each came from."""
-    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(landing)
+# Bytes of landed files that are cleaned in one batch. Starting and publishing a
+# batch takes a second or two, which many small files then share.
+BYTES_PER_BATCH = 1 << 30
+
+
+def read_bike_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None,
+                     bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """CSV lines landing under ``landing``, with the name of the file each came from.
+
+    A batch takes whole files of up to ``bytes_per_batch`` in all, and at least
+    one; if ``files_per_batch`` is given, it takes that many files instead.
+    """
+    limit = (("maxBytesPerTrigger", bytes_per_batch) if files_per_batch is None
+             else ("maxFilesPerTrigger", files_per_batch))
+    lines = spark.readStream.option(*limit).text(landing)
     if "source_file" not in lines.columns:
         lines = lines.withColumn("source_file", F.col("_metadata.file_name"))
     return lines.select("value", "source_file")
 
 
 def clean_bike_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                      files_per_batch: int = 1) -> None:
+                      files_per_batch: int | None = None, bytes_per_batch: int = BYTES_PER_BATCH) -> None:
     """Clean each micro-batch into kept trips (``out/kept``) and a quarantine (``out/rejected``).
 
     Batch N is published as ``batch=N`` under both folders; a replayed batch
@@ -35,7 +47,7 @@ def clean_bike_stream(spark: SparkSession, landing: str, out: str, checkpoint: s
         for root, part in ((rejected_root, rejected), (kept_root, kept)):
             write_once(part, f"{root}/{name}")
 
-    query = (read_bike_stream(spark, landing, files_per_batch).writeStream.foreachBatch(handle)
+    query = (read_bike_stream(spark, landing, files_per_batch, bytes_per_batch).writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
